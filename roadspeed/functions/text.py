@@ -26,4 +26,7 @@ def as_double(text: Column) -> Column:
 
 def strip_bom_cr(text: Column) -> Column:
     """Remove one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(text, "^\\uFEFF", ""), "\r\\z", "")
+    no_bom = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2), F.length(text))) \
+        .otherwise(text)
+    return F.when(no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)) \
+        .otherwise(no_bom)

@@ -17,35 +17,33 @@ HISTORY_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{
 _EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _make_ntz(y, mo, d, h, mi, sec) -> Column:
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
+def _int(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
 
 
 def parse_live_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.fraction]`` to TIMESTAMP_NTZ, else NULL."""
+    """``yyyy-MM-dd HH:mm:ss[.fraction]`` to TIMESTAMP_NTZ, else NULL.
+
+    One pattern check, then fixed-position fields (the format is fixed width
+    up to the fraction).
+    """
     ok = text.rlike(LIVE_TIME)
-    def p(i):
-        return _part(text, LIVE_TIME, i)
-    seconds = F.concat(p(6), F.coalesce(F.substring(p(7), 1, 7), F.lit(""))).cast("decimal(8,6)")
-    return F.when(ok, _make_ntz(p(1).cast("int"), p(2).cast("int"), p(3).cast("int"),
-                                p(4).cast("int"), p(5).cast("int"), seconds))
+    fraction = F.substring(text, 20, 8)
+    seconds = F.concat(F.substring(text, 18, 2), fraction).try_cast("decimal(8,6)")
+    return F.when(ok, F.try_make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2),
+                                               _int(text, 12, 2), _int(text, 15, 2), seconds))
 
 
 def parse_history_time(text: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM|PM`` (12-hour clock, 12 AM is midnight), else NULL."""
     ok = text.rlike(HISTORY_TIME)
-    def p(i):
-        return _part(text, HISTORY_TIME, i)
-    h12 = p(4).cast("int")
-    hour = (h12 % 12) + F.when(p(7) == "PM", 12).otherwise(0)
+    h12 = _int(text, 12, 2)
+    hour = (h12 % 12) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0)
     valid_hour = (h12 >= 1) & (h12 <= 12)
     return F.when(ok & valid_hour,
-                  _make_ntz(p(3).cast("int"), p(1).cast("int"), p(2).cast("int"),
-                            hour, p(5).cast("int"), p(6).cast("decimal(8,6)")))
+                  F.try_make_timestamp_ntz(_int(text, 7, 4), _int(text, 1, 2), _int(text, 4, 2),
+                                           hour, _int(text, 15, 2),
+                                           F.substring(text, 18, 2).try_cast("decimal(8,6)")))
 
 
 def history_year(text: Column) -> Column:
@@ -70,4 +68,4 @@ def floor_seconds(micros: Column) -> Column:
 
 def iso_dow(ts: Column) -> Column:
     """Day of week, 1 = Monday to 7 = Sunday."""
-    return ((F.dayofweek(ts) + 5) % 7 + 1).cast("int")
+    return ((F.dayofweek(ts) + 5) % 7 + 1).try_cast("int")

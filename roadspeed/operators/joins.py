@@ -11,6 +11,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``small`` only after counting it; beyond the bound, leave the
-    join to a shuffle (with adaptive skew handling for hot keys)."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    join to a shuffle (with adaptive skew handling for hot keys).
+
+    The side is cached while it is counted, so the join reuses the counted
+    rows instead of computing the side a second time; a side over the bound
+    is released again.
+    """
+    cached = small.cache()
+    n = cached.count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return small

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
-from roadspeed.operators import feed, history_stats, live_stats, messages, polls, regions
+from roadspeed.operators import feed, history_stats, live_stats, messages, models, polls, regions
 from roadspeed.plans import backfill
 from roadspeed.plans import inputs as I
 from roadspeed.schemas import HISTORY, HISTORY_WIDE, MAIN, MAIN_COLUMNS
@@ -330,3 +330,27 @@ def main_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "export")
     export_main(I.normalized_main(spark, folder), path)
     return read_export(spark, path)
+
+
+# ---------------------------------------------------------------- models
+
+def region_profile_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """For each region, the five regions with the most correlated hourly profiles."""
+    return models.profile_similarity(history_stats.profile_vectors(I.history(spark, folder)))
+
+
+def region_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions grouped into eight k-means clusters of hourly speed profiles."""
+    return models.kmeans(history_stats.profile_vectors(I.history(spark, folder)), k=8)
+
+
+def speed_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed learnt from 2013-2017 history, scored on 2018, per region."""
+    rows = history_stats.usable_timed(I.history(spark, folder))
+    return models.speed_forecast(rows)
+
+
+def congestion_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of congestion learnt from 2013-2017 history, for every 2018 row."""
+    rows = history_stats.usable_timed(I.history(spark, folder))
+    return models.congestion_classifier(rows)

@@ -33,8 +33,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it arrived in fewer splits.
+
+    Parsing text and JSON costs far more than moving it: a table stored as
+    one unsplittable row group would otherwise be parsed by a single task.
+    Large inputs already have more splits than slots and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FEED_MESSAGES)
+    return spread(read_table(spark, folder, FEED_MESSAGES))
 
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +59,4 @@ def endpoint_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, HISTORY_CSV)
+    return spread(read_table(spark, folder, HISTORY_CSV))
