@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 LIVE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?\z"
 HISTORY_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def _int(text: Column, start: int, length: int) -> Column:
@@ -53,7 +53,7 @@ def history_year(text: Column) -> Column:
 
 def ntz_epoch_micros(ts: Column) -> Column:
     """Microseconds since the epoch of a wall-clock time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), ts)
 
 
 def ltz_epoch_micros(ts: Column) -> Column:
