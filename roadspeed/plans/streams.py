@@ -61,7 +61,7 @@ def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     first = ingest.start_live_ingest(spark, log, wh, ck, after_write=stop)
     try:
         ingest.run_to_end(first)
-    except Exception as exc:
+    except ingest.StreamFailed as exc:
         if "stopped after writing batch" not in str(exc):
             raise
     ingest.run_to_end(ingest.start_live_ingest(spark, log, wh, ck))

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspeed.operators import feed
@@ -109,9 +110,16 @@ def live_table_rows(spark: SparkSession, wh: Warehouse, checkpoint: str, name: s
     return df.where(F.col(tables.LOAD_ID).startswith(prefix)).drop(tables.LOAD_ID)
 
 
+class StreamFailed(RuntimeError):
+    """A stream stopped with an error."""
+
+
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish and surface its error."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query to finish; raise ``StreamFailed`` on error."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as exc:
+        raise StreamFailed(str(exc)) from exc
     exc = query.exception()
     if exc is not None:
-        raise RuntimeError(str(exc))
+        raise StreamFailed(str(exc))
