@@ -227,3 +227,26 @@ def history_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
         backfill.history_incremental_load(spark, files, lines.where(part == k), wh)
     return backfill.backfilled_main(spark, wh)
 
+
+
+def endpoint_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every endpoint URL of the poll archive on the cluster, bodies unparsed."""
+    from roadspeed.sources import endpoint
+
+    endpoints = src.endpoint_polls(spark, folder).select("endpoint_id", "url").distinct()
+    fetched = endpoint.fetch_urls(endpoints, timeout=10.0)
+    return endpoints.join(fetched, "url").select("endpoint_id", "url", "fetched_at",
+                                                 "http_status", "body", "error")
+
+
+def endpoint_poll_stream(spark: SparkSession, folder: str, polls_to_run: int = 2) -> DataFrame:
+    """Poll every endpoint of the archive as a stream (bounded to ``polls_to_run``
+    polls here, with no wait between them); returns what the stream wrote."""
+    from roadspeed.sources import endpoint
+
+    # One URL per endpoint: the list is as long as the number of endpoints.
+    urls = [r.url for r in src.endpoint_polls(spark, folder).select("url").distinct().collect()]
+    wd = new_work_dir(spark, "polls")
+    stream = endpoint.poll_stream(spark, urls, period=0, max_polls=polls_to_run, timeout=10.0)
+    _run_sink(stream, f"{wd}/out", f"{wd}/checkpoint")
+    return spark.read.parquet(f"{wd}/out")
