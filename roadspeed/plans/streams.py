@@ -250,3 +250,18 @@ def endpoint_poll_stream(spark: SparkSession, folder: str, polls_to_run: int = 2
     stream = endpoint.poll_stream(spark, urls, period=0, max_polls=polls_to_run, timeout=10.0)
     _run_sink(stream, f"{wd}/out", f"{wd}/checkpoint")
     return spark.read.parquet(f"{wd}/out")
+
+
+def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-conditions table maintained by upserts from the message stream."""
+    from roadspeed.streaming import upserts
+
+    wd = new_work_dir(spark, "current")
+    q = upserts.start_current_conditions(spark, _log_stream(spark, folder), f"{wd}/table",
+                                         f"{wd}/checkpoint")
+    ingest.run_to_end(q)
+    table = upserts.read_current(spark, f"{wd}/table")
+    if table is None:
+        return spark.createDataFrame([], upserts.CURRENT).drop("publish_time", "pos")
+    return table.select("_region_id", "region", "_description", "current_speed", "p1", "p2",
+                        "_last_updt", "reading_ts", "message_id")

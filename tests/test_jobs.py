@@ -131,3 +131,19 @@ def test_partitioned_export_round_trip(spark, data_root):
     out = reports.main_partitioned_export(spark, folder)
     assert rows_of(out) == rows_of(inputs.main_rows(spark, folder))
     assert dict(out.dtypes)["_region_id"] == "bigint"
+
+
+def test_current_conditions_stream_equals_batch(spark, data_root, workdir):
+    from roadspeed.streaming import upserts
+
+    folder = f"{data_root}/sf0.01"
+    log = spark.read.parquet(f"{folder}/feed_messages.parquet")
+    # the log re-landed as several files, newest messages first, so upserts meet old readings late
+    log.orderBy(F.desc("message_id")).repartition(5, "message_id").write.parquet(f"{workdir}/log")
+    stream = ingest.read_message_log(spark, f"{workdir}/log", max_files_per_trigger=1)
+    ingest.run_to_end(upserts.start_current_conditions(spark, stream, f"{workdir}/t", f"{workdir}/ck"))
+    got = {tuple(r) for r in upserts.read_current(spark, f"{workdir}/t").select(
+        "_region_id", "region", "_description", "current_speed", "p1", "p2", "_last_updt",
+        "reading_ts", "message_id").collect()}
+    expected = {tuple(r) for r in reports.current_conditions(spark, folder).collect()}
+    assert got == expected
