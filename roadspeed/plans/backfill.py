@@ -47,7 +47,14 @@ HISTORY_REJECTS = T.StructType([
     T.StructField("n_fields", T.IntegerType()),
     T.StructField("bad_fields", T.ArrayType(T.StringType())),
     T.StructField("raw", T.StringType()),
+    T.StructField("reason", T.StringType()),
 ])
+
+
+def line_quarantine(lines: DataFrame) -> DataFrame:
+    """Rejected history lines with a reason: a wrong field count, or bad fields."""
+    return hist.history_rejects(lines).withColumn(
+        "reason", F.when(F.col("n_fields") != 5, F.lit("field_count")).otherwise(F.lit("bad_fields")))
 MAIN_REJECTS = T.StructType(MAIN.fields + [T.StructField("reason", T.StringType())])
 MANIFEST = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -148,15 +155,19 @@ def _history_to_main(spark: SparkSession, history_rows: DataFrame, lookup: DataF
 
 def traffic_backfill(spark: SparkSession, files: DataFrame, lines: DataFrame,
                      wh: Warehouse) -> DataFrame:
-    """Run the whole backfill and return the rows it appended to main."""
-    create_tables(spark, wh)
+    """Run the whole backfill and return the rows it appended to main.
+
+    The duplicate-lookup check runs first, so a failing job writes nothing,
+    not even empty tables.
+    """
     staging_new = snapshots.staging_rows(files)
     history_rows = hist.history_rows(lines)
     regions.assert_no_used_duplicates(regions.region_lookup(staging_new), history_rows)
+    create_tables(spark, wh)
 
     staging = staging_load(spark, files, wh, BACKFILL_LOAD)
     lookup = build_lookup(spark, staging, wh)
-    tables.write_load(hist.history_rejects(lines), wh.rejects("history_lines"), BACKFILL_LOAD)
+    tables.write_load(line_quarantine(lines), wh.rejects("history_lines"), BACKFILL_LOAD)
     return _history_to_main(spark, history_rows, lookup, wh, BACKFILL_LOAD)
 
 
@@ -185,7 +196,7 @@ def history_incremental_load(spark: SparkSession, files: DataFrame, lines: DataF
     rows = hist.history_rows(new_lines)
     regions.assert_no_used_duplicates(lookup_new, rows)
     lookup = build_lookup(spark, staging, wh)
-    tables.write_load(hist.history_rejects(new_lines), wh.rejects("history_lines"), load_id)
+    tables.write_load(line_quarantine(new_lines), wh.rejects("history_lines"), load_id)
     _history_to_main(spark, rows, lookup, wh, load_id)
     # Commit: the manifest entry makes the load visible.
     (new_files.withColumn("history_load", F.lit(load_id))
