@@ -38,16 +38,26 @@ def normalize_times(live: DataFrame, backfill: DataFrame) -> DataFrame:
 
 
 def region_speed_summary(main: DataFrame) -> DataFrame:
-    """Readings per region with summaries of the usable (non-negative) speeds."""
+    """Readings per region with summaries of the usable (non-negative) speeds.
+
+    The numeric summaries are one hash aggregate; the region name (the
+    smallest spelling) comes from the distinct (id, name) pairs, a separate
+    small aggregate, so the big aggregate never buffers strings and stays a
+    hash aggregate with a map-side partial step.
+    """
     ok = F.col("current_speed") >= 0
     speed = F.when(ok, F.col("current_speed"))
-    return (main.groupBy("_region_id")
-            .agg(F.min("region").alias("region"),
-                 F.count(F.lit(1)).alias("readings"),
+    names = (main.select("_region_id", "region").distinct()
+             .groupBy("_region_id").agg(F.min("region").alias("region")))
+    stats = (main.groupBy("_region_id")
+             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(F.col("current_speed") < 0).alias("no_data"),
                  F.avg(speed).alias("avg_speed"), F.min(speed).alias("min_speed"),
                  F.max(speed).alias("max_speed"),
                  F.avg(F.when(ok, (F.col("current_speed") == 0).cast("double"))).alias("zero_share")))
+    return stats.join(names, "_region_id", "left").select(
+        "_region_id", "region", "readings", "no_data", "avg_speed", "min_speed", "max_speed",
+        "zero_share")
 
 
 def daily_region_speed(normalized: DataFrame) -> DataFrame:

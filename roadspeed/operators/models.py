@@ -177,6 +177,9 @@ def feature_table(rows: DataFrame) -> DataFrame:
     read a few narrow columns instead of parsing text again, and a lost
     executor costs a re-read, not a re-parse.
     """
+    from roadspeed.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
     cols = ["TIME", "_REGION_ID", "SPEED", "dow", "hour", "month", "year"]
     return with_features(rows).select(*cols).checkpoint(eager=True)
 

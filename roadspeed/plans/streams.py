@@ -217,7 +217,11 @@ def polls_replay_to_main(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load history in two batches of whole files, then the first batch again
-    (which is skipped); returns main's backfilled rows."""
+    (which is skipped); returns main's backfilled rows.
+
+    Files are split into the two batches by a hash of their name; together
+    the batches hold every file, so main ends with every accepted line once.
+    """
     wd = new_work_dir(spark, "incremental")
     wh = Warehouse(f"{wd}/tables")
     files = I.snapshot_files(spark, folder)
