@@ -75,24 +75,39 @@ def widen_history(history: DataFrame) -> DataFrame:
                           *[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_WIDENING.fields])
 
 
-def enrich_history(wide: DataFrame, lookup: DataFrame, check: bool = True) -> DataFrame:
+def enrich_history(wide: DataFrame, lookup: DataFrame, check: str | None = "before") -> DataFrame:
     """UPDATE history from the lookup by region id, keeping every row.
 
     The lookup is broadcast after a size check, so history streams through a
     map-only hash join and one hot region id costs nothing extra.
+
+    ``check`` decides how a used duplicate lookup id fails the job:
+    ``"before"`` runs a separate check first (nothing is computed or written
+    when it fails); ``"inline"`` fails the query itself on the first history
+    row that meets a duplicate id, which costs no extra pass over history;
+    ``None`` skips the check (the caller has made it).
     """
-    if check:
+    if check == "before":
         assert_no_used_duplicates(lookup, wide)
-    right = bounded_broadcast(
-        lookup.select(F.col("_region_id").alias("_REGION_ID"),
-                      *[F.col(c).alias("new_" + c) for c in ENRICHED_COLUMNS],
-                      F.lit(True).alias("matched")))
+    per_id = (lookup.groupBy("_region_id")
+              .agg(F.count(F.lit(1)).alias("lookup_rows"),
+                   F.first(F.struct(*ENRICHED_COLUMNS)).alias("new")))
+    right = bounded_broadcast(per_id.select(F.col("_region_id").alias("_REGION_ID"),
+                                            "lookup_rows", "new"))
     joined = wide.join(right, "_REGION_ID", "left")
-    matched = F.coalesce(F.col("matched"), F.lit(False))
+    if check == "inline":
+        # The message names a history column besides the key, so the check
+        # stays above the join and never runs on unused lookup rows.
+        message = F.concat(F.lit("region id "), F.col("_REGION_ID").cast("string"),
+                           F.lit(" used by history has more than one lookup row (history time "),
+                           F.coalesce(F.col("TIME"), F.lit("")), F.lit(")"))
+        joined = joined.where(F.when(F.col("lookup_rows") > 1, F.raise_error(message))
+                              .otherwise(F.lit(True)))
+    matched = F.col("lookup_rows").isNotNull()
     passthrough = [c for c in wide.columns if c not in ENRICHED_COLUMNS]
     return joined.select(
         *passthrough,
-        *[F.when(matched, F.col("new_" + c)).otherwise(F.col(c)).alias(c) for c in ENRICHED_COLUMNS])
+        *[F.when(matched, F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in ENRICHED_COLUMNS])
 
 
 def align_history(enriched: DataFrame) -> DataFrame:

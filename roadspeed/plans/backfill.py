@@ -144,7 +144,7 @@ def _history_to_main(spark: SparkSession, history_rows: DataFrame, lookup: DataF
     tables.write_load(history_rows.select(*HISTORY.fieldNames()), wh.history, load_id)
     # Widening: rows written with five columns read NULL in the four new ones.
     wide = tables.read_table(spark, wh.history, HISTORY_WIDE, load_ids=[load_id])
-    enriched = regions.enrich_history(wide, lookup, check=False)
+    enriched = regions.enrich_history(wide, lookup, check=None)
     tables.write_load(enriched, wh.history_enriched, load_id)
     enriched = tables.read_table(spark, wh.history_enriched, HISTORY_WIDE, load_ids=[load_id])
     aligned = regions.align_history(enriched)

@@ -1,8 +1,8 @@
 """Building blocks shared by the jobs: each is a lazy DataFrame over a data folder.
 
-Nothing here runs a Spark action except the duplicate-lookup check inside
-``backfill_rows``; Catalyst sees each job's whole plan, prunes the columns it
-does not need and pushes filters into the Parquet scans.
+Nothing here runs a Spark action on the large tables; Catalyst sees each
+job's whole plan, prunes the columns it does not need and pushes filters into
+the Parquet scans.
 """
 
 from __future__ import annotations
@@ -65,8 +65,10 @@ def lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History updated from the lookup; a used duplicate lookup id fails the
+    query in the same pass over history."""
     wide = regions.widen_history(history(spark, folder))
-    return regions.enrich_history(wide, lookup(spark, folder), check=True)
+    return regions.enrich_history(wide, lookup(spark, folder), check="inline")
 
 
 def backfill_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,7 +211,7 @@ def history_enrich(spark: SparkSession, folder: str) -> DataFrame:
     regions.assert_no_used_duplicates(lookup, rows)
     tables.write_load(rows, wh.history, backfill.BACKFILL_LOAD)
     wide = tables.read_table(spark, wh.history, HISTORY_WIDE)
-    enriched = regions.enrich_history(wide, lookup, check=False)
+    enriched = regions.enrich_history(wide, lookup, check=None)
     tables.write_load(enriched, wh.history_enriched, backfill.BACKFILL_LOAD)
     return tables.read_table(spark, wh.history_enriched, HISTORY_WIDE)
 

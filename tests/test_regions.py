@@ -46,6 +46,12 @@ def test_used_duplicate_fails(spark):
     lk = lookup(spark, [(5, "X", "a", "p", "q"), (5, "X", "b", "p", "q")])
     with pytest.raises(regions.DuplicateLookupError):
         regions.enrich_history(h, lk)
+    with pytest.raises(Exception, match="more than one lookup row"):
+        regions.main_ready(regions.align_history(regions.enrich_history(h, lk, check="inline"))).count()
+    unused = regions.widen_history(history(spark, [("t", 6, 1, 1, 1.0)]))
+    assert regions.main_ready(regions.align_history(
+        regions.enrich_history(unused, lk, check="inline"))).count() == 0
+    assert regions.enrich_history(unused, lk, check="inline").count() == 1
     conflicts = regions.lookup_conflicts(lk, history(spark, [("t", 5, 1, 1, 1.0)])).collect()
     assert [(r._region_id, r.lookup_rows, r.descriptions, r.history_rows, r.blocking)
             for r in conflicts] == [(5, 2, ["a", "b"], 1, True)]
