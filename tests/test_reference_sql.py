@@ -10,11 +10,12 @@ from roadspeed.plans import sql as refsql
 
 TABLES = ["history_csv", "endpoint_polls"]
 JOBS = ["history_load", "history_dedup", "bus_coverage_yearly", "unchanged_polls",
-        "hourly_count_pivot"]
+        "hourly_count_pivot", "history_rejects", "header_normalize"]
 
 
 def norm(row):
-    return tuple(round(v, 9) if isinstance(v, float) and not math.isnan(v) else v for v in row)
+    return tuple(round(v, 9) if isinstance(v, float) and not math.isnan(v)
+                 else tuple(v) if isinstance(v, list) else v for v in row)
 
 
 @pytest.mark.parametrize("name", JOBS)
