@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
-from roadspeed.schemas import MAIN_COLUMNS
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
@@ -135,7 +134,3 @@ def message_audit(messages: DataFrame) -> DataFrame:
         F.col("message_ok"),
         F.when(F.col("message_ok"), loaded).otherwise(F.lit(0).cast("bigint")).alias("loaded"),
         F.when(F.col("message_ok"), total - loaded).otherwise(F.lit(1).cast("bigint")).alias("rejected"))
-
-
-def main_columns(df: DataFrame) -> DataFrame:
-    return df.select(*MAIN_COLUMNS)

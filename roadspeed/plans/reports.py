@@ -18,7 +18,6 @@ from roadspeed.schemas import HISTORY, HISTORY_WIDE, MAIN, MAIN_COLUMNS
 from roadspeed.session import new_work_dir
 from roadspeed.sinks import tables
 from roadspeed.sources import history as hist
-from roadspeed.sources import snapshots
 from roadspeed.sources import tables as src_tables
 
 

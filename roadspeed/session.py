@@ -8,7 +8,6 @@ private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,11 +61,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/roadspeed-work/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a folder when the path is on the local file system."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path:
-        os.makedirs(local, exist_ok=True)
-    return path

@@ -7,13 +7,24 @@ follow the same rules as live messages (see ``roadspeed.functions.payloads``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
 from roadspeed.operators import feed
 
 
+def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Landed JSON-array files as ``(file_name, content)``, one row per file.
+
+    A snapshot is a single JSON document, so each file is read whole (one
+    file per row, files spread across tasks); a file must fit in one task.
+    """
+    return (spark.read.text(paths, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("value").alias("content")))
+
+
 def _as_texts(files: DataFrame) -> DataFrame:
     return files.select("file_name", F.col("content").alias("text"))
 

@@ -67,3 +67,26 @@ def test_main_columns_never_swap(spark, data_root):
     lookup = {(r._region_id, r.region, r._description) for r in inputs.lookup(spark, f"{data_root}/sf0.001").collect()}
     seen = {(r._region_id, r.region, r._description) for r in out.select("_region_id", "region", "_description").distinct().collect()}
     assert seen <= lookup
+
+
+def test_snapshot_files_read_whole_whatever_the_layout(spark, workdir):
+    from roadspeed.sources import snapshots
+
+    # made-up snapshot records for the test
+    recs = [{"region": "Harbor", "_region_id": "1", "_description": "Pier", "current_speed": "27.50",
+             "_last_updt": "2020-01-05 10:20:30.0", "_west": "-87.70", "_east": "-87.65",
+             "_south": "41.90", "_north": "42.00", "_remarks": ""},
+            {"region": "Côte", "_region_id": "2", "_description": "5th", "current_speed": "0",
+             "_last_updt": "2020-01-05 10:20:31.0", "_west": "-87.80", "_east": "-87.70",
+             "_south": "41.80", "_north": None}]
+    with open(f"{workdir}/compact.json", "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(recs, separators=(",", ":")))
+    with open(f"{workdir}/pretty.json", "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(recs, indent=2, ensure_ascii=True))
+    files = snapshots.read_snapshot_files(spark, [f"{workdir}/compact.json", f"{workdir}/pretty.json"])
+    rows = snapshots.staging_rows(files, keep_position=True).collect()
+    assert len(rows) == 2
+    assert {r.file_name.rsplit("/", 1)[-1] for r in rows} == {"compact.json", "pretty.json"}
+    assert {(r.p1, r.p2, r.current_speed) for r in rows} == {("42.00, -87.70", "41.90, -87.65", 27.5)}
+    rejects = snapshots.staging_rejects(files).collect()
+    assert sorted(r.bad_columns for r in rejects) == [["_north"], ["_north"]]
