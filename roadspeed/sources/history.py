@@ -106,3 +106,34 @@ def history_rejects(lines: DataFrame) -> DataFrame:
     return (checked_lines(lines).where(~F.col("ok"))
             .select("file_name", "line_no", "n_fields", "bad_fields",
                     F.col("line").alias("raw")))
+
+
+def read_history_files(spark, paths, max_block_rows: int = 2_000_000) -> DataFrame:
+    """Raw delimited files to ``(file_name, line_no, line)``, lines numbered from 0.
+
+    Files are read as text split across tasks (lines end at ``\\n`` only, so a
+    stray ``\\r`` inside a line stays in it).  A line's number is its
+    position inside its split plus the number of lines in the file's earlier
+    splits; those counts come from a small table with one row per split, so
+    the lines themselves are never shuffled or gathered per file.  The text
+    reader drops a byte-order mark at the start of a file, which the line
+    rules would remove anyway.
+    """
+    from pyspark.sql.window import Window
+
+    from roadspeed.operators.joins import bounded_broadcast
+
+    raw = (spark.read.option("lineSep", "\n").text(paths)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("_seq"),
+                   F.col("value").alias("line")))
+    blocks = raw.groupBy("file_name", "block").agg(F.min("_seq").alias("_first"),
+                                                   F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    joined = raw.join(bounded_broadcast(offsets, max_block_rows), ["file_name", "block"])
+    line_no = (F.col("_before") + F.col("_seq") - F.col("_first")).cast("bigint")
+    return joined.select("file_name", line_no.alias("line_no"), "line")
