@@ -18,8 +18,14 @@ EXPORT = T.StructType(MAIN.fields + [T.StructField("source", T.StringType()),
 
 
 def export_main(normalized: DataFrame, path: str) -> None:
-    """Write main rows (with ``source`` and ``reading_ts``) partitioned by source and day."""
-    (normalized.select(*MAIN_COLUMNS, "source", F.to_date("reading_ts").alias("day"))
+    """Write main rows (with ``source`` and ``reading_ts``) partitioned by source and day.
+
+    Rows are range-partitioned on (source, day, region, time text) first, so
+    each task writes a contiguous run of days (about one file per day and
+    task boundary) and one huge day is still split across several tasks.
+    """
+    rows = normalized.select(*MAIN_COLUMNS, "source", F.to_date("reading_ts").alias("day"))
+    (rows.repartitionByRange("source", "day", "_region_id", "_last_updt")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("source", "day")
