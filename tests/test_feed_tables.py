@@ -1,11 +1,13 @@
 """Feed views over the odd tables (nulls, repeated rows, repeated keys) against brute force."""
 
 import json
+import os
 
 from roadspeed.plans import reports
 from tests import brute
 
 NAMES = brute.FIELDS
+SCALE = os.environ.get("FEED_TEST_SCALE", "odd")
 
 
 def distinct_payloads(spark, folder):
@@ -34,14 +36,14 @@ def expected_rejects(payloads):
 
 
 def test_record_rejects_match_reference(spark, data_root):
-    folder = f"{data_root}/odd"
+    folder = f"{data_root}/{SCALE}"
     got = {(r.message_id, r.pos): (r.level, r.bad_columns)
            for r in reports.record_rejects(spark, folder).collect()}
     assert got == expected_rejects(distinct_payloads(spark, folder))
 
 
 def test_exploded_elements_keep_key_order(spark, data_root):
-    folder = f"{data_root}/odd"
+    folder = f"{data_root}/{SCALE}"
     payloads = distinct_payloads(spark, folder)
     got = {(r.message_id, r.pos): (r.is_object, r.element)
            for r in reports.payload_explode(spark, folder).collect()}
@@ -58,7 +60,7 @@ def test_exploded_elements_keep_key_order(spark, data_root):
 
 
 def test_load_audit_matches_reference(spark, data_root):
-    folder = f"{data_root}/odd"
+    folder = f"{data_root}/{SCALE}"
     log = spark.read.parquet(f"{folder}/feed_messages.parquet").collect()
     delivered = {}
     for r in log:
