@@ -28,3 +28,19 @@ def test_job_matches_reference_sql(spark, data_root, name):
     got_df = getattr(reports, name)(spark, folder)
     got = sorted(norm(tuple(r)) for r in got_df.collect())
     assert got == expected
+
+
+def test_republished_snapshots_match_reference_sql(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW feed_messages AS SELECT * FROM read_parquet('{folder}/feed_messages.parquet')")
+
+    def plain(row):
+        return tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else
+                     tuple(v) if isinstance(v, list) else v for v in row)
+
+    expected = sorted(plain(r) for r in con.execute(refsql.load("republished_snapshots")).fetchall())
+    got = sorted(plain(tuple(r)) for r in reports.republished_snapshots(spark, folder).collect())
+    assert len(expected) > 0
+    assert got == expected
