@@ -44,3 +44,17 @@ def test_republished_snapshots_match_reference_sql(spark, data_root):
     got = sorted(plain(tuple(r)) for r in reports.republished_snapshots(spark, folder).collect())
     assert len(expected) > 0
     assert got == expected
+
+
+def test_poll_gaps_match_reference_sql(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW endpoint_polls AS SELECT * FROM read_parquet('{folder}/endpoint_polls.parquet')")
+
+    def plain(row):
+        return tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in row)
+
+    expected = sorted(plain(r) for r in con.execute(refsql.load("poll_gaps")).fetchall())
+    got = sorted(plain(tuple(r)) for r in reports.poll_gaps(spark, folder).collect())
+    assert got == expected
