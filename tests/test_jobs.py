@@ -147,3 +147,31 @@ def test_current_conditions_stream_equals_batch(spark, data_root, workdir):
         "reading_ts", "message_id").collect()}
     expected = {tuple(r) for r in reports.current_conditions(spark, folder).collect()}
     assert got == expected
+
+
+def test_backfill_fails_with_nothing_written(spark, workdir):
+    import json
+    import os
+
+    import pytest
+
+    from roadspeed.operators.regions import DuplicateLookupError
+
+    # made-up snapshot: region 5 listed twice with two spellings of its description
+    rec = {"region": "X", "_region_id": "5", "_description": "a", "current_speed": "1",
+           "_last_updt": "2019-07-01 00:00:00.0", "_west": "1", "_east": "2", "_south": "3",
+           "_north": "4"}
+    files = spark.createDataFrame(
+        [("s.json", 1, None, json.dumps([rec, {**rec, "_description": "b"}]))],
+        "file_name string, endpoint_id long, fetched_at timestamp, content string")
+    lines = spark.createDataFrame(
+        [("h.csv", 0, "TIME;REGION_ID;BUS COUNT;NUMBER OF READS;SPEED"),
+         ("h.csv", 1, "01/31/2018 11:50:27 PM;5;12;240;25.23")],
+        "file_name string, line_no long, line string")
+    wh = Warehouse(f"{workdir}/tables")
+    with pytest.raises(DuplicateLookupError):
+        backfill.traffic_backfill(spark, files, lines, wh)
+    assert not os.path.exists(f"{workdir}/tables")
+    unused = lines.where("line_no = 0").unionByName(spark.createDataFrame(
+        [("h.csv", 1, "01/31/2018 11:50:27 PM;6;12;240;25.23")], "file_name string, line_no long, line string"))
+    assert backfill.traffic_backfill(spark, files, unused, wh).count() == 0
