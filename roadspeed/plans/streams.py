@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadspeed.functions.text import as_double
 from roadspeed.functions.times import parse_live_time
@@ -17,7 +18,7 @@ from roadspeed.operators import feed, polls
 from roadspeed.plans import backfill
 from roadspeed.plans import inputs as I
 from roadspeed.plans.backfill import Warehouse
-from roadspeed.schemas import FEED_DECLARED, MAIN
+from roadspeed.schemas import FEED_DECLARED, MAIN, MESSAGE_LOG
 from roadspeed.session import new_work_dir
 from roadspeed.sinks import tables
 from roadspeed.sources import tables as src
@@ -79,7 +80,7 @@ def subscription_stream(spark: SparkSession, folder: str) -> DataFrame:
     for name, runs in (("a", 2), ("b", 1)):
         for _ in range(runs):
             _run_sink(_log_stream(spark, folder), f"{wd}/{name}", f"{wd}/checkpoint_{name}")
-        outs.append(spark.read.parquet(f"{wd}/{name}")
+        outs.append(spark.read.schema(MESSAGE_LOG).parquet(f"{wd}/{name}")
                     .select(F.lit(name).alias("subscription"), "message_id", "publish_time", "value"))
     return outs[0].unionByName(outs[1])
 
@@ -91,7 +92,7 @@ def _closed_and_open(spark: SparkSession, folder: str, label: str, stream_df: Da
     operator applied to the log in batch."""
     wd = new_work_dir(spark, label)
     _run_sink(stream_df, f"{wd}/out", f"{wd}/checkpoint")
-    closed = spark.read.parquet(f"{wd}/out")
+    closed = spark.read.schema(stream_df.schema).parquet(f"{wd}/out")
     still_open = batch_df.join(closed.select(*keys), keys, "left_anti")
     return closed.unionByName(still_open.select(*closed.columns))
 
@@ -125,7 +126,8 @@ def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The log with redelivered copies dropped by message id."""
     wd = new_work_dir(spark, "dedup")
     _run_sink(windows.dedup_messages(_log_stream(spark, folder)), f"{wd}/out", f"{wd}/checkpoint")
-    return spark.read.parquet(f"{wd}/out").select("message_id", "publish_time", "value")
+    return spark.read.schema(MESSAGE_LOG).parquet(f"{wd}/out").select(
+        "message_id", "publish_time", "value")
 
 
 def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +143,8 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     q = (out.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{wd}/checkpoint").trigger(availableNow=True).start())
     ingest.run_to_end(q)
-    return alerts.final_runs(spark.read.parquet(f"{wd}/alerts").drop(tables.LOAD_ID))
+    tables.ensure_table(spark, f"{wd}/alerts", out.schema)
+    return alerts.final_runs(tables.read_table(spark, f"{wd}/alerts", out.schema))
 
 
 def declared_records(messages: DataFrame) -> DataFrame:
@@ -199,7 +202,12 @@ def feed_publish(spark: SparkSession, folder: str) -> DataFrame:
     q = (stream.writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{wd}/checkpoint").trigger(availableNow=True).start())
     ingest.run_to_end(q)
-    return spark.read.parquet(log).select("poll_id", "endpoint_id", "fetched_at", "value")
+    published = T.StructType([T.StructField("poll_id", T.LongType()),
+                              T.StructField("endpoint_id", T.LongType()),
+                              T.StructField("fetched_at", T.TimestampType()),
+                              T.StructField("value", T.BinaryType())])
+    tables.ensure_table(spark, log, published)
+    return tables.read_table(spark, log, published)
 
 
 def polls_replay_to_main(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +261,7 @@ def endpoint_poll_stream(spark: SparkSession, folder: str, polls_to_run: int = 2
     wd = new_work_dir(spark, "polls")
     stream = endpoint.poll_stream(spark, urls, period=0, max_polls=polls_to_run, timeout=10.0)
     _run_sink(stream, f"{wd}/out", f"{wd}/checkpoint")
-    return spark.read.parquet(f"{wd}/out")
+    return spark.read.schema(endpoint.POLL_SCHEMA).parquet(f"{wd}/out")
 
 
 def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
