@@ -32,9 +32,8 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray, least_share: float
     cuts = np.quantile(positive, np.linspace(0, 1 - least_share, 200))
     above = lambda scores: 1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
     error = np.sqrt(np.log(20) / 2) * (len(unlabelled) ** -0.5 + len(positive) ** -0.5)
-    shares = above(positive)
-    best = np.argmin((above(unlabelled) + error) / shares)
-    return float(np.clip(above(unlabelled)[best] / shares[best], 0.01, 0.99))
+    best = np.argmin((above(unlabelled) + error) / above(positive))
+    return float(np.clip(above(unlabelled)[best] / above(positive)[best], 0.01, 0.99))
 
 
 def risk_slopes(scores: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
@@ -63,9 +62,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_column: str = "quali
 
     Only labels of 1 are read. Without any, every text scores 0.
     """
-    good = labelled_sample(docs, labels.where(F.col(label_column) == 1), label_column, most_rows, id_column, text_column)
-    mixture = labelled_sample(docs, docs.select(id_column, F.lit(0).alias("mixed")), "mixed", most_rows, id_column,
-                              text_column)
+    trusted = labels.where(F.col(label_column) == 1)
+    good = labelled_sample(docs, trusted, label_column, most_rows, id_column, text_column)
+    others = docs.select(id_column, F.lit(0).alias("mixed")).join(trusted.select(id_column), id_column, "left_anti")
+    mixture = labelled_sample(docs, others, "mixed", most_rows, id_column, text_column)
     sample = good.unionAll(mixture).persist()
     try:
         buckets = telling_buckets(*label_counts(sample, SIZES, False), most_features)
