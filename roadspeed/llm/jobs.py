@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, exact_dedup, guess_cost, licenses, near_duplicates, pieces, quality, tables, toxicity, warc
+from . import context_mixing, decontamination, exact_dedup, guess_cost, licenses, near_duplicates, pieces, quality, tables, toxicity, warc
 
 
 def held_out(id_column: str, folds: int, fold: int) -> Column:
@@ -53,6 +53,13 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of six sevenths of them."""
+    docs, held = tables.documents(spark, folder), held_out("doc_id", 7, 2)
+    found = context_mixing.language_scores(docs, ~held)
+    return found.select("doc_id", held.alias("held_out"), *found.columns[1:])
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids, checked by decoding them."""
     return pieces.encode_pieces(tables.documents(spark, folder))
