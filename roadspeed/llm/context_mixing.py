@@ -213,7 +213,8 @@ def learn_mixture(coder: Coder, odds: np.ndarray, texts: pa.Array, rate: float =
 def train_mixture(docs: DataFrame, counts: DataFrame, most_tuning_rows: int = 400) -> Mixture:
     """Train on the texts of ``docs`` (``id``, ``text``); ``counts`` are their words' counts.
 
-    At most ``most_tuning_rows`` texts, chosen by a hash of their id, set the mixing weights.
+    About one text in 16, chosen by a hash of its id, and ``most_tuning_rows`` at most set the
+    mixing weights.
     """
     common = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
     frequent = common["word"].to_numpy(np.int64).view(U64)
@@ -228,7 +229,8 @@ def train_mixture(docs: DataFrame, counts: DataFrame, most_tuning_rows: int = 40
     if not len(order):
         order, frequent, common = np.zeros(1, np.int64), np.array([END]), common.reindex([0]).fillna(1)
     coder = Coder(frequent[order], order < VERY_COMMON, huffman([np.append(common["count"].to_numpy(np.int64)[order], rare + 1), spelling]))
-    tuning = docs.select("id").orderBy(F.xxhash64("id"), "id").limit(most_tuning_rows)
+    tuning = (docs.select("id").where(F.pmod(F.xxhash64("id"), F.lit(16)) == 0).orderBy(F.xxhash64("id"), "id")
+              .limit(most_tuning_rows))
     texts = docs.join(tuning, "id").select("text").toArrow()["text"]
 
     def count_bits(batch: pa.RecordBatch, total: np.ndarray) -> None:
