@@ -18,7 +18,7 @@ from uuid import uuid4
 
 import pandas as pd
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -71,15 +71,15 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
-def _shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Number the shards of ``rows`` by ranges of ``page_id`` with about ``shard_bytes`` each.
+def _shards(rows: DataFrame, shard_bytes: int) -> tuple[Column, int]:
+    """The shard of a row, from ranges of ``page_id`` with about ``shard_bytes`` each, and the number of shards.
 
     The ids' range is cut into a fixed number of slices; only the slices' sizes
     reach the driver.
     """
     low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
-        return rows.withColumn("shard", F.lit(0)), 1
+        return F.lit(0), 1
     width = (high - low) // _SLICES + 1
     place = F.floor((F.col("page_id") - low) / width).cast("int")
     sizes = dict(rows.groupBy(place.alias("slice")).agg(F.sum(F.octet_length("payload") + 500)).collect())
@@ -90,7 +90,7 @@ def _shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
             shard, held = shard + 1, 0
         held += size
         shard_of.append(shard)
-    return rows.withColumn("shard", F.get(F.lit(shard_of), place)), shard + 1
+    return F.get(F.lit(shard_of), place), shard + 1
 
 
 def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 30, shard_bytes: int = 32 << 20,
@@ -105,17 +105,17 @@ def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 30, shard
     spark = pages.sparkSession
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    digest = F.sha1("payload")
-    stored_as = (rows.where(F.octet_length("payload") >= least_payload).groupBy(digest.alias("_digest"))
-                 .agg(F.max("page_id").alias("_original"), F.count("*").alias("_pages")).where("_pages > 1")
-                 .select("_digest", "_original"))
-    linked = rows.withColumn("_digest", digest).join(stored_as, "_digest", "left").select(
-        "page_id", "url", "payload", F.when(F.col("page_id") != F.col("_original"), F.col("_original")).alias("refers_to"))
-    sharded, shards = _shards(linked, shard_bytes)
+    digests = rows.where(F.octet_length("payload") >= least_payload).select("page_id", F.sha1("payload").alias("_digest"))
+    originals = digests.groupBy("_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("_pages"))
+    revisits = digests.join(originals.where("_pages > 1"), "_digest").where(F.col("page_id") != F.col("refers_to"))
+    place, shards = _shards(rows, shard_bytes)
+    # A revisit's reference is a row of its own just before its page, so that payloads move only once.
+    sent = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(
+        revisits.select("page_id", "refers_to"), allowMissingColumns=True).withColumn("shard", place)
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, folder = file_system(root)
-        manifest, out, files, current = [], None, {}, None
+        manifest, out, files, current, original = [], None, {}, None, None
 
         def close() -> None:
             if out is not None:
@@ -123,6 +123,9 @@ def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 30, shard
 
         for frame in frames:
             for page_id, url, payload, refers_to, shard in frame.itertuples(index=False):
+                if payload is None:
+                    original = int(refers_to)
+                    continue
                 if current is None or current["shard"] != shard or current["bytes"] >= file_bytes:
                     close()
                     files[shard] = files.get(shard, -1) + 1
@@ -131,8 +134,8 @@ def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 30, shard
                                "bytes": 0, "first_id": page_id}
                     manifest.append(current)
                     out = system.open_output_stream(f"{folder}/{current['written']}", compression=None)
-                member = gzip.compress(record_bytes(page_id, url, payload, None if pd.isna(refers_to) else int(refers_to),
-                                                    base32_digest(payload), date), 6, mtime=0)
+                member = gzip.compress(record_bytes(page_id, url, payload, original, base32_digest(payload), date), 6, mtime=0)
+                original = None
                 out.write(member)
                 current["records"] += 1
                 current["bytes"] += len(member)
@@ -152,7 +155,7 @@ def write_archives(pages: DataFrame, root: str, file_bytes: int = 1 << 30, shard
 
     system, folder = file_system(root)
     system.create_dir(folder, recursive=True)
-    (sharded.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id")
+    (sent.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", F.asc_nulls_last("refers_to"))
      .select("page_id", "url", "payload", "refers_to", "shard")
      .mapInPandas(write, MANIFEST_SCHEMA).write.parquet(f"{root}/_written"))
     written = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_written")
