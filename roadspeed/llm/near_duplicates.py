@@ -6,7 +6,7 @@
    are told by a vector of counters of fixed size. Two similar sets must share several of
    the first shingles in that order, a number that follows from their sizes, so sets
    that share too few with any others are done.
-3. The rest falls into clusters by shared shingles. Clusters of bounded size, or pairs of
+3. The rest falls into clusters by size and shared shingles. Clusters of bounded size, or pairs of
    parts of larger ones, become signature trees, one in each task. A task returns only the
    links that connect its similar sets, not all pairs.
 """
@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -134,21 +135,29 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets that may have a similar one, each with its cluster: ``set_id``, ``n``, ``cluster``."""
+    """Sets that may have a similar one, each with its clusters: ``set_id``, ``n``, ``cluster``.
+
+    Similar sets lie in the same band of sizes or in neighbouring ones. Each pair of
+    neighbouring bands is clustered by itself, so a set has up to two clusters.
+    """
     tokens = sets.select(F.explode("first").alias("token"), "set_id", "n")
     common = F.shiftrightunsigned("token", _CLASS_SHIFT) > 0
     schema = "token long, set_id long, n long"
     rare = tokens.where(~common).repartition("token").sortWithinPartitions("token", "set_id").mapInArrow(_shared_only, schema)
-    shared = stored(rare.unionAll(tokens.where(common).distinct()), "shared-shingles")
+    band = F.floor(F.log(F.col("n")) / (log(100 / percent) * 1.0001)) if percent < 100 else F.col("n")
+    shared = stored(rare.unionAll(tokens.where(common).distinct())
+                    .select("token", "set_id", "n", F.explode(F.array(band, band - 1)).alias("band"))
+                    .select(F.xxhash64("token", "band").alias("token"), F.xxhash64("set_id", "band").alias("member"), "set_id", "n"),
+                    "shared-shingles")
     kept = F.ceil(F.col("n") * percent / 100)
-    enough = (shared.groupBy("set_id", "n").count().where(F.col("count") >= 1 + F.floor(kept / 16)).select("set_id"))
-    likely = shared.join(enough, "set_id")
-    leaders = likely.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
-    links = stored(likely.join(leaders, "token").select("set_id", "leader", "n").distinct(), "shared-links")
-    found = connected_components(links.select("set_id", "leader"))
-    members = links.select("set_id", "n").distinct()
-    return members.join(found, members["set_id"] == found["node"], "left").select(
-        "set_id", "n", F.coalesce("component", "set_id").alias("cluster"))
+    enough = shared.groupBy("member", "n").count().where(F.col("count") >= 1 + F.floor(kept / 16)).select("member")
+    likely = shared.join(enough, "member")
+    leaders = likely.groupBy("token").agg(F.min("member").alias("leader"), F.max("member").alias("last")).where("leader < last")
+    links = stored(likely.join(leaders, "token").select("member", "leader", "set_id", "n").distinct(), "shared-links")
+    found = connected_components(links.select("member", "leader"))
+    members = links.select("member", "set_id", "n").distinct()
+    return members.join(found, members["member"] == found["node"], "left").select(
+        "set_id", "n", F.coalesce("component", "member").alias("cluster"))
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, task_shingles: int) -> DataFrame:
@@ -179,7 +188,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, tas
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
-                    percent: int = 80, task_shingles: int = 1_000_000) -> DataFrame:
+                    percent: int = 80, task_shingles: int = 2_000_000) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` hundredths or more.
 
     Words stand between white space, with A-Z folded to a-z. A text with fewer than
