@@ -39,13 +39,17 @@ def decode_lossy(value: Column) -> Column:
 def strict_array(text: Column) -> Column:
     """The payload as ARRAY<VARIANT> when it is one strict JSON array, else NULL.
 
-    The variant parser rejects single quotes, truncation and blank text; the
-    bracket check also rejects text trailing the array and a byte-order mark.
+    The variant parser rejects single quotes, truncation and blank text, but
+    ignores whatever follows the first value.  So the text is read as the only
+    element of an array and as the only value of an object: text after its own
+    closing bracket breaks one of the two.  The bracket check rejects a
+    byte-order mark.
     """
     core = F.btrim(text, F.lit(_JSON_BLANKS))
     looks_like_array = core.startswith(F.lit("[")) & core.endswith(F.lit("]"))
-    parsed = F.try_parse_json(text).try_cast("array<variant>")
-    return F.when(looks_like_array, parsed)
+    inside = F.try_parse_json(F.concat(F.lit("["), core, F.lit("]"))).try_cast("array<variant>")
+    closed = F.try_parse_json(F.concat(F.lit('{"payload":'), core, F.lit("}"))).isNotNull()
+    return F.when(looks_like_array & (F.size(inside) == 1) & closed, inside[0].try_cast("array<variant>"))
 
 
 def element_texts(text: Column) -> Column:

@@ -25,10 +25,10 @@ def parse_live_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.fraction]`` to TIMESTAMP_NTZ, else NULL.
 
     One pattern check, then fixed-position fields (the format is fixed width
-    up to the fraction).
+    up to the fraction, of which six digits count).  A second of 60 does not read.
     """
-    ok = text.rlike(LIVE_TIME)
-    fraction = F.substring(text, 20, 8)
+    ok = text.rlike(LIVE_TIME) & (_int(text, 18, 2) < 60)
+    fraction = F.substring(text, 20, 7)
     seconds = F.concat(F.substring(text, 18, 2), fraction).try_cast("decimal(8,6)")
     return F.when(ok, F.try_make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2),
                                                _int(text, 12, 2), _int(text, 15, 2), seconds))
@@ -36,7 +36,7 @@ def parse_live_time(text: Column) -> Column:
 
 def parse_history_time(text: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM|PM`` (12-hour clock, 12 AM is midnight), else NULL."""
-    ok = text.rlike(HISTORY_TIME)
+    ok = text.rlike(HISTORY_TIME) & (_int(text, 18, 2) < 60)
     h12 = _int(text, 12, 2)
     hour = (h12 % 12) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0)
     valid_hour = (h12 >= 1) & (h12 <= 12)

@@ -40,7 +40,8 @@ def standardized(vectors: DataFrame) -> DataFrame:
     mean = F.aggregate("profile", F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(HOURS))
     centred = vectors.withColumn("_c", F.transform("profile", lambda x: x - mean))
     norm = F.sqrt(F.aggregate("_c", F.lit(0.0), lambda acc, x: acc + x * x))
-    return (centred.withColumn("_norm", norm).where(F.col("_norm") > 0)
+    varies = F.array_max("profile") > F.array_min("profile")
+    return (centred.where(varies).withColumn("_norm", norm)
             .select("_REGION_ID", F.transform("_c", lambda x: x / F.col("_norm")).alias("z")))
 
 
@@ -155,6 +156,8 @@ def kmeans(points: DataFrame, k: int = 8, max_iter: int = 200) -> DataFrame:
         if new == centres:
             break
         centres = new
+    else:
+        raise RuntimeError(f"k-means still moved after {max_iter} rounds; raise max_iter")
     final = _assign(points, centres)
     table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
     return final.select("_REGION_ID", F.col("cluster").cast("int"), "distance",

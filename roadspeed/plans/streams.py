@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadspeed.functions.text import as_double
 from roadspeed.functions.times import parse_live_time
 from roadspeed.operators import feed, polls
 from roadspeed.plans import backfill
@@ -148,8 +147,11 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def declared_records(messages: DataFrame) -> DataFrame:
-    """Accepted records typed under the declared feed schema; records whose
-    update time or edges do not read are left out."""
+    """Accepted records typed under the declared feed schema.
+
+    Records whose update time does not read are left out.  An edge is trimmed
+    before it is converted, and is NULL when it is not a number.
+    """
     from roadspeed.functions import payloads as P
 
     items = feed.typed_items(messages).where(F.col("record_ok"))
@@ -159,22 +161,21 @@ def declared_records(messages: DataFrame) -> DataFrame:
         typed["region"].alias("region"), typed["_region_id"].alias("_region_id"),
         typed["_description"].alias("_description"), typed["current_speed"].alias("current_speed"),
         parse_live_time(s["_last_updt"]).alias("_last_updt"),
-        *[as_double(s[e]).alias(e) for e in ("_west", "_east", "_south", "_north")])
-    cond = F.lit(True)
-    for c in ("_last_updt", "_west", "_east", "_south", "_north"):
-        cond = cond & F.col(c).isNotNull()
-    return out.where(cond).select(*[F.col(f.name).cast(f.dataType) for f in FEED_DECLARED.fields])
+        *[F.btrim(s[e]).try_cast("double").alias(e) for e in ("_west", "_east", "_south", "_north")])
+    return out.where(F.col("_last_updt").isNotNull()).select(*[F.col(f.name).cast(f.dataType) for f in FEED_DECLARED.fields])
 
 
 def live_ingest_declared(spark: SparkSession, folder: str) -> DataFrame:
     """Stream typed feed records (edges separate, time parsed) into a table
-    created from the declared schema; returns the table."""
+    created from the declared schema, and the rejected ones beside it; returns the table."""
     wd = new_work_dir(spark, "declared")
     target = f"{wd}/feed_records"
     tables.ensure_table(spark, target, FEED_DECLARED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_load(declared_records(batch), target, f"batch-{batch_id:012d}")
+        load = f"batch-{batch_id:012d}"
+        tables.write_load(declared_records(batch), target, load)
+        tables.write_load(feed.record_rejects(batch), f"{wd}/rejects", load)
 
     q = (_log_stream(spark, folder).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{wd}/checkpoint").trigger(availableNow=True).start())

@@ -1,7 +1,7 @@
 """Path-based Parquet tables with idempotent, load-scoped writes.
 
 Every writer owns a ``load_id`` partition of the tables it appends to.  A write
-replaces only its own partition (dynamic partition overwrite), so a rerun or a
+replaces only its own partition, so a rerun or a
 replayed micro-batch replaces its earlier output instead of adding to it, and
 other writers' rows are never touched.  ``load_id`` is storage bookkeeping;
 readers get the table's own columns.
@@ -39,12 +39,12 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Replace partition ``load_id`` of the table at ``path`` with ``df``."""
-    (df.withColumn(LOAD_ID, F.lit(load_id))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(LOAD_ID)
-     .parquet(path))
+    """Replace partition ``load_id`` of the table at ``path`` with ``df``.
+
+    The partition's own folder is overwritten, so a rerun without rows leaves
+    none of its earlier rows.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id}")
 
 
 def replace_table(df: DataFrame, path: str) -> None:
