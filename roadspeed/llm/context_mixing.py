@@ -30,7 +30,7 @@ from .text import U64, Block, blocks, mix, words
 _FACTOR = U64(0xD6E8FEB86659FD93)
 END = U64(0x51ED270B27A1F3C5)
 FREQUENT = 1 << 16
-COUNTED = 1 << 18
+COUNTED = 1 << 16
 VERY_COMMON = 32
 SLOT_BITS = 20
 DEPTHS = 16
@@ -95,14 +95,14 @@ def huffman(trees: list[np.ndarray]) -> Codes:
             path, node = [], symbol
             while node != 2 * size - 2:
                 node, bit = above[node]
-                path.append((numbered + node - size, bit))
-            paths.append(path[::-1])
+                path.append(2 * (numbered + node - size) + bit)
+            paths.append(np.array(path[::-1], np.int32))
         numbered += size - 1
     sizes = np.array([len(p) for p in paths])
-    flat = np.array([step for p in paths for step in p], np.int64).reshape(-1, 2)
+    flat = np.concatenate(paths).astype(np.int64)
     firsts = np.cumsum(sizes) - sizes
     depths = np.arange(len(flat)) - np.repeat(firsts, sizes)
-    return Codes(firsts, sizes, flat[:, 0], flat[:, 1], np.minimum(depths, DEPTHS - 1))
+    return Codes(firsts, sizes, flat >> 1, flat & 1, np.minimum(depths, DEPTHS - 1))
 
 
 class Decisions(NamedTuple):
