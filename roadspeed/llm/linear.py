@@ -73,7 +73,7 @@ def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray
     """Sum a vector of ``size`` counters over all rows; ``count`` adds a batch's rows to it.
 
     Every task fills a vector of its own. The vectors are cut into slices and
-    summed slice by slice on the executors, so the driver gets one vector.
+    summed slice by slice on the executors, so the driver gets one vector, a few slices at a time.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray
 
     schema = "slice long, counts binary"
     total = np.zeros(size, np.int64)
-    for part in rows.mapInArrow(partial, schema).groupBy("slice").applyInPandas(add, schema).collect():
+    for part in rows.mapInArrow(partial, schema).groupBy("slice").applyInPandas(add, schema).toLocalIterator():
         total[part["slice"]:part["slice"] + _SLICE] = np.frombuffer(part["counts"], np.int64)
     return total
 
