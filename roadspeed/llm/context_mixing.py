@@ -36,6 +36,8 @@ SLOT_BITS = 20
 DEPTHS = 16
 MAP_STEPS = 32
 SPELT_BEFORE = 4
+#: Words and spelt bytes that are turned into decisions at once.
+PART = 1 << 14
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
 
@@ -106,7 +108,7 @@ def huffman(trees: list[np.ndarray]) -> Codes:
 
 
 class Decisions(NamedTuple):
-    """The decisions of a block: their outcome, their slot in each predictor's table, their gate and text."""
+    """Consecutive decisions: their outcome, their slot in each predictor's table, their gate and text."""
 
     bits: np.ndarray
     slots: tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -125,42 +127,50 @@ class Coder(NamedTuple):
         """Slots of all predictors together."""
         return len(self.frequent) + 256 + (2 << SLOT_BITS)
 
-    def decisions(self, block: Block, found: Tokens) -> Decisions:
-        escape = len(self.frequent)
-        places = np.minimum(np.searchsorted(self.frequent, found.hashes), escape - 1)
+    def decisions(self, block: Block) -> Iterator[Decisions]:
+        """The decisions of a block in order, in parts of bounded size however long its texts are."""
+        found = tokens(block)
+        places = np.minimum(np.searchsorted(self.frequent, found.hashes), len(self.frequent) - 1)
         known = self.frequent[places] == found.hashes
-        counts = np.where(known, 1, found.sizes + 2)
-        at = np.cumsum(counts) - counts
-        symbols = np.full(counts.sum(), escape + 1 + 32)
-        symbols[at] = np.where(known, places, escape)
-        rare, sizes = np.flatnonzero(~known), found.sizes[~known]
-        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        symbols[np.repeat(at[rare] + 1, sizes) + inside] = escape + 1 + _LOWER[block.data[np.repeat(found.starts[rare], sizes) + inside]]
-        before, common = np.zeros((2, len(counts)), U64), np.zeros(len(counts), np.int64)
-        common[1:][self.usual[places[:-1]] & known[:-1]] = np.flatnonzero(self.usual[places[:-1]] & known[:-1]) + 1
+        before, common = np.zeros((2, len(places)), U64), np.zeros(len(places), np.int64)
+        usual = np.flatnonzero(self.usual[places[:-1]] & known[:-1]) + 1
+        common[usual] = usual
         common = np.maximum.accumulate(common)
         same = np.flatnonzero((common > 0) & (found.rows[common - 1] == found.rows))
         before[0, same] = found.hashes[common[same] - 1]
         same = np.flatnonzero(found.rows[1:] == found.rows[:-1])
         before[1, same + 1] = found.hashes[same]
-        owners = np.repeat(np.arange(len(counts)), counts)
+        counts = np.where(known, 1, found.sizes + 2)
+        ends = np.cumsum(counts)
+        for first in range(0, int(ends[-1]), PART):
+            yield self._steps(block, found, np.where(known, places, len(self.frequent)), before, ends, first)
+
+    def _steps(self, block: Block, found: Tokens, places: np.ndarray, before: np.ndarray, ends: np.ndarray, first: int) -> Decisions:
+        """The decisions for ``PART`` symbols of a block from ``first`` on: words, escapes, bytes and ends of spelling."""
+        escape = len(self.frequent)
+        at = np.arange(first, min(first + PART, int(ends[-1])))
+        owners = np.searchsorted(ends, at, "right")
+        inside = at - np.where(owners > 0, ends[owners - 1], 0)
+        symbols = places[owners]
         one, two = before[0][owners], before[1][owners]
-        spelt = np.flatnonzero(symbols > escape)
-        behind = np.zeros((SPELT_BEFORE, len(spelt)), U64)
-        for back in range(1, SPELT_BEFORE + 1):
-            inside = np.flatnonzero(spelt - back >= at[owners[spelt]])
-            behind[back - 1, inside] = symbols[spelt[inside] - back].astype(U64)
-        two[spelt] = ((behind[0] * _FACTOR + behind[1]) * _FACTOR + behind[2]) * _FACTOR + behind[3]
-        one[spelt] += (behind[0] * _FACTOR + behind[1]) * _FACTOR
+        spelt = np.flatnonzero(inside)
+        if len(spelt):
+            starts, sizes, inside = found.starts[owners[spelt]], found.sizes[owners[spelt]], inside[spelt] - 1
+            letter = lambda i: _LOWER[block.data[np.clip(starts + i, 0, len(block.data) - 1)]] + escape + 1
+            symbols[spelt] = np.where(inside < sizes, letter(inside), escape + 1 + 32) if len(block.data) else escape + 1 + 32
+            behind = [np.where(inside >= back, letter(inside - back), escape * (inside == back - 1)).astype(U64)
+                      if len(block.data) else np.zeros(len(spelt), U64) for back in range(1, SPELT_BEFORE + 1)]
+            two[spelt] = ((behind[0] * _FACTOR + behind[1]) * _FACTOR + behind[2]) * _FACTOR + behind[3]
+            one[spelt] += (behind[0] * _FACTOR + behind[1]) * _FACTOR
         one, two = mix(one + U64(1)), mix(two + U64(2))
         steps = self.codes.sizes[symbols]
         of = np.repeat(np.arange(len(symbols)), steps)
-        path = np.arange(len(of)) + np.repeat(self.codes.firsts[symbols] - (np.cumsum(steps) - steps), steps)
+        path = np.arange(len(of)) + (self.codes.firsts[symbols] - (np.cumsum(steps) - steps))[of]
         nodes = self.codes.nodes[path]
-        salt, nodes_end = nodes.astype(U64) * U64(0x9E3779B97F4A7C15), len(self.frequent) + 256
-        slot = lambda context, first: (((context[of] ^ salt) * _FACTOR) >> U64(64 - SLOT_BITS)).astype(np.int64) + first
+        salt, nodes_end = nodes.astype(U64) * U64(0x9E3779B97F4A7C15), escape + 256
+        slot = lambda context, start: (((context[of] ^ salt) * _FACTOR) >> U64(64 - SLOT_BITS)).astype(np.int64) + start
         return Decisions(self.codes.bits[path], (nodes, slot(one, nodes_end), slot(two, nodes_end + (1 << SLOT_BITS))),
-                         self.codes.depths[path] + DEPTHS * (symbols[of] > escape), found.rows[owners][of])
+                         self.codes.depths[path] + (DEPTHS * (symbols > escape))[of], found.rows[owners][of])
 
 
 class Mixture(NamedTuple):
@@ -171,50 +181,55 @@ class Mixture(NamedTuple):
     weights: np.ndarray
     refined: np.ndarray
 
-    def inputs(self, found: Decisions) -> np.ndarray:
-        return np.stack([self.odds[slots] for slots in found.slots])
-
-    def chances(self, inputs: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chance of a 1 before and after refinement."""
-        mixed = np.clip((self.weights[:, gates] * inputs).sum(axis=0), -11.9, 11.9)
-        step = ((mixed + 12) * (MAP_STEPS / 24)).astype(np.int64)
-        plain = sigmoid(mixed)
-        return plain, (plain + self.refined[gates, step]) / 2
+    def mixed(self, found: Decisions) -> np.ndarray:
+        """The mixture's log odds of a 1 for each decision."""
+        total = sum(self.weights[k].take(found.gates) * self.odds.take(slots) for k, slots in enumerate(found.slots))
+        return np.clip(total, -11.9, 11.9)
 
-    def log_chances(self, block: Block, found: Tokens) -> np.ndarray:
+    def log_chances(self, block: Block) -> np.ndarray:
         """The log10 probability of each text of a block."""
-        decisions = self.coder.decisions(block, found)
-        _, chance = self.chances(self.inputs(decisions), decisions.gates)
-        return np.bincount(decisions.rows, np.log10(np.where(decisions.bits == 1, chance, 1 - chance)), len(block.edges) - 1)
+        texts = len(block.edges) - 1
+        total = np.zeros(texts)
+        outcomes = np.stack([1 - self.refined, self.refined]).astype(np.float32).ravel()
+        for found in self.coder.decisions(block):
+            mixed = self.mixed(found)
+            cell = map_cells(mixed, found.gates) + found.bits * self.refined.size
+            chance = 1 / (1 + np.exp(np.where(found.bits == 1, -mixed, mixed))) + outcomes.take(cell)
+            total += np.bincount(found.rows, np.log(chance / 2), texts)
+        return total / np.log(10)
+
+
+def map_cells(mixed: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    """The adaptive map's cell for each mixture and gate."""
+    return gates * MAP_STEPS + ((mixed + 12) * (MAP_STEPS / 24)).astype(np.int64)
 
 
 def learn_mixture(coder: Coder, odds: np.ndarray, texts: pa.Array, rate: float = 0.02, step: int = 2048) -> Mixture:
     """Learn the gated weights online over ``texts``, then what each gate's predictions really came to."""
-    model = Mixture(coder, odds, np.full((3, 2 * DEPTHS), 0.4), np.zeros((2 * DEPTHS, MAP_STEPS)))
-    seen = np.tile(sigmoid((np.arange(MAP_STEPS) + 0.5) * 24 / MAP_STEPS - 12), (2, 2 * DEPTHS, 1)) * 20
-    seen[1] = 20
-    held = [coder.decisions(block, tokens(block)) for block in blocks(texts)]
-    for found in held:
-        inputs = model.inputs(found)
+    weights = np.full((3, 2 * DEPTHS), 0.4)
+    for found in (part for block in blocks(texts) for part in coder.decisions(block)):
+        inputs = np.stack([odds[slots] for slots in found.slots])
         for i in range(0, len(found.bits), step):
             part, gates = inputs[:, i:i + step], found.gates[i:i + step]
-            error = found.bits[i:i + step] - sigmoid((model.weights[:, gates] * part).sum(axis=0))
+            error = found.bits[i:i + step] - sigmoid((weights[:, gates] * part).sum(axis=0))
             count = np.maximum(np.bincount(gates, minlength=2 * DEPTHS), 32)
             for k in range(3):
-                model.weights[k] += rate * 8 * np.bincount(gates, error * part[k], 2 * DEPTHS) / count
-    for found in held:
-        mixed = np.clip((model.weights[:, found.gates] * model.inputs(found)).sum(axis=0), -11.9, 11.9)
-        cell = found.gates * MAP_STEPS + ((mixed + 12) * (MAP_STEPS / 24)).astype(np.int64)
-        seen[0] += np.bincount(cell, found.bits, 2 * DEPTHS * MAP_STEPS).reshape(seen[0].shape)
-        seen[1] += np.bincount(cell, minlength=2 * DEPTHS * MAP_STEPS).reshape(seen[0].shape)
+                weights[k] += rate * 8 * np.bincount(gates, error * part[k], 2 * DEPTHS) / count
+    model = Mixture(coder, odds, weights.astype(np.float32), np.zeros((2 * DEPTHS, MAP_STEPS)))
+    seen = np.tile(sigmoid((np.arange(MAP_STEPS) + 0.5) * 24 / MAP_STEPS - 12), (2, 2 * DEPTHS, 1)) * 20
+    seen[1] = 20
+    for found in (part for block in blocks(texts) for part in coder.decisions(block)):
+        cell = map_cells(model.mixed(found), found.gates)
+        seen[0] += np.bincount(cell, found.bits, seen[0].size).reshape(seen[0].shape)
+        seen[1] += np.bincount(cell, minlength=seen[0].size).reshape(seen[0].shape)
     return model._replace(refined=np.clip(seen[0] / seen[1], 1e-6, 1 - 1e-6))
 
 
-def train_mixture(docs: DataFrame, counts: DataFrame, most_tuning_rows: int = 400) -> Mixture:
+def train_mixture(docs: DataFrame, counts: DataFrame, most_tuning_rows: int = 400, most_tuning_length: int = 50_000) -> Mixture:
     """Train on the texts of ``docs`` (``id``, ``text``); ``counts`` are their words' counts.
 
     About one text in 16, chosen by a hash of its id, and ``most_tuning_rows`` at most set the
-    mixing weights.
+    mixing weights; texts of more than ``most_tuning_length`` characters are only counted.
     """
     common = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
     frequent = common["word"].to_numpy(np.int64).view(U64)
@@ -222,22 +237,23 @@ def train_mixture(docs: DataFrame, counts: DataFrame, most_tuning_rows: int = 40
 
     def count_bytes(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for block in blocks(batch.column(0)):
-            total += np.bincount(_LOWER[block.data], minlength=256).astype(np.int32)
+            np.add.at(total, _LOWER[block.data], np.int32(1))
 
     spelling = summed_counters(docs.select("text"), count_bytes, 256) + 1
     rare = (counts.agg(F.sum("count")).first()[0] or 0) - int(common["count"].sum())
     if not len(order):
         order, frequent, common = np.zeros(1, np.int64), np.array([END]), common.reindex([0]).fillna(1)
     coder = Coder(frequent[order], order < VERY_COMMON, huffman([np.append(common["count"].to_numpy(np.int64)[order], rare + 1), spelling]))
-    tuning = (docs.select("id").where(F.pmod(F.xxhash64("id"), F.lit(16)) == 0).orderBy(F.xxhash64("id"), "id")
-              .limit(most_tuning_rows))
+    short = F.coalesce(F.length("text"), F.lit(0)) <= most_tuning_length
+    tuning = (docs.where((F.pmod(F.xxhash64("id"), F.lit(16)) == 0) & short).select("id")
+              .orderBy(F.xxhash64("id"), "id").limit(most_tuning_rows))
     texts = docs.join(tuning, "id").select("text").toArrow()["text"]
 
     def count_bits(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for block in blocks(batch.column(0), 1 << 19):
-            found = coder.decisions(block, tokens(block))
-            for slots in found.slots:
-                total += np.bincount(slots * 2 + found.bits, minlength=len(total)).astype(np.int32)
+        for block in blocks(batch.column(0)):
+            for found in coder.decisions(block):
+                for slots in found.slots:
+                    np.add.at(total, slots * 2 + found.bits, np.int32(1))
 
     seen = summed_counters(docs.join(tuning, "id", "left_anti").select("text"), count_bits, 2 * coder.tables()).reshape(-1, 2)
     odds = np.log((seen[:, 1] + 0.4) / (seen[:, 0] + 0.4)).astype(np.float32)
@@ -266,7 +282,7 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, logs = broadcast.value
         for batch in batches:
-            for block in blocks(batch.column(1), 1 << 19):
+            for block in blocks(batch.column(1)):
                 found, texts = tokens(block), len(block.edges) - 1
                 hashes = found.hashes.view(np.int64)
                 places = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
@@ -277,7 +293,7 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
                     pa.array(np.bincount(found.rows[seen], minlength=texts)),
                     pa.array(np.bincount(found.rows[seen], logs[places[seen]] if len(known) else None, texts).astype(float)),
                     pa.ListArray.from_arrays(pa.array(rest), pa.array(hashes[~seen])),
-                    pa.array(model.log_chances(block, found)), pa.array(np.diff(block.edges))],
+                    pa.array(model.log_chances(block)), pa.array(np.diff(block.edges))],
                     ["id", "n_tokens", "n_known", "logs", "rest", "score", "n_bytes"])
 
     scored = stored(rows.mapInArrow(score, "id long, n_tokens long, n_known long, logs double, rest array<long>, "
