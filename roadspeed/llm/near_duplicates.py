@@ -74,7 +74,7 @@ def commonness(docs: DataFrame, size: int) -> np.ndarray:
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for block in blocks(batch.column(0)):
             hashes, _ = shingles(block, size)
-            total += np.bincount((hashes >> U64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total)).astype(np.int32)
+            np.add.at(total, (hashes >> U64(64 - COUNTER_BITS)).astype(np.int64), np.int32(1))
 
     counts = summed_counters(docs.select("text"), count, 1 << COUNTER_BITS)
     usual = 2 * counts.mean() + 8

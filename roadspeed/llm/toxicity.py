@@ -37,7 +37,7 @@ def label_counts(sample: DataFrame, sizes: tuple[int, ...], fold_case: bool) ->
         for block in blocks(batch.column(1)):
             rows, buckets = text_features(block, sizes, fold_case, np.ones(1 << BITS, bool))
             positive = label[block.first + rows] == 1
-            total += np.bincount(buckets + (positive.astype(np.int64) << BITS), minlength=2 << BITS).astype(np.int32)
+            np.add.at(total, buckets + (positive.astype(np.int64) << BITS), np.int32(1))
 
     counts = summed_counters(sample.select("label", "text"), count, 2 << BITS)
     return counts[:1 << BITS], counts[1 << BITS:]
