@@ -11,9 +11,9 @@ duplicate-lookup check runs before anything is written, so a failing job
 leaves every table as it was.
 
 Incremental history loads record which files they committed in a manifest.
-Rows of a load become visible in main only after its manifest entry is
-written, so an interrupted load is invisible and its files are loaded again
-from scratch on the next run.
+A load is noted as started before it writes anything.  When it is interrupted,
+the next run takes over its id and so replaces what it left: main holds each
+line once.
 """
 
 from __future__ import annotations
@@ -61,6 +61,8 @@ MANIFEST = T.StructType([
     T.StructField("history_load", T.StringType()),
 ])
 
+STARTED = T.StructType([T.StructField("history_load", T.StringType())])
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -99,6 +101,10 @@ class Warehouse:
     def manifest(self) -> str:
         return self.path("history_manifest")
 
+    @property
+    def started_loads(self) -> str:
+        return self.path("history_started")
+
     def rejects(self, name: str) -> str:
         return self.path(f"rejects/{name}")
 
@@ -176,6 +182,18 @@ def committed_history_loads(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return tables.read_table(spark, wh.manifest, MANIFEST, partitioned=False)
 
 
+def _claim_load(spark: SparkSession, wh: Warehouse) -> str:
+    """The id of a load that started but never committed, or a new one, noted as started."""
+    tables.ensure_table(spark, wh.started_loads, STARTED, partitioned=False)
+    started = tables.read_table(spark, wh.started_loads, STARTED, partitioned=False)
+    left = started.join(committed_history_loads(spark, wh), "history_load", "left_anti").first()
+    if left:
+        return left["history_load"]
+    load_id = "history-" + uuid.uuid4().hex
+    spark.createDataFrame([(load_id,)], STARTED).write.mode("append").parquet(wh.started_loads)
+    return load_id
+
+
 def history_incremental_load(spark: SparkSession, files: DataFrame, lines: DataFrame,
                              wh: Warehouse) -> str | None:
     """Load the history files of ``lines`` that no committed load holds yet.
@@ -190,15 +208,15 @@ def history_incremental_load(spark: SparkSession, files: DataFrame, lines: DataF
     new_files = new_lines.select("file_name").distinct()
     if new_files.isEmpty():
         return None
-    load_id = "history-" + uuid.uuid4().hex
     staging = snapshots.staging_rows(files)
     lookup_new = regions.region_lookup(staging)
     rows = hist.history_rows(new_lines)
     regions.assert_no_used_duplicates(lookup_new, rows)
+    load_id = _claim_load(spark, wh)
     lookup = build_lookup(spark, staging, wh)
     tables.write_load(line_quarantine(new_lines), wh.rejects("history_lines"), load_id)
     _history_to_main(spark, rows, lookup, wh, load_id)
-    # Commit: the manifest entry makes the load visible.
+    # Commit: from here on the load's files count as loaded.
     (new_files.withColumn("history_load", F.lit(load_id))
      .write.mode("append").parquet(wh.manifest))
     return load_id

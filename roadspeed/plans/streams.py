@@ -132,8 +132,7 @@ def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for three consecutive slow readings of a region, one per run."""
     wd = new_work_dir(spark, "alerts")
-    msgs = windows.dedup_messages(_log_stream(spark, folder))
-    records = feed.accepted_readings(msgs, extra=["message_id", "pos"])
+    records = feed.accepted_readings(_log_stream(spark, folder), extra=["message_id", "pos", "publish_time"])
     out = alerts.congestion_alerts(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
