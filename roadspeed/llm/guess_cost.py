@@ -27,8 +27,9 @@ NAMES = ("password", "passwd", "secret", "token", "api")
 CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "api", "bearer", "credential", "private", "access")
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|bearer|credentials?|private[_-]?key|"""
-    r"""access[_-]?key)["']?(?:\x20+is)?\x20*(?:[:=]+>?)?\x20*["']?([\x21\x23-\x26\x28-\x7E]{6,})""",
+    r"""access[_-]?key)(?=["']?(?:\x20+is)?\x20*(?:[:=]+>?)?\x20*["']?([\x21\x23-\x26\x28-\x7E]{6}))""",
     re.IGNORECASE | re.ASCII)
+VALUE = re.compile(r"[\x21\x23-\x26\x28-\x7E]+")
 KINDS = ("assign", "access", "hex", "guess")
 
 # Words that people often use in passwords, most common first.
@@ -88,6 +89,18 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
+def announced_values(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of the values after credential words, each once.
+
+    Every credential word is looked at, also one that stands where the value of the word before it would be.
+    """
+    end = 0
+    for name in CONTEXT.finditer(text):
+        if name.start(1) >= end:
+            end = VALUE.match(text, name.start(1)).end()
+            yield name.start(1), end
+
+
 def find_secrets(text: str | None, least_cost: float = 10.0) -> list[Span]:
     """All secrets of a whole text, by start and kind; null and empty texts have none."""
     if not text:
@@ -99,7 +112,7 @@ def find_secrets(text: str | None, least_cost: float = 10.0) -> list[Span]:
     if any(name in small for name in NAMES):
         spans += [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if any(name in small for name in CONTEXT_NAMES):
-        spans += [Span(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= least_cost]
+        spans += [Span(start, 3, end) for start, end in announced_values(text) if guess_cost(text[start:end]) >= least_cost]
     return sorted(spans)
 
 
