@@ -13,9 +13,9 @@ from roadspeed.llm import decontamination, exact_dedup, near_duplicates, pieces,
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents that do not count as toxic."""
     model = toxicity.train_toxicity(docs, tables.labels(spark, folder))
-    return toxicity.keep_below(docs, model, 0.5)
+    return toxicity.keep_below(docs, model, toxicity.TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,15 +18,15 @@ def held_out(id_column: str, folds: int, fold: int) -> Column:
     return F.pmod(F.crc32(F.col(id_column).cast("string")), F.lit(folds)) == fold
 
 
-def _predictions(scores: DataFrame, held: Column) -> DataFrame:
-    return scores.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+def _predictions(scores: DataFrame, held: Column, limit: float = 0.3) -> DataFrame:
+    return scores.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= limit).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is held out."""
     docs, held = tables.documents(spark, folder), held_out("doc_id", 4, 2)
     model = toxicity.train_toxicity(docs, tables.labels(spark, folder).where(~held))
-    return _predictions(toxicity.toxicity_scores(docs, model), held)
+    return _predictions(toxicity.toxicity_scores(docs, model), held, toxicity.TOXIC_FROM)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,8 @@ from .linear import (
 from .text import blocks
 
 SIZES = (3, 4, 5, 6)
+#: Texts count as toxic from this score on.
+TOXIC_FROM = 0.3
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, most_rows: int, id_column: str = "doc_id",
