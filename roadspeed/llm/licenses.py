@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .license_names import known_notices
+
 # Sentences of public licences and of the notices that name them.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
@@ -26,6 +29,7 @@ SENTENCES = {
     "apache-as-is": "Unless required by applicable law or agreed to in writing, software distributed under the License "
                     "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express "
                     "or implied.",
+    "apache-heading": "Apache License Version 2.0, January 2004",
     "mit-notice": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -47,12 +51,16 @@ SENTENCES = {
                   "the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following "
+                       "acknowledgement",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                  "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
                  "(at your option) any later version.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
                     "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gnu-appendix": "How to Apply These Terms to Your New Programs",
+    "mpl-heading": "Mozilla Public License Version 2.0 1. Definitions",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
@@ -60,8 +68,29 @@ SENTENCES = {
     "all-rights": "All rights reserved.",
 }
 
+# Other wordings of these sentences. Names of organisations differ, so what follows them identifies the sentence.
+WORDINGS = (
+    ("apache-copy", "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"),
+    ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions, and the "
+                   "following disclaimer"),
+    ("bsd-names", "nor the names of its contributors may be used to endorse or promote products derived from this software "
+                  "without specific prior written permission."),
+    ("bsd-names", "nor the names of other contributors may be used to endorse or promote products derived from this software "
+                  "without specific prior written permission."),
+    ("gpl-warranty", SENTENCES["gpl-warranty"].replace("This program", "This library")),
+    ("gpl-warranty", SENTENCES["gpl-warranty"].replace("This program", "This file")),
+    ("gpl-warranty", SENTENCES["gpl-warranty"].replace("This program", "This software")),
+    ("gnu-appendix", "How to Apply These Terms to Your New Libraries"),
+)
+
 # Licence, and the sentences that must appear, in order.
 RULES = (
+    ("Apache-2.0", ("apache-heading", "apache-grant", "apache-copy", "apache-as-is")),
+    ("Apache-2.0", ("apache-heading",)),
+    ("MPL-2.0", ("mpl-heading", "notice:MPL-2.0")),
+    ("MPL-2.0", ("mpl-heading",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising")),
     ("Apache-2.0", ("apache-grant", "apache-copy", "apache-as-is")),
     ("Apache-2.0", ("apache-grant",)),
     ("Apache-2.0", ("apache-notice",)),
@@ -81,7 +110,8 @@ RULES = (
     ("CC0-1.0", ("cc0-notice",)),
     ("LicenseRef-all-rights-reserved", ("all-rights",)),
 )
-_WORD = re.compile(r"[^\W_]+")
+# A plus behind a version stands for later ones.
+_WORD = re.compile(r"[^\W_]+|(?<=\d)\+")
 
 
 class Finding(NamedTuple):
@@ -90,32 +120,63 @@ class Finding(NamedTuple):
     end: int
 
 
-class SentenceRules:
-    """Known sentences and ordered rules over them."""
+def all_rules() -> tuple[list[tuple[str, str]], list[tuple[str, tuple[str, ...]]]]:
+    """Every sentence with its name, and every rule: those above, and those for the notices of each licence."""
+    sentences, rules = [], list(RULES)
+    for kind, license, text in known_notices():
+        name = f"{kind}:{license}"
+        sentences.append((name, text))
+        if kind == "heading":
+            later = f"grant:{license.removesuffix('only')}or-later"
+            rules += [(license, (name, "gnu-appendix", later, "gpl-warranty")), (license, (name, "gnu-appendix", later))]
+        if kind == "grant":
+            rules.append((license, (name, "gpl-warranty")))
+        rules.append((license, (name,)))
+    return sentences + [*WORDINGS, *SENTENCES.items(), ("grant:GPL-3.0-or-later", SENTENCES["gpl-grant"])], list(dict.fromkeys(rules))
+
 
-    def __init__(self, sentences: dict[str, str] = SENTENCES, rules=RULES):
-        self.known = {tuple(_WORD.findall(text.lower())): name for name, text in sentences.items()}
-        self.sizes: dict[tuple[str, str], list[int]] = {}
-        for words in sorted(self.known, key=len, reverse=True):
-            self.sizes.setdefault(words[:2], []).append(len(words))
-        openings = sorted({r"[\W_]+".join(map(re.escape, words[:2])) for words in self.known})
-        self.opening = re.compile(r"(?<![^\W_])(?:" + "|".join(openings) + r")(?![^\W_])", re.IGNORECASE)
-        self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
+def lower(text: str) -> str:
+    """``text`` in lower case, each character in its place."""
+    small = text.lower()
+    return small if len(small) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+class SentenceRules:
+    """Known sentences and ordered rules over them; all public licences' unless given."""
+
+    def __init__(self, sentences: dict[str, str] | None = None, rules=None):
+        every, every_rule = all_rules() if sentences is None or rules is None else ([], [])
+        self.known = {tuple(_WORD.findall(text.lower())): name for name, text in (every if sentences is None else sentences.items())}
+        sizes: dict[tuple[str, ...], set[int]] = {}
+        seconds: dict[str, set[str]] = {}
+        #: Parts of words of which every known sentence has one.
+        self.signs = ["licen"]
+        for words in self.known:
+            sizes.setdefault(words[:2], set()).add(len(words))
+            seconds.setdefault(words[0], set()).add(r"[\W_]+" + re.escape(words[1]) if words[1:] else "")
+            if not any(sign in word for word in words for sign in self.signs):
+                self.signs.append(max(words, key=len))
+        self.sizes = {opening: sorted(found, reverse=True) for opening, found in sizes.items()}
+        openings = [f"{re.escape(first)}(?:{'|'.join(sorted(found, reverse=True))})" for first, found in sorted(seconds.items())]
+        self.opening = re.compile(r"(?<![^\W_])(?:" + "|".join(openings) + r")(?![^\W_])")
+        self.rules = sorted(every_rule if rules is None else rules, key=lambda rule: -len(rule[1]))
 
     def sentences(self, text: str) -> list[tuple[str, int, int]]:
         """The known sentences of a whole text, the longest at each place, with their spans."""
-        found, at = [], 0
-        while opening := self.opening.search(text, at):
+        found, at, small = [], 0, lower(text)
+        if not any(sign in small for sign in self.signs):
+            return []
+        while opening := self.opening.search(small, at):
             at = opening.end()
-            longest = self.sizes.get(tuple(_WORD.findall(opening[0].lower())), [0])[0]
+            longest = self.sizes.get(tuple(_WORD.findall(opening[0])), [0])[0]
             words = []
             for word in _WORD.finditer(text, opening.start()):
                 words.append(word)
                 if len(words) == longest:
                     break
-            lower = tuple(word[0].lower() for word in words)
-            for size in self.sizes.get(lower[:2], []):
-                if name := self.known.get(lower[:size]) if size <= len(lower) else None:
+            folded = tuple(word[0].lower() for word in words)
+            for size in self.sizes.get(folded[:2], []):
+                if name := self.known.get(folded[:size]) if size <= len(folded) else None:
                     at = words[size - 1].end()
                     found.append((name, opening.start(), at))
                     break
@@ -124,7 +185,7 @@ class SentenceRules:
     def find(self, text: str | None) -> list[Finding]:
         """Licences by place. Sentences that complete no rule say nothing; each serves one rule."""
         sequence, findings = self.sentences(text or ""), []
-        for name, wanted in self.rules:
+        for name, wanted in self.rules if sequence else ():
             at = 0
             while at < len(sequence):
                 places, follow = [], at
@@ -141,6 +202,12 @@ class SentenceRules:
         return sorted(findings, key=lambda f: (f.start, f.end, f.license))
 
 
+@cache
+def public_licenses() -> SentenceRules:
+    """The rules for all public licences, built once in each process."""
+    return SentenceRules()
+
+
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The licences that each text names or contains, one row per input row.
 
@@ -149,7 +216,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rules = SentenceRules()
+        rules = public_licenses()
         for frame in frames:
             found = [[f._asdict() for f in rules.find(text)] for text in frame["text"]]
             yield pd.DataFrame({"id": frame["id"], "licenses": found})

@@ -24,3 +24,35 @@ def test_notices_spans_and_odd_texts(texts):
     apache = ("Apache-2.0", line[:-1])
     assert found == {0: [apache, ("LicenseRef-all-rights-reserved", "All rights reserved")], 1: [], 2: [], 3: [],
                      4: [apache] * 2, 5: [apache]}
+
+
+def test_standard_notices_name_their_licence_and_version():
+    gnu = ("This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}General Public\n"
+           " * License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.")
+    notices = {
+        gnu.format("program", "", "2"): "GPL-2.0-or-later",
+        gnu.format("program", "", "3"): "GPL-3.0-or-later",
+        gnu.format("library", "Lesser ", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero ", "3"): "AGPL-3.0-or-later",
+        gnu.format("program", "", "2").replace("either\n * version", "version").split(", or")[0]: "GPL-2.0-only",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "made available under the terms of the Eclipse Public License 2.0 which is available at": "EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and "
+        "redistribute it\nfreely, subject to the following restrictions:": "Zlib",
+        "// SPDX-License-Identifier: GPL-2.0": "GPL-2.0-only",
+        "// SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later",
+        "This work is licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+    }
+    rules = SentenceRules()
+    assert {text: [f.license for f in rules.find(f"Ä İ. {text} More.")] for text in notices} == {t: [name] for t, name in notices.items()}
+
+
+def test_a_whole_text_with_its_appendix_is_one_finding():
+    text = ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n...\nHow to Apply These Terms to Your New Programs\n...\n"
+            "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+            "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.\n"
+            + SENTENCES["gpl-warranty"])
+    assert [f.license for f in SentenceRules().find(text)] == ["GPL-2.0-only"]
