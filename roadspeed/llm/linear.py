@@ -21,6 +21,8 @@ from .text import U64, Block, Spans, blocks, mix, words
 
 BITS = 20
 _SLICE = 1 << 16
+#: Vectors of so many tasks are summed together first.
+TASKS_TOGETHER = 64
 #: In place of an n-gram size: how much a text repeats itself.
 REPETITION = 0
 
@@ -69,12 +71,8 @@ def text_features(block: Block, sizes: tuple[int, ...], fold_case: bool, wanted:
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
-def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
-    """Sum a vector of ``size`` counters over all rows; ``count`` adds a batch's rows to it.
-
-    Every task fills a vector of its own. The vectors are cut into slices and
-    summed slice by slice on the executors, so the driver gets one vector, a few slices at a time.
-    """
+def task_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> DataFrame:
+    """Each task's vector of counters, cut into slices, with the number of the group of tasks it is summed with."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int32)
@@ -84,13 +82,28 @@ def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray
             if total[i:i + _SLICE].any():
                 yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [total[i:i + _SLICE].tobytes()]})
 
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, np.int32).astype(np.int64) for counts in frame["counts"])
-        return pd.DataFrame({"slice": frame["slice"][:1], "counts": [total.tobytes()]})
+    found = rows.mapInArrow(partial, "slice long, counts binary")
+    return found.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_TOGETHER))
+
+
+def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
+    """Sum a vector of ``size`` counters over all rows; ``count`` adds a batch's rows to it.
+
+    Every task fills a vector of its own. The vectors are cut into slices and summed slice by slice
+    on the executors, first over groups of tasks and then over the groups, so that no worker holds all
+    tasks' vectors. The driver gets one vector, a few slices at a time.
+    """
+
+    def add(kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def added(frame: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(counts, kind).astype(np.int64) for counts in frame["counts"])
+            return pd.DataFrame({"slice": frame["slice"][:1], "counts": [total.tobytes()]})
+        return added
 
     schema = "slice long, counts binary"
+    groups = task_counters(rows, count, size).groupBy("slice", "tasks").applyInPandas(add(np.int32), schema)
     total = np.zeros(size, np.int64)
-    for part in rows.mapInArrow(partial, schema).groupBy("slice").applyInPandas(add, schema).toLocalIterator():
+    for part in groups.groupBy("slice").applyInPandas(add(np.int64), schema).toLocalIterator():
         total[part["slice"]:part["slice"] + _SLICE] = np.frombuffer(part["counts"], np.int64)
     return total
 
