@@ -48,8 +48,21 @@ class PieceTransducer:
 
     @classmethod
     def from_model(cls, model: bytes) -> PieceTransducer:
+        """Compile a serialised model. Models that the transducer would encode differently are rejected:
+        other kinds than byte-pair ones, and those that rewrite more of a text than its spaces.
+        """
         import sentencepiece
-
+        from sentencepiece import sentencepiece_model_pb2
+
+        spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+        training, rules = spec.trainer_spec, spec.normalizer_spec
+        if training.model_type != training.BPE:
+            raise ValueError("the model is not a byte-pair model")
+        if (rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
+                or not rules.escape_whitespaces or training.treat_whitespace_as_suffix):
+            raise ValueError("the model's normaliser does more than to replace spaces and put one first")
+        if any(piece.type == piece.USER_DEFINED for piece in spec.pieces):
+            raise ValueError("the model has user-defined pieces")
         table = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(table.get_piece_size())
         byte_ids = [i for i in ids if table.is_byte(i)]

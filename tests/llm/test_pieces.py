@@ -1,3 +1,5 @@
+import io
+
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -29,3 +31,16 @@ def test_odd_texts_round_trip(both, texts):
     assert {i: r["piece_ids"] for i, r in rows.items()} == {i: both[1].encode(text or "") for i, text in enumerate(ODD)}
     assert all(r["round_trip"] and r["n_pieces"] == len(r["piece_ids"]) for r in rows.values())
     assert encode_pieces(texts([])).count() == 0
+
+
+@pytest.mark.parametrize("options, reason", [
+    ({"model_type": "unigram", "normalization_rule_name": "identity", "remove_extra_whitespaces": False}, "byte-pair"),
+    ({"model_type": "bpe", "normalization_rule_name": "nfkc", "remove_extra_whitespaces": False}, "normaliser"),
+    ({"model_type": "bpe", "normalization_rule_name": "identity", "remove_extra_whitespaces": True}, "normaliser"),
+])
+def test_models_with_other_rules_are_rejected(options, reason):
+    model, lines = io.BytesIO(), [f"some words and word {i} of a text" for i in range(200)]
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(lines), model_writer=model, vocab_size=290, byte_fallback=True,
+                                             hard_vocab_limit=False, **options)
+    with pytest.raises(ValueError, match=reason):
+        PieceTransducer.from_model(model.getvalue())
