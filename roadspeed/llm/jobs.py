@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import context_mixing, decontamination, exact_dedup, guess_cost, licenses, near_duplicates, pieces, quality, tables, toxicity, warc
+from . import (context_mixing, decontamination, exact_dedup, guess_cost, licenses, near_duplicates, packing, pieces, quality, tables,
+               toxicity, warc, whitening)
 
 
 def held_out(id_column: str, folds: int, fold: int) -> Column:
@@ -84,3 +85,20 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives, as the archives give them back."""
     return warc.archive_pages(tables.pages(spark, folder)).drop("url", "payload")
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences."""
+    pieces = packing.token_pieces(tables.documents(spark, folder))
+    return packing.place_pieces(tables.stored(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the first 16 principal components, one row for each component."""
+    vectors = tables.read_table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors, "embedding", components=16)
+    found = whitening.whiten(vectors, model, "vec_id", "embedding")
+    return found.select("vec_id", F.lit(model.n).cast("long").alias("n"), "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.element_at(F.lit(model.explained), F.col("place") + 1).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
