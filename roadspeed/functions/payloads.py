@@ -17,6 +17,8 @@ Strictness rules:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from roadspeed.functions.text import as_double, as_long
 from roadspeed.schemas import FEED_FIELDS
 
 _JSON_BLANKS = " \t\n\r"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_utf8(value: Column) -> Column:
@@ -40,21 +43,39 @@ def strict_array(text: Column) -> Column:
     """The payload as ARRAY<VARIANT> when it is one strict JSON array, else NULL.
 
     The variant parser rejects single quotes, truncation and blank text, but
-    ignores whatever follows the first value.  So the text is read as the only
-    element of an array and as the only value of an object: text after its own
-    closing bracket breaks one of the two.  The bracket check rejects a
-    byte-order mark.
+    ignores whatever follows the first value.  So the text is parsed as the
+    first of two array elements, the second being a checksum of the text: any
+    text after its own closing bracket moves the checksum or breaks the array.
+    The bracket check rejects a byte-order mark.
+
+    The parser also refuses an object that repeats a key, and arrays beyond the
+    size of one VARIANT.  Only what it refuses is split into elements first.
     """
     core = F.btrim(text, F.lit(_JSON_BLANKS))
+    mark = F.xxhash64(core)
     looks_like_array = core.startswith(F.lit("[")) & core.endswith(F.lit("]"))
-    inside = F.try_parse_json(F.concat(F.lit("["), core, F.lit("]"))).try_cast("array<variant>")
-    closed = F.try_parse_json(F.concat(F.lit('{"payload":'), core, F.lit("}"))).isNotNull()
-    return F.when(looks_like_array & (F.size(inside) == 1) & closed, inside[0].try_cast("array<variant>"))
+    pair_text = F.concat(F.lit("["), core, F.lit(","), mark.cast("string"), F.lit("]"))
+    pair = F.try_parse_json(pair_text).try_cast("array<variant>")
+    whole = F.when((F.size(pair) == 2) & (pair[1].try_cast("bigint") == mark), pair[0].try_cast("array<variant>"))
+    by_element = _once(F.from_json(pair_text, "array<string>", _STRICT), lambda pair: F.when(
+        (F.size(pair) == 2) & (pair[1] == mark.cast("string")), F.transform(element_texts(pair[0]), _element_variant)))
+    return F.when(looks_like_array, F.coalesce(whole, by_element))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _element_variant(element: Column) -> Column:
+    """One element's VARIANT; of an object only the record fields, each with its last value."""
+    fields = F.from_json(element, ", ".join(f"{name} variant" for name in FEED_FIELDS), _STRICT)
+    return F.when(element.startswith(F.lit("{")), F.to_variant_object(fields)).otherwise(F.try_parse_json(element))
 
 
 def element_texts(text: Column) -> Column:
     """Compact JSON text of each element, keys in their original order."""
-    return F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})
+    return F.from_json(text, "array<string>", _STRICT)
 
 
 def is_object(element: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions.payloads import strict_array
 from roadspeed.functions.times import parse_history_time, parse_live_time
+from roadspeed.operators import feed
 from roadspeed.operators.models import standardized
 from roadspeed.plans.streams import declared_records
 from roadspeed.sinks import tables
@@ -20,6 +21,30 @@ def test_only_one_whole_array_is_accepted(spark):
     assert accepted == good
 
 
+def test_repeated_keys_load_with_their_last_value(spark):
+    record = {"region": "A", "_region_id": "7", "_description": "d", "current_speed": "20", "_last_updt": "2019-07-01 10:00:00.0",
+              "_west": "1", "_east": "2", "_south": "3", "_north": "4"}
+    text = json.dumps(record)
+    repeated = text[:-1] + ', "region": "B", "region": "C"}'
+    # The last value counts, so this record ends with an edge that is no text.
+    bad_edge = text[:-1] + ', "_north": 4}'
+    payloads = [f'[{repeated}, {bad_edge}, 2, null, "text"]', f'[{text[:-1]}, "_note": {{"a": 1, "a": 2}}}}]', f"[{repeated}] x"]
+    log = spark.createDataFrame([(i, bytearray(p.encode())) for i, p in enumerate(payloads)], "message_id long, value binary")
+    audit = {row.message_id: tuple(row)[1:] for row in feed.message_audit(log).collect()}
+    assert audit == {0: (True, 1, 4), 1: (True, 1, 0), 2: (False, 0, 1)}
+    assert [row.region for row in feed.accepted_readings(log.where("message_id = 0")).collect()] == ["C"]
+    rejects = feed.record_rejects(log.where("message_id = 0")).orderBy("pos").collect()
+    assert [(row.pos, row.level, row.bad_columns) for row in rejects] == [
+        (1, "record", ["_north"]), (2, "element", []), (3, "element", []), (4, "element", [])]
+
+
+def test_arrays_beyond_one_variant_load(spark):
+    million = F.array_join(F.array_repeat(F.repeat(F.lit("x"), 1_000_000), 135), '","')
+    row = spark.range(1).select(F.concat(F.lit('["'), million, F.lit('"]')).alias("text"))
+    assert row.select(F.size(strict_array(F.col("text")))).first()[0] == 135
+    assert row.select(strict_array(F.concat("text", F.lit("]")))).first()[0] is None
+
+
 def test_seconds_do_not_spill_into_the_next_minute(spark):
     live = ["2019-07-01 10:00:59.9999999", "2019-07-01 10:00:60", "2019-07-01 10:00:05.5"]
     found = [r[0] for r in spark.createDataFrame([(t,) for t in live], "t string").select(parse_live_time(F.col("t"))).collect()]
