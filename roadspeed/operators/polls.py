@@ -8,7 +8,9 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
@@ -19,28 +21,32 @@ POLL_PERIOD_SECONDS = 1200
 DAY_MICROS = 86_400 * 1_000_000
 
 
+def succeeded() -> Column:
+    """Whether a poll gave a snapshot: a 2xx status and a body."""
+    return F.coalesce(F.col("http_status").between(200, 299) & F.col("body").isNotNull(), F.lit(False))
+
+
 def successful(polls: DataFrame) -> DataFrame:
-    return polls.where(F.col("http_status").between(200, 299) & F.col("body").isNotNull())
+    return polls.where(succeeded())
 
 
-def feed_messages_from_polls(polls: DataFrame) -> DataFrame:
-    """One message per successful poll: the body as UTF-8 bytes, byte for byte.
+def poll_messages(polls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One message per successful poll, in the message log's columns and the polls' own columns ``keep``.
 
-    Unchanged, empty or cut-off bodies are published as they are; checking
-    belongs to the consumer.
+    The payload is the body byte for byte.  Unchanged, empty or cut-off bodies are
+    published as they are; checking belongs to the consumer.  The message takes its id
+    from the poll, so publishing a poll again gives the same message.
     """
-    return successful(polls).select("poll_id", "endpoint_id", "fetched_at",
-                                    F.encode(F.col("body"), "UTF-8").alias("value"))
+    return successful(polls).select(F.col("poll_id").alias("message_id"), F.col("fetched_at").alias("publish_time"),
+                                    F.col("body").cast("binary").alias("value"), *keep)
 
 
 def failed_fetches(polls: DataFrame) -> DataFrame:
     """Polls that produced no message, with the reason."""
-    reason = (F.when(~F.col("http_status").between(200, 299),
-                     F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+    reason = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
+              .when(~F.col("http_status").between(200, 299), F.concat(F.lit("http_"), F.col("http_status").cast("string")))
               .otherwise(F.lit("no_body")))
-    return (polls.join(successful(polls).select("poll_id"), "poll_id", "left_anti")
-            .select("poll_id", "endpoint_id", "url", "fetched_at", "http_status",
-                    reason.alias("reason")))
+    return polls.where(~succeeded()).select("poll_id", "url", "fetched_at", "http_status", reason.alias("reason"))
 
 
 def endpoint_health(polls: DataFrame) -> DataFrame:

@@ -14,14 +14,15 @@ from pyspark.sql import types as T
 
 from roadspeed.functions.times import parse_live_time
 from roadspeed.operators import feed, polls
-from roadspeed.plans import backfill
+from roadspeed.plans import backfill, live
 from roadspeed.plans import inputs as I
 from roadspeed.plans.backfill import Warehouse
 from roadspeed.schemas import FEED_DECLARED, MAIN, MESSAGE_LOG
 from roadspeed.session import new_work_dir
 from roadspeed.sinks import tables
+from roadspeed.sources import endpoint
 from roadspeed.sources import tables as src
-from roadspeed.streaming import alerts, ingest, windows
+from roadspeed.streaming import alerts, ingest, publish, windows
 
 
 class StopAfterWrite(RuntimeError):
@@ -182,32 +183,35 @@ def live_ingest_declared(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, target, FEED_DECLARED)
 
 
+def _archived_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The poll archive as a stream: what the endpoints returned, poll by poll."""
+    schema = src.endpoint_polls(spark, folder).schema
+    return spark.readStream.schema(schema).parquet(src.stream_path(folder, src.ENDPOINT_POLLS))
+
+
 def feed_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Successful polls published to a message log, one message per snapshot.
 
-    The polls are read as a stream; each batch writes its messages (and its
-    failed fetches) into its own load partition, so a restart publishes no
-    poll twice.
+    Failed fetches go to a table of their own.  A restart publishes no poll twice.
     """
     wd = new_work_dir(spark, "publish")
-    log, failed = f"{wd}/message_log", f"{wd}/failed_fetches"
-    schema = src.endpoint_polls(spark, folder).schema
+    log = f"{wd}/message_log"
+    ingest.run_to_end(publish.start_publishing(_archived_polls(spark, folder), log, f"{wd}/checkpoint_log", keep=["endpoint_id"]))
+    ingest.run_to_end(publish.start_failure_log(_archived_polls(spark, folder), f"{wd}/failed_fetches", f"{wd}/checkpoint_failed"))
+    sent = spark.read.schema(T.StructType([*MESSAGE_LOG, T.StructField("endpoint_id", T.LongType())])).parquet(log)
+    return sent.select(F.col("message_id").alias("poll_id"), "endpoint_id", F.col("publish_time").alias("fetched_at"), "value")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id:012d}"
-        tables.write_load(polls.feed_messages_from_polls(batch), log, load)
-        tables.write_load(polls.failed_fetches(batch), failed, load)
 
-    stream = spark.readStream.schema(schema).parquet(src.stream_path(folder, src.ENDPOINT_POLLS))
-    q = (stream.writeStream.foreachBatch(write)
-         .option("checkpointLocation", f"{wd}/checkpoint").trigger(availableNow=True).start())
-    ingest.run_to_end(q)
-    published = T.StructType([T.StructField("poll_id", T.LongType()),
-                              T.StructField("endpoint_id", T.LongType()),
-                              T.StructField("fetched_at", T.TimestampType()),
-                              T.StructField("value", T.BinaryType())])
-    tables.ensure_table(spark, log, published)
-    return tables.read_table(spark, log, published)
+def poll_to_main(spark: SparkSession, folder: str) -> DataFrame:
+    """The live path as one chain: polls are published to the message log, and the ingest reads that log.
+
+    The poll archive stands in for the endpoints' responses.  Returns the rows added to main.
+    """
+    wd = new_work_dir(spark, "live-path")
+    path = live.LivePath(wd)
+    for query in path.start(spark, _archived_polls(spark, folder)):
+        ingest.run_to_end(query)
+    return path.readings(spark)
 
 
 def polls_replay_to_main(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,8 +219,7 @@ def polls_replay_to_main(spark: SparkSession, folder: str) -> DataFrame:
     wd = new_work_dir(spark, "replay")
     wh = Warehouse(f"{wd}/tables")
     ingest.prepare_tables(spark, wh)
-    msgs = polls.feed_messages_from_polls(src.endpoint_polls(spark, folder)).select(
-        F.col("poll_id").alias("message_id"), F.col("fetched_at").alias("publish_time"), "value")
+    msgs = polls.poll_messages(src.endpoint_polls(spark, folder))
     load = "replay-polls"
     tables.write_load(feed.record_rejects(msgs), wh.rejects(ingest.REJECT_TABLE), load)
     tables.write_load(feed.accepted_readings(msgs), wh.main, load)
@@ -240,28 +243,23 @@ def history_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.backfilled_main(spark, wh)
 
 
-
 def endpoint_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch every endpoint URL of the poll archive on the cluster, bodies unparsed."""
-    from roadspeed.sources import endpoint
-
     endpoints = src.endpoint_polls(spark, folder).select("endpoint_id", "url").distinct()
-    fetched = endpoint.fetch_urls(endpoints, timeout=10.0)
-    return endpoints.join(fetched, "url").select("endpoint_id", "url", "fetched_at",
-                                                 "http_status", "body", "error")
+    return endpoint.fetch_urls(endpoints, timeout=10.0)
 
 
 def endpoint_poll_stream(spark: SparkSession, folder: str, polls_to_run: int = 2) -> DataFrame:
-    """Poll every endpoint of the archive as a stream (bounded to ``polls_to_run``
-    polls here, with no wait between them); returns what the stream wrote."""
-    from roadspeed.sources import endpoint
+    """Poll every endpoint of the archive as a stream that is stopped and restarted after each poll.
 
-    # One URL per endpoint: the list is as long as the number of endpoints.
-    urls = [r.url for r in src.endpoint_polls(spark, folder).select("url").distinct().collect()]
+    The clock is set on by one period for each run, so none has to wait.  Returns what the stream wrote.
+    """
+    endpoints = src.endpoint_polls(spark, folder).select("url")
     wd = new_work_dir(spark, "polls")
-    stream = endpoint.poll_stream(spark, urls, period=0, max_polls=polls_to_run, timeout=10.0)
-    _run_sink(stream, f"{wd}/out", f"{wd}/checkpoint")
-    return spark.read.schema(endpoint.POLL_SCHEMA).parquet(f"{wd}/out")
+    for poll in range(polls_to_run):
+        stream = endpoint.poll_endpoints(spark, endpoints, timeout=10.0, now=poll * endpoint.POLL_PERIOD_SECONDS)
+        ingest.run_to_end(publish.start_landing(stream, f"{wd}/polls", f"{wd}/checkpoint"))
+    return spark.read.schema(stream.schema).parquet(f"{wd}/polls")
 
 
 def current_conditions(spark: SparkSession, folder: str) -> DataFrame:

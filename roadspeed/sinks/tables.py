@@ -16,13 +16,22 @@ from pyspark.sql import types as T
 LOAD_ID = "load_id"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that a stream can read it before anything was written."""
+    fs, hpath = _file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partitioned: bool = True) -> None:
     """Create an empty table with ``schema`` when ``path`` does not exist yet."""

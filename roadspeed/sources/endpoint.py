@@ -1,11 +1,13 @@
 """Polling JSON endpoints from the cluster.
 
-``fetch_urls`` fetches every URL of a DataFrame on the executors (each task a
-slice of the URLs), returning each body unparsed with its status; checking
-the body belongs to the consumer.  ``EndpointDataSource`` is the same fetch
-as a Spark data source: in batch, one partition per URL; as a stream, one
-micro-batch per poll, where the offset is the poll number, so every poll
-re-fetches every endpoint and unchanged snapshots are emitted again.
+``fetch_urls`` fetches every URL of a DataFrame on the executors and returns each
+body as the bytes that came, with its status; checking the body belongs to the
+consumer.  ``poll_endpoints`` does so once per period, as an unbounded stream.
+
+Polls are numbered by the clock: poll ``n`` is the one due ``n`` periods after the
+start of 1970.  The stream's offset is the number of the last poll, so a stream that
+is stopped and restarted goes on with the next poll and repeats none.  Polls that came
+due while it was stopped are missed, since an endpoint only gives its present state.
 
 Fetches have a timeout and never raise: a failed fetch is a row with a NULL
 status and the error text, so one dead endpoint cannot stop a poll.
@@ -13,141 +15,132 @@ status and the error text, so one dead endpoint cannot stop a poll.
 
 from __future__ import annotations
 
-import json
 import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import urlencode, urlsplit, urlunsplit
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
-                                    InputPartition)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCH_SCHEMA = "url string, fetched_at timestamp, http_status int, body string, error string"
-POLL_SCHEMA = "poll long, " + FETCH_SCHEMA
+FETCH_SCHEMA = "url string, fetched_at timestamp, http_status int, body binary, error string"
 DEFAULT_TIMEOUT = 30.0
 POLL_PERIOD_SECONDS = 1200
+TOKEN_PARAMETER = "$$app_token"
+
+
+def with_token(url: str, token: str | None) -> str:
+    """``url`` with the caller's application token as a query parameter (web addresses only)."""
+    parts = urlsplit(url)
+    if not token or parts.scheme not in ("http", "https"):
+        return url
+    query = "&".join(q for q in (parts.query, urlencode({TOKEN_PARAMETER: token})) if q)
+    return urlunsplit(parts._replace(query=query))
 
 
-def fetch(url: str, timeout: float = DEFAULT_TIMEOUT) -> tuple:
-    """GET ``url``; returns ``(url, fetched_at, status, body, error)``."""
+def fetch(url: str, timeout: float = DEFAULT_TIMEOUT, token: str | None = None) -> tuple:
+    """GET ``url``; returns ``(url, fetched_at, status, body, error)``, never naming the token."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            raw = resp.read()
-            status = getattr(resp, "status", None) or 200
-        body, error = raw.decode("utf-8", errors="replace"), None
+        with urllib.request.urlopen(with_token(url, token), timeout=timeout) as resp:
+            status, body, error = getattr(resp, "status", None) or 200, resp.read(), None
     except urllib.error.HTTPError as exc:
-        status, body, error = exc.code, exc.read().decode("utf-8", errors="replace"), str(exc)
+        status, body, error = exc.code, exc.read(), f"HTTP status {exc.code}"
     except Exception as exc:  # any transport failure becomes a row, not a task failure
         status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+        if token:
+            error = error.replace(with_token(url, token), url)
     return url, datetime.now(timezone.utc), status, body, error
 
 
-def fetch_urls(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT, url_col: str = "url") -> DataFrame:
-    """Fetch every URL of ``urls`` on the executors."""
+def _fetched(urls: DataFrame, timeout: float, token: str | None) -> DataFrame:
+    """Fetch the ``url`` of each row where it lies; the other columns stay in front."""
+    columns = [c for c in urls.columns if c != "url"]
+    kept = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in urls.schema if f.name != "url")
+
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [fetch(u, timeout) for u in pdf[url_col]]
-            yield pd.DataFrame(rows, columns=["url", "fetched_at", "http_status", "body", "error"])
-
-    return urls.select(url_col).mapInPandas(fetch_batches, FETCH_SCHEMA)
+            for row in pdf.itertuples(index=False):
+                found = [getattr(row, c) for c in columns] + list(fetch(row.url, timeout, token))
+                out = pd.DataFrame([found], columns=[*columns, "url", "fetched_at", "http_status", "body", "error"])
+                yield out.astype({"http_status": "Int64"})
 
+    return urls.mapInPandas(fetch_batches, kept + FETCH_SCHEMA)
 
-class _UrlPartition(InputPartition):
-    def __init__(self, url: str, poll: int = 0):
-        super().__init__(url)
-        self.url = url
-        self.poll = poll
 
+def fetch_urls(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT, token: str | None = None,
+               tasks: int | None = None) -> DataFrame:
+    """Fetch column ``url`` of every row of ``urls``, spread over ``tasks`` tasks (by default all task slots)."""
+    tasks = tasks or urls.sparkSession.sparkContext.defaultParallelism
+    return _fetched(urls.repartition(tasks), timeout, token)
 
-def _options(options: dict) -> tuple[list[str], float]:
-    urls = json.loads(options.get("urls", "[]"))
-    return urls, float(options.get("timeout", DEFAULT_TIMEOUT))
 
+class _Slot(InputPartition):
+    def __init__(self, poll: int, slot: int):
+        super().__init__((poll, slot))
+        self.poll, self.slot = poll, slot
 
-class EndpointReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.urls, self.timeout = _options(options)
-
-    def partitions(self):
-        return [_UrlPartition(u) for u in self.urls]
-
-    def read(self, partition):
-        yield fetch(partition.url, self.timeout)
 
-
-class EndpointStreamReader(DataSourceStreamReader):
-    """Offsets count polls.  A new poll becomes due every ``period`` seconds
-    after ``anchor`` (epoch seconds); ``max_polls`` bounds the stream."""
+class PollClockReader(DataSourceStreamReader):
+    """One row ``(poll, slot)`` per slot for the latest poll that is due."""
 
     def __init__(self, options: dict):
-        self.urls, self.timeout = _options(options)
-        self.period = float(options.get("period", POLL_PERIOD_SECONDS))
-        self.anchor = float(options.get("anchor", time.time()))
-        self.max_polls = int(options["max_polls"]) if "max_polls" in options else None
+        self.period = float(options["period"])
+        self.slots = int(options["slots"])
+        self.now = options.get("now")
 
-    def initialOffset(self):
-        return {"poll": 0}
+    def _due(self) -> int:
+        return int(float(self.now if self.now is not None else time.time()) // self.period)
 
-    def latestOffset(self):
-        due = 1 if self.period <= 0 else int((time.time() - self.anchor) // self.period) + 1
-        if self.period <= 0 and self.max_polls is not None:
-            due = self.max_polls
-        if self.max_polls is not None:
-            due = min(due, self.max_polls)
-        return {"poll": due}
+    def initialOffset(self) -> dict:
+        return {"poll": self._due() - 1}
 
-    def partitions(self, start, end):
-        return [_UrlPartition(u, p) for p in range(start["poll"], end["poll"]) for u in self.urls]
+    def latestOffset(self) -> dict:
+        return {"poll": self._due()}
 
-    def read(self, partition):
-        yield (partition.poll, *fetch(partition.url, self.timeout))
+    def partitions(self, start: dict, end: dict) -> list[_Slot]:
+        return [_Slot(end["poll"], slot) for slot in range(self.slots)] if end["poll"] > start["poll"] else []
 
-    def commit(self, end):
-        return None
+    def read(self, partition: _Slot) -> Iterator[tuple]:
+        yield partition.poll, partition.slot
 
+    def commit(self, end: dict) -> None:
+        return None
 
-class EndpointDataSource(DataSource):
-    """``spark.read.format("roadspeed_endpoints").option("urls", json_list)``."""
 
+class PollClock(DataSource):
     @classmethod
-    def name(cls):
-        return "roadspeed_endpoints"
-
-    def schema(self):
-        return FETCH_SCHEMA
-
-    def reader(self, schema):
-        return EndpointReader(self.options)
-
-    def streamReader(self, schema):
-        return EndpointStreamReader(self.options)
-
-
-def register(spark) -> None:
-    spark.dataSource.register(EndpointDataSource)
-
-
-def read_endpoints(spark, urls: list[str], timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    register(spark)
-    return (spark.read.format(EndpointDataSource.name())
-            .option("urls", json.dumps(urls)).option("timeout", str(timeout)).load())
-
-
-def poll_stream(spark, urls: list[str], period: float = POLL_PERIOD_SECONDS,
-                max_polls: int | None = None, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Every endpoint polled every ``period`` seconds, as an unbounded stream."""
-    register(spark)
-    reader = (spark.readStream.format(EndpointDataSource.name()).schema(POLL_SCHEMA)
-              .option("urls", json.dumps(urls)).option("period", str(period))
-              .option("timeout", str(timeout)))
-    if max_polls is not None:
-        reader = reader.option("max_polls", str(max_polls))
-    return reader.load()
+    def name(cls) -> str:
+        return "roadspeed_poll_clock"
+
+    def schema(self) -> str:
+        return "poll long, slot int"
+
+    def streamReader(self, schema) -> PollClockReader:
+        return PollClockReader(self.options)
+
+
+def poll_endpoints(spark: SparkSession, endpoints: DataFrame, period: float = POLL_PERIOD_SECONDS, token: str | None = None,
+                   timeout: float = DEFAULT_TIMEOUT, slots: int | None = None, now: float | None = None) -> DataFrame:
+    """Every ``url`` of ``endpoints`` polled once per ``period`` seconds, as an unbounded stream.
+
+    URLs are dealt to ``slots`` tasks by a hash.  Each row has a ``poll_id`` made from the
+    URL and the poll's number, so a repeated read of one poll gives the same ids.  ``now``
+    (seconds since 1970) stands in for the clock when past polls are replayed.
+    """
+    spark.dataSource.register(PollClock)
+    slots = slots or spark.sparkContext.defaultParallelism
+    clock = spark.readStream.format(PollClock.name()).option("period", str(period)).option("slots", str(slots))
+    if now is not None:
+        clock = clock.option("now", str(now))
+    dealt = endpoints.select("url").distinct().withColumn("slot", F.pmod(F.xxhash64("url"), F.lit(slots)).cast("int"))
+    due = clock.load().join(dealt, "slot").select(F.xxhash64("url", "poll").alias("poll_id"), "poll", "url")
+    return _fetched(due, timeout, token)

@@ -1,37 +1,49 @@
 """Endpoint fetches on executors, in batch and as a poll stream, over local files."""
 
-import json
 import os
 
 from roadspeed.sources import endpoint
-from roadspeed.streaming import ingest
+from roadspeed.streaming import ingest, publish
 
 
 def landed(workdir):
     urls = []
-    for i, body in enumerate(['[{"region": "a"}]', "[]"]):
+    for i, body in enumerate([b'[{"region": "\xc3\xa9"}]', b"[\xff]"]):
         path = os.path.join(workdir, f"e{i}.json")
-        with open(path, "w") as fh:
+        with open(path, "wb") as fh:
             fh.write(body)
         urls.append("file://" + path)
     return urls
 
 
-def test_batch_fetch_returns_bodies(spark, workdir):
+def table(spark, urls):
+    return spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "endpoint_id long, url string")
+
+
+def test_batch_fetch_returns_bodies_unchanged(spark, workdir):
     urls = landed(workdir)
-    rows = {r.url: r for r in endpoint.read_endpoints(spark, urls + ["file:///no/such/file"]).collect()}
-    assert json.loads(rows[urls[0]].body) == [{"region": "a"}]
-    assert rows[urls[1]].body == "[]"
-    assert rows["file:///no/such/file"].body is None and rows["file:///no/such/file"].error
-    df = spark.createDataFrame([(u,) for u in urls], "url string")
-    assert {r.body for r in endpoint.fetch_urls(df).collect()} == {'[{"region": "a"}]', "[]"}
+    fetched = endpoint.fetch_urls(table(spark, [*urls, "file:///no/such/file"]), tasks=3)
+    assert fetched.rdd.getNumPartitions() == 3
+    rows = {r.endpoint_id: r for r in fetched.collect()}
+    assert [bytes(rows[i].body) for i in (0, 1)] == [b'[{"region": "\xc3\xa9"}]', b"[\xff]"]
+    assert rows[2].body is None and rows[2].http_status is None and rows[2].error
+
+
+def test_token_goes_with_web_requests_only():
+    # A made-up token.
+    assert endpoint.with_token("https://x.org/a.json?b=1", "t&k") == "https://x.org/a.json?b=1&%24%24app_token=t%26k"
+    assert endpoint.with_token("http://x.org/a", "tk") == "http://x.org/a?%24%24app_token=tk"
+    assert endpoint.with_token("file:///a", "tk") == "file:///a"
+    assert endpoint.with_token("http://x.org/a", None) == "http://x.org/a"
+    assert "tk" not in endpoint.fetch("http://no host/", 1.0, "tk")[4]
 
 
-def test_poll_stream_emits_every_snapshot_each_poll(spark, workdir):
+def test_restarted_stream_goes_on_with_the_next_poll(spark, workdir):
     urls = landed(workdir)
-    stream = endpoint.poll_stream(spark, urls, period=0, max_polls=3)
-    q = (stream.writeStream.format("parquet").option("path", f"{workdir}/out")
-         .option("checkpointLocation", f"{workdir}/ck").trigger(availableNow=True).start())
-    ingest.run_to_end(q)
+    # The third run comes within the same period as the second; a poll is missed before the last one.
+    for now in (12_000, 13_200, 13_900, 16_000):
+        stream = endpoint.poll_endpoints(spark, table(spark, urls), now=now, slots=3)
+        ingest.run_to_end(publish.start_landing(stream, f"{workdir}/out", f"{workdir}/ck"))
     rows = spark.read.parquet(f"{workdir}/out").collect()
-    assert sorted((r.poll, r.url) for r in rows) == sorted((p, u) for p in range(3) for u in urls)
+    assert sorted((r.poll, r.url) for r in rows) == sorted((p, u) for p in (10, 11, 13) for u in urls)
+    assert len({r.poll_id for r in rows}) == len(rows)
