@@ -8,6 +8,8 @@ rows take the lookup's values (NULLs included), unmatched rows keep theirs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,13 +112,13 @@ def enrich_history(wide: DataFrame, lookup: DataFrame, check: str | None = "befo
         *[F.when(matched, F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in ENRICHED_COLUMNS])
 
 
-def align_history(enriched: DataFrame) -> DataFrame:
-    """History in main's columns and order, chosen by name (never by position)."""
+def align_history(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """History in main's columns and order, chosen by name (never by position), and the columns ``keep``."""
     return enriched.select(
         F.col("SPEED").alias("current_speed"),
         F.col("_REGION_ID").alias("_region_id"),
         F.col("region"), F.col("_description"), F.col("p1"), F.col("p2"),
-        F.col("TIME").alias("_last_updt"))
+        F.col("TIME").alias("_last_updt"), *keep)
 
 
 def main_ready(aligned: DataFrame) -> DataFrame:

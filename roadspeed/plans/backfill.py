@@ -5,27 +5,27 @@ region lookup; history lines are parsed, written, widened by four nullable
 columns, enriched from the lookup, aligned to main's columns and appended to
 main.  Staging readings never reach main.
 
-Every table write owns a ``load_id`` partition, so a rerun replaces its own
+Every table write owns ``load_id`` partitions, so a rerun replaces its own
 output; rows other writers put in main (the live stream) are untouched.  The
 duplicate-lookup check runs before anything is written, so a failing job
 leaves every table as it was.
 
-Incremental history loads record which files they committed in a manifest.
-A load is noted as started before it writes anything.  When it is interrupted,
-the next run takes over its id and so replaces what it left: main holds each
-line once.
+A history file's load id is made from the file's name.  Whichever backfill loads
+the file replaces what an earlier or interrupted one wrote, so main holds each
+line once.  A manifest lists the files whose load was completed; incremental
+loads skip those.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadspeed.operators import regions
+from roadspeed.operators import regions, versions
 from roadspeed.operators.joins import bounded_broadcast
 from roadspeed.schemas import HISTORY, HISTORY_WIDE, LOOKUP, MAIN, MAIN_COLUMNS, STAGING
 from roadspeed.sinks import tables
@@ -61,8 +61,6 @@ MANIFEST = T.StructType([
     T.StructField("history_load", T.StringType()),
 ])
 
-STARTED = T.StructType([T.StructField("history_load", T.StringType())])
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -102,8 +100,8 @@ class Warehouse:
         return self.path("history_manifest")
 
     @property
-    def started_loads(self) -> str:
-        return self.path("history_started")
+    def lookup_versions(self) -> str:
+        return self.path("lookup_versions")
 
     def rejects(self, name: str) -> str:
         return self.path(f"rejects/{name}")
@@ -145,18 +143,44 @@ def build_lookup(spark: SparkSession, staging: DataFrame, wh: Warehouse) -> Data
     return tables.read_table(spark, wh.lookup, LOOKUP, partitioned=False)
 
 
-def _history_to_main(spark: SparkSession, history_rows: DataFrame, lookup: DataFrame,
-                     wh: Warehouse, load_id: str) -> DataFrame:
-    tables.write_load(history_rows.select(*HISTORY.fieldNames()), wh.history, load_id)
+def history_load_id() -> Column:
+    """The load that a history file's rows belong to, in every table."""
+    return F.concat(F.lit("history-"), F.substring(F.sha2(F.col("file_name"), 256), 1, 24)).alias(tables.LOAD_ID)
+
+
+def _history_to_main(spark: SparkSession, lines: DataFrame, wh: Warehouse,
+                     attributed: Callable[[DataFrame], DataFrame]) -> set[str]:
+    """Load whole history files into history and main, each line once; returns their loads.
+
+    ``attributed`` turns history rows into rows of main that may lack region attributes;
+    the incomplete ones are quarantined.
+    """
+    # One id per file.
+    loads = {row[0] for row in lines.select(history_load_id()).distinct().collect()}
+    tables.replace_loads(line_quarantine(lines).select("*", history_load_id()), wh.rejects("history_lines"), loads)
+    rows = hist.history_rows(lines, keep_position=True).select(*HISTORY.fieldNames(), history_load_id())
+    tables.replace_loads(rows, wh.history, loads)
     # Widening: rows written with five columns read NULL in the four new ones.
-    wide = tables.read_table(spark, wh.history, HISTORY_WIDE, load_ids=[load_id])
-    enriched = regions.enrich_history(wide, lookup, check=None)
-    tables.write_load(enriched, wh.history_enriched, load_id)
-    enriched = tables.read_table(spark, wh.history_enriched, HISTORY_WIDE, load_ids=[load_id])
-    aligned = regions.align_history(enriched)
-    tables.write_load(regions.main_quarantine(aligned), wh.rejects("history_rows"), load_id)
-    tables.write_load(regions.main_ready(aligned).select(*MAIN_COLUMNS), wh.main, load_id)
-    return tables.read_table(spark, wh.main, MAIN, load_ids=[load_id])
+    wide = tables.read_table(spark, wh.history, HISTORY_WIDE, load_ids=sorted(loads), keep_load_id=True)
+    aligned = attributed(wide)
+    tables.replace_loads(regions.main_quarantine(aligned), wh.rejects("history_rows"), loads)
+    tables.replace_loads(regions.main_ready(aligned).select(*MAIN_COLUMNS, tables.LOAD_ID), wh.main, loads)
+    # Commit: from here on the files count as loaded.
+    (lines.select("file_name", history_load_id().alias("history_load")).distinct()
+     .write.mode("append").parquet(wh.manifest))
+    return loads
+
+
+def _from_lookup(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> Callable[[DataFrame], DataFrame]:
+    """Enrich history rows from the lookup, through the table of enriched history."""
+
+    def attributed(wide: DataFrame) -> DataFrame:
+        loads = {row[0] for row in wide.select(tables.LOAD_ID).distinct().collect()}
+        tables.replace_loads(regions.enrich_history(wide, lookup, check=None), wh.history_enriched, loads)
+        enriched = tables.read_table(spark, wh.history_enriched, HISTORY_WIDE, load_ids=sorted(loads), keep_load_id=True)
+        return regions.align_history(enriched, keep=[tables.LOAD_ID])
+
+    return attributed
 
 
 def traffic_backfill(spark: SparkSession, files: DataFrame, lines: DataFrame,
@@ -173,8 +197,22 @@ def traffic_backfill(spark: SparkSession, files: DataFrame, lines: DataFrame,
 
     staging = staging_load(spark, files, wh, BACKFILL_LOAD)
     lookup = build_lookup(spark, staging, wh)
-    tables.write_load(line_quarantine(lines), wh.rejects("history_lines"), BACKFILL_LOAD)
-    return _history_to_main(spark, history_rows, lookup, wh, BACKFILL_LOAD)
+    loads = _history_to_main(spark, lines, wh, _from_lookup(spark, lookup, wh))
+    return tables.read_table(spark, wh.main, MAIN, load_ids=sorted(loads))
+
+
+def dated_backfill(spark: SparkSession, register: DataFrame, lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """Load history with the region attributes valid on each reading's own day; returns those rows of main.
+
+    ``register`` holds dated entries of region attributes.  Its versions are kept as a
+    table.  Readings without a complete version are quarantined.
+    """
+    create_tables(spark, wh)
+    tables.replace_table(versions.lookup_versions(register), wh.lookup_versions)
+    valid = tables.read_table(spark, wh.lookup_versions, versions.LOOKUP_VERSIONS, partitioned=False)
+    loads = _history_to_main(spark, lines, wh, lambda wide: regions.align_history(
+        versions.attributes_by_day(wide.drop(*regions.ENRICHED_COLUMNS), valid), keep=[tables.LOAD_ID]))
+    return tables.read_table(spark, wh.main, MAIN, load_ids=sorted(loads))
 
 
 def committed_history_loads(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -182,49 +220,26 @@ def committed_history_loads(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return tables.read_table(spark, wh.manifest, MANIFEST, partitioned=False)
 
 
-def _claim_load(spark: SparkSession, wh: Warehouse) -> str:
-    """The id of a load that started but never committed, or a new one, noted as started."""
-    tables.ensure_table(spark, wh.started_loads, STARTED, partitioned=False)
-    started = tables.read_table(spark, wh.started_loads, STARTED, partitioned=False)
-    left = started.join(committed_history_loads(spark, wh), "history_load", "left_anti").first()
-    if left:
-        return left["history_load"]
-    load_id = "history-" + uuid.uuid4().hex
-    spark.createDataFrame([(load_id,)], STARTED).write.mode("append").parquet(wh.started_loads)
-    return load_id
-
-
 def history_incremental_load(spark: SparkSession, files: DataFrame, lines: DataFrame,
-                             wh: Warehouse) -> str | None:
-    """Load the history files of ``lines`` that no committed load holds yet.
+                             wh: Warehouse) -> set[str] | None:
+    """Load the history files of ``lines`` that no completed load holds yet.
 
-    Returns the new load's id, or None when every file was already loaded.
+    Returns the new files' loads, or None when every file was already loaded.
     The lookup is rebuilt from ``files`` (the landed snapshots).
     """
     create_tables(spark, wh)
     manifest = committed_history_loads(spark, wh)
     new_lines = lines.join(bounded_broadcast(manifest.select("file_name").distinct()),
                            "file_name", "left_anti")
-    new_files = new_lines.select("file_name").distinct()
-    if new_files.isEmpty():
+    if new_lines.isEmpty():
         return None
     staging = snapshots.staging_rows(files)
-    lookup_new = regions.region_lookup(staging)
-    rows = hist.history_rows(new_lines)
-    regions.assert_no_used_duplicates(lookup_new, rows)
-    load_id = _claim_load(spark, wh)
+    regions.assert_no_used_duplicates(regions.region_lookup(staging), hist.history_rows(new_lines))
     lookup = build_lookup(spark, staging, wh)
-    tables.write_load(line_quarantine(new_lines), wh.rejects("history_lines"), load_id)
-    _history_to_main(spark, rows, lookup, wh, load_id)
-    # Commit: from here on the load's files count as loaded.
-    (new_files.withColumn("history_load", F.lit(load_id))
-     .write.mode("append").parquet(wh.manifest))
-    return load_id
+    return _history_to_main(spark, new_lines, wh, _from_lookup(spark, lookup, wh))
 
 
 def backfilled_main(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Main's rows from committed incremental history loads."""
-    loads = committed_history_loads(spark, wh).select(
-        F.col("history_load").alias(tables.LOAD_ID)).distinct()
-    main = tables.read_table(spark, wh.main, MAIN, keep_load_id=True)
-    return main.join(bounded_broadcast(loads), tables.LOAD_ID, "left_semi").select(*MAIN_COLUMNS)
+    """Main's rows from history files whose load was completed."""
+    loads = [row[0] for row in committed_history_loads(spark, wh).select("history_load").distinct().collect()]
+    return tables.read_table(spark, wh.main, MAIN, load_ids=sorted(loads))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
-from roadspeed.operators import feed, history_stats, live_stats, messages, models, polls, regions
+from roadspeed.operators import feed, history_stats, live_stats, messages, models, polls, regions, versions
 from roadspeed.plans import backfill
 from roadspeed.plans import inputs as I
 from roadspeed.schemas import HISTORY, HISTORY_WIDE, MAIN, MAIN_COLUMNS
@@ -222,6 +222,17 @@ def traffic_backfill(spark: SparkSession, folder: str) -> DataFrame:
                                      I.history_lines(spark, folder), wh)
 
 
+def lookup_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the region attributes in the register, with the days on which it holds."""
+    return versions.lookup_versions(src_tables.region_register(spark, folder))
+
+
+def history_backfill_dated(spark: SparkSession, folder: str) -> DataFrame:
+    """History in main with the region attributes valid on each reading's own day."""
+    wh = backfill.Warehouse(new_work_dir(spark, "dated"))
+    return backfill.dated_backfill(spark, src_tables.region_register(spark, folder), I.history_lines(spark, folder), wh)
+
+
 def history_to_main(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched history aligned to main by name and appended; returns those rows."""
     return traffic_backfill(spark, folder)

@@ -56,6 +56,28 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id}")
 
 
+def load_ids(spark: SparkSession, path: str) -> set[str]:
+    """The loads that the table at ``path`` holds, from the names of its partitions."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    names = [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+    return {name.partition("=")[2] for name in names if name.startswith(f"{LOAD_ID}=")}
+
+
+def replace_loads(df: DataFrame, path: str, loads: set[str]) -> None:
+    """Replace the partitions ``loads`` of the table at ``path`` with ``df``, which names each row's load.
+
+    A load without rows is emptied if the table held it before.
+    """
+    before = load_ids(df.sparkSession, path) & loads
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID).parquet(path))
+    if before:
+        written = {row[0] for row in df.select(LOAD_ID).distinct().collect()}
+        for load_id in before - written:
+            write_load(df.drop(LOAD_ID).limit(0), path, load_id)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace the whole table (for tables rebuilt from scratch on each run)."""
     df.write.mode("overwrite").parquet(path)

@@ -13,6 +13,7 @@ SNAPSHOT_FILES = "snapshot_files"
 ENDPOINT_POLLS = "endpoint_polls"
 FEED_MESSAGES = "feed_messages"
 HISTORY_CSV = "history_csv"
+REGION_MASTER = "region_master"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,3 +61,7 @@ def endpoint_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, HISTORY_CSV))
+
+
+def region_register(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, REGION_MASTER)
