@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadspeed.functions.times import (floor_seconds, iso_dow, ltz_epoch_micros,
+from roadspeed.functions.times import (EPOCH_TEXT, floor_seconds, iso_dow, ltz_epoch_micros,
                                        ntz_epoch_micros, parse_history_time, parse_live_time)
 from roadspeed.operators import sequence
 from roadspeed.schemas import MAIN_COLUMNS
@@ -108,6 +108,26 @@ def rolling_hour_speed(readings: DataFrame) -> DataFrame:
                       F.col("window_n").cast("bigint").alias("window_n"), "window_avg")
 
 
+def speed_series(readings: DataFrame, step_seconds: int = 1200, hold_seconds: int = 3600) -> DataFrame:
+    """Each region's last known speed at even steps of the clock.
+
+    A reading stands for ``hold_seconds`` at most, so longer gaps have no rows.  Every
+    reading is sent to the few points that it may stand for, and each point keeps the
+    latest one, or the lowest speed of several at that time: a region is spread over
+    its points, and no window runs over it.
+    """
+    step, hold = step_seconds * 1_000_000, hold_seconds * 1_000_000
+    last = F.floor((F.col("_us") + hold) / step)
+    sent = _with_micros(readings).withColumn("_first", F.ceil(F.col("_us") / step)).where(F.col("_first") <= last).select(
+        "_region_id", "reading_ts", "current_speed", F.explode(F.sequence("_first", last)).alias("_point"))
+    best = sent.groupBy("_region_id", "_point").agg(
+        F.max(F.struct("reading_ts", (-F.col("current_speed")).alias("slowness"))).alias("r"))
+    point = F.timestamp_add("SECOND", F.col("_point") * step_seconds, F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
+    age = floor_seconds(F.col("_point") * step - ntz_epoch_micros(F.col("r.reading_ts")))
+    return best.select("_region_id", point.alias("point_ts"), (-F.col("r.slowness") + F.lit(0.0)).alias("current_speed"),
+                       F.col("r.reading_ts").alias("reading_ts"), age.alias("age_seconds"))
+
+
 def congestion_episodes(readings: DataFrame, below: float = CONGESTED_BELOW,
                         gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Runs of a region's readings below ``below`` with no gap over ``gap_seconds``."""

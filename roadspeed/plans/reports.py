@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
-from roadspeed.operators import feed, history_stats, live_stats, messages, models, polls, regions, versions
+from roadspeed.operators import feed, history_stats, live_stats, messages, models, polls, regions, traffic_map, versions
 from roadspeed.plans import backfill
 from roadspeed.plans import inputs as I
 from roadspeed.schemas import HISTORY, HISTORY_WIDE, MAIN, MAIN_COLUMNS
@@ -115,6 +115,16 @@ def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return live_stats.congestion_episodes(I.distinct_live(spark, folder))
 
 
+def speed_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's last known live speed, one point per poll period."""
+    return live_stats.speed_series(I.distinct_live(spark, folder))
+
+
+def congestion_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Congested regions at each point in time, joined into zones of adjoining ones."""
+    return traffic_map.congestion_zones(speed_series(spark, folder), regions.bbox_numeric(I.lookup(spark, folder)))
+
+
 def live_vs_history_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each live reading beside its region's weekday-hour history profile."""
     prof = history_stats.hourly_speed_profile(I.history(spark, folder))

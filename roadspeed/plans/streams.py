@@ -69,6 +69,14 @@ def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.live_main_rows(spark, wh, ck)
 
 
+def rejects_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the message log, then recover the rejected records that only lack sound region attributes."""
+    wd = new_work_dir(spark, "reload")
+    wh = Warehouse(f"{wd}/tables")
+    ingest.run_to_end(ingest.start_live_ingest(spark, src.stream_path(folder, src.FEED_MESSAGES), wh, f"{wd}/checkpoint"))
+    return ingest.reload_rejects(spark, wh, I.lookup(spark, folder))
+
+
 def subscription_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Two subscriptions, each with its own checkpoint, over the same log.
 

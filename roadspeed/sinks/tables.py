@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadspeed.session import new_work_dir
+
 LOAD_ID = "load_id"
 
 
@@ -102,6 +104,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the cluster's shared folder and read it back.
+
+    This cuts the lineage: later steps read the files, which outlive the
+    executors that wrote them.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_ndjson(df: DataFrame, path: str) -> None:
     """Newline-delimited JSON, one compact object per row, NULLs written out."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -14,17 +14,19 @@ writers are visible to plain Parquet readers of main.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from roadspeed.operators import feed
+from roadspeed.operators import feed, recovery
 from roadspeed.plans.backfill import Warehouse
-from roadspeed.schemas import AUDIT, MAIN, MESSAGE_LOG, REJECTS
+from roadspeed.schemas import AUDIT, MAIN, MAIN_COLUMNS, MESSAGE_LOG, REJECTS
 from roadspeed.sinks import tables
 
 AUDIT_TABLE = "live_audit"
@@ -110,6 +112,32 @@ def live_table_rows(spark: SparkSession, wh: Warehouse, checkpoint: str, name: s
     return df.where(F.col(tables.LOAD_ID).startswith(prefix)).drop(tables.LOAD_ID)
 
 
+RECOVERED = T.StructType([T.StructField("message_id", T.LongType()), T.StructField("pos", T.IntegerType()), *MAIN.fields])
+
+
+def quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The live quarantine, each row with ``recovered``: whether its record has reached main since."""
+    tables.ensure_table(spark, wh.rejects("recovered"), RECOVERED)
+    done = tables.read_table(spark, wh.rejects("recovered"), RECOVERED).select("message_id", "pos", F.lit(True).alias("recovered"))
+    rejects = tables.read_table(spark, wh.rejects(REJECT_TABLE), REJECTS)
+    return rejects.join(done, ["message_id", "pos"], "left").withColumn("recovered", F.coalesce("recovered", F.lit(False)))
+
+
+def reload_rejects(spark: SparkSession, wh: Warehouse, lookup: DataFrame) -> DataFrame:
+    """Bring quarantined records into main whose region attributes the lookup can supply.
+
+    Records are first noted as recovered, with their rows of main, and then appended to main
+    from that note.  A run that stops in between is completed by the next one; no record is
+    recovered twice.  Returns all records recovered so far.
+    """
+    open_rejects = quarantine(spark, wh).where(~F.col("recovered")).drop("recovered")
+    tables.write_load(recovery.recoverable_records(open_rejects, lookup), wh.rejects("recovered"), f"recovered-{uuid.uuid4().hex}")
+    for load_id in sorted(tables.load_ids(spark, wh.rejects("recovered")) - tables.load_ids(spark, wh.main)):
+        noted = tables.read_table(spark, wh.rejects("recovered"), RECOVERED, load_ids=[load_id])
+        tables.write_load(noted.select(*MAIN_COLUMNS), wh.main, load_id)
+    return tables.read_table(spark, wh.rejects("recovered"), RECOVERED)
+
+
 class StreamFailed(RuntimeError):
     """A stream stopped with an error."""
 
