@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .graph import connected_components
+from ..operators.graph import connected_components
 from .linear import summed_counters
 from .signature_tree import similar_sets
 from .tables import stored

@@ -1,12 +1,14 @@
-"""Reading the text tables and keeping intermediate tables in the shared folder."""
+"""Reading the text tables; intermediate tables are kept with ``stored``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_work_dir
+from ..sinks.tables import stored
 from ..sources.tables import read_table
 
+__all__ = ["benchmark", "documents", "labels", "pages", "read_table", "stored"]
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -22,15 +24,3 @@ def benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pages")
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back.
-
-    This cuts the lineage: later steps read the files, which outlive the
-    executors that wrote them.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
