@@ -215,6 +215,19 @@ def dated_backfill(spark: SparkSession, register: DataFrame, lines: DataFrame, w
     return tables.read_table(spark, wh.main, MAIN, load_ids=sorted(loads))
 
 
+def history_files_load(spark: SparkSession, path: str, wh: Warehouse) -> DataFrame:
+    """Load a folder of raw delimited files into history; returns the accepted rows.
+
+    Rejected lines are quarantined with their file, line number and reason.
+    """
+    create_tables(spark, wh)
+    lines = hist.read_history_files(spark, path)
+    loads = {row[0] for row in lines.select(history_load_id()).distinct().collect()}
+    tables.replace_loads(line_quarantine(lines).select("*", history_load_id()), wh.rejects("history_lines"), loads)
+    tables.replace_loads(hist.history_rows(lines, keep_position=True).select(*HISTORY.fieldNames(), history_load_id()), wh.history, loads)
+    return tables.read_table(spark, wh.history, HISTORY, load_ids=sorted(loads))
+
+
 def committed_history_loads(spark: SparkSession, wh: Warehouse) -> DataFrame:
     tables.ensure_table(spark, wh.manifest, MANIFEST, partitioned=False)
     return tables.read_table(spark, wh.manifest, MANIFEST, partitioned=False)

@@ -16,7 +16,7 @@ from roadspeed.plans import backfill
 from roadspeed.plans import inputs as I
 from roadspeed.schemas import HISTORY, HISTORY_WIDE, MAIN, MAIN_COLUMNS
 from roadspeed.session import new_work_dir
-from roadspeed.sinks import tables
+from roadspeed.sinks import catalog, tables
 from roadspeed.sources import history as hist
 from roadspeed.sources import tables as src_tables
 
@@ -253,6 +253,13 @@ def main_union(spark: SparkSession, folder: str) -> DataFrame:
     return I.main_rows(spark, folder)
 
 
+def catalog_tables(spark: SparkSession, folder: str, database: str = "roadspeed") -> DataFrame:
+    """Fill the catalog tables of ``database`` and profile each of their columns."""
+    catalog.load_tables(spark, database, I.main_rows(spark, folder), I.staging(spark, folder), I.lookup(spark, folder),
+                        I.history(spark, folder), new_work_dir(spark, "catalog"))
+    return catalog.column_profile(spark, database)
+
+
 def reading_time_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Main rows with their source and a parsed reading timestamp."""
     return I.normalized_main(spark, folder)

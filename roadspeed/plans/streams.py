@@ -69,6 +69,14 @@ def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.live_main_rows(spark, wh, ck)
 
 
+def ingest_batch_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each batch of the live ingest read, loaded and rejected, as noted when the batch ended."""
+    wd = new_work_dir(spark, "totals")
+    wh, ck = Warehouse(f"{wd}/tables"), f"{wd}/checkpoint"
+    ingest.run_to_end(ingest.start_live_ingest(spark, src.stream_path(folder, src.FEED_MESSAGES), wh, ck))
+    return ingest.live_table_rows(spark, wh, ck, ingest.TOTALS_TABLE, ingest.TOTALS).where("deliveries > 0")
+
+
 def rejects_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the message log, then recover the rejected records that only lack sound region attributes."""
     wd = new_work_dir(spark, "reload")

@@ -108,6 +108,17 @@ def history_rejects(lines: DataFrame) -> DataFrame:
                     F.col("line").alias("raw")))
 
 
+def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that two tables with equal columns hold unequally often, with ``left_rows`` and ``right_rows``.
+
+    NULL equals NULL.  Both sides are counted where they lie before they are shuffled.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = left.select("*", one.alias("_l"), none.alias("_r")).unionByName(right.select("*", none.alias("_l"), one.alias("_r")))
+    return (both.groupBy(*left.columns).agg(F.sum("_l").alias("left_rows"), F.sum("_r").alias("right_rows"))
+            .where("left_rows <> right_rows"))
+
+
 def read_history_files(spark, paths, max_block_rows: int = 2_000_000) -> DataFrame:
     """Raw delimited files to ``(file_name, line_no, line)``, lines numbered from 0.
 

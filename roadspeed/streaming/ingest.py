@@ -2,7 +2,8 @@
 
 Each micro-batch is written with ``foreachBatch`` into load-scoped partitions
 of three tables: accepted readings to main, rejected messages and records to
-the live reject table, and one audit row per delivered message.  The
+the live reject table, and one audit row per delivered message.  The batch's
+totals follow in a fourth table, so a broken feed shows as soon as a batch ends.  The
 partition name combines a key of the checkpoint with the batch id, so a batch
 replayed after a failure (written, but not yet committed to the checkpoint)
 replaces its own earlier output: restarts add no duplicates and lose nothing.
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
@@ -31,6 +32,16 @@ from roadspeed.sinks import tables
 
 AUDIT_TABLE = "live_audit"
 REJECT_TABLE = "live"
+TOTALS_TABLE = "live_totals"
+
+TOTALS = T.StructType([T.StructField(name, T.LongType()) for name in
+                       ("batch_id", "deliveries", "rejected_messages", "loaded", "rejected")])
+
+
+def audit_totals() -> list[Column]:
+    """What a batch read, rejected and loaded, from its audit rows."""
+    return [F.count(F.lit(1)).alias("deliveries"), F.count_if(~F.col("message_ok")).alias("rejected_messages"),
+            F.sum("loaded").alias("loaded"), F.sum(F.when(F.col("message_ok"), F.col("rejected"))).alias("rejected")]
 
 
 def read_message_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,9 +80,13 @@ class IngestBatchWriter:
         try:
             tables.write_load(feed.accepted_readings(batch), self.wh.main, load_id)
             tables.write_load(feed.record_rejects(batch), self.wh.rejects(REJECT_TABLE), load_id)
+            totals = Observation()
             audit = feed.message_audit(batch.select("message_id", "value")).select(
-                "message_id", "message_ok", "loaded", "rejected")
+                "message_id", "message_ok", "loaded", "rejected").observe(totals, *audit_totals())
             tables.write_load(audit, self.wh.path(AUDIT_TABLE), load_id)
+            found = {name: value or 0 for name, value in totals.get.items()}
+            row = batch.sparkSession.createDataFrame([{"batch_id": batch_id} | found], TOTALS)
+            tables.write_load(row.coalesce(1), self.wh.path(TOTALS_TABLE), load_id)
         finally:
             batch.unpersist()
         if self.after_write is not None:
@@ -82,6 +97,7 @@ def prepare_tables(spark: SparkSession, wh: Warehouse) -> None:
     tables.ensure_table(spark, wh.main, MAIN)
     tables.ensure_table(spark, wh.rejects(REJECT_TABLE), REJECTS)
     tables.ensure_table(spark, wh.path(AUDIT_TABLE), AUDIT)
+    tables.ensure_table(spark, wh.path(TOTALS_TABLE), TOTALS)
 
 
 def start_live_ingest(spark: SparkSession, log_path: str, wh: Warehouse, checkpoint: str,

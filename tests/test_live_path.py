@@ -65,6 +65,30 @@ def test_no_stop_loses_or_repeats_a_message(spark, workdir):
     assert sorted((r.message_id, r.loaded, r.rejected) for r in audit) == [(1, 1, 0), (2, 1, 0), (5, 0, 1), (6, 1, 1)]
 
 
+def test_batch_totals_equal_the_audit(spark, workdir):
+    log, path = f"{workdir}/log", LivePath(f"{workdir}/live")
+    wh, start = path.warehouse, datetime.datetime(2019, 7, 1)
+    for i, bodies in enumerate([[snapshot(10), snapshot(20, 2, None), "cut"], ["[]"], [snapshot(10)] * 2]):
+        rows = [(10 * i + k, start, bytearray(body.encode())) for k, body in enumerate(bodies)]
+        spark.createDataFrame(rows, MESSAGE_LOG).coalesce(1).write.mode("append").parquet(log)
+
+    def run(**more):
+        ingest.run_to_end(ingest.start_live_ingest(spark, log, wh, f"{workdir}/ck", max_files_per_trigger=1, **more))
+
+    def stop(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped after the write")
+
+    with pytest.raises(ingest.StreamFailed):
+        run(after_write=stop)
+    run()
+    totals = ingest.live_table_rows(spark, wh, f"{workdir}/ck", ingest.TOTALS_TABLE, ingest.TOTALS).collect()
+    assert sorted(tuple(r)[1:] for r in totals) == [(1, 0, 0, 0), (2, 0, 2, 0), (3, 1, 2, 2)]
+    assert sorted(r.batch_id for r in totals) == [0, 1, 2]
+    audit = ingest.live_table_rows(spark, wh, f"{workdir}/ck", ingest.AUDIT_TABLE, AUDIT).agg(*ingest.audit_totals()).first()
+    assert tuple(audit) == tuple(map(sum, zip(*[tuple(r)[1:] for r in totals])))
+
+
 def test_polled_endpoints_reach_main(spark, workdir):
     page = f"{workdir}/feed.json"
     urls = spark.createDataFrame([(f"file://{page}",), ("file:///no/such/file",)], "url string")
