@@ -1,4 +1,4 @@
-"""Recovering quarantined live records whose only fault is in the region's attributes."""
+"""Readings that the live path lost: quarantined records, and polls that never became messages."""
 
 from __future__ import annotations
 
@@ -28,3 +28,17 @@ def recoverable_records(rejects: DataFrame, lookup: DataFrame) -> DataFrame:
     complete = F.col("p1").isNotNull() & F.col("p2").isNotNull()
     single = lookup.groupBy("_region_id").agg(F.count("*").alias("rows"), *[F.first(c).alias(c) for c in ("region", "_description", "p1", "p2")])
     return sound.join(bounded_broadcast(single.where((F.col("rows") == 1) & complete).drop("rows")), "_region_id").select("message_id", "pos", *MAIN_COLUMNS)
+
+
+def missing_readings(polled: DataFrame, live: DataFrame) -> DataFrame:
+    """Readings that an endpoint returned but that ``live`` lacks, one per region and time text.
+
+    ``polled`` holds main's columns with ``poll_id``, ``fetched_at`` and ``pos``.  Of several
+    records of one reading the one polled last counts, then the larger poll id, then the first
+    in the body.  They are reduced to one before they meet the live rows.
+    """
+    latest = F.struct("fetched_at", "poll_id", (-F.col("pos")).alias("first"))
+    key = ["_region_id", "_last_updt"]
+    rest = [c for c in ("poll_id", *MAIN_COLUMNS) if c not in key]
+    best = polled.groupBy(*key).agg(F.max_by(F.struct(*rest), latest).alias("r"))
+    return best.join(live.select(*key).distinct(), key, "left_anti").select(*key, "r.*").select("poll_id", *MAIN_COLUMNS)

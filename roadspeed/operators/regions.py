@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadspeed.functions.text import as_double
 from roadspeed.functions.times import history_year
 from roadspeed.operators.joins import bounded_broadcast
 from roadspeed.schemas import HISTORY_COLUMNS, HISTORY_WIDENING, LOOKUP_COLUMNS, MAIN_COLUMNS
@@ -150,22 +151,23 @@ def unmatched_history_regions(history: DataFrame, lookup: DataFrame) -> DataFram
                  F.min(year).alias("first_year"), F.max(year).alias("last_year")))
 
 
-def bbox_numeric(lookup: DataFrame) -> DataFrame:
-    """Numeric edges, centre and size of each lookup row's bounding box.
+def box_edges() -> dict[str, Column]:
+    """Numeric edges from the corner texts ``p1`` (north, west) and ``p2`` (south, east).
 
-    ``p1`` is north-west and ``p2`` south-east; each splits at its first comma
-    into two decimal numbers.  Rows that do not parse are left out.
+    Each corner splits at its first comma; an edge that is no decimal number is NULL.
     """
-    from roadspeed.functions.text import as_double
+    def part(corner: str, i: int) -> Column:
+        return as_double(F.trim(F.get(F.split(F.col(corner), ",", 2), i)))
 
-    def part(col, idx):
-        pieces = F.split(F.col(col), ",", 2)
-        return as_double(F.trim(F.get(pieces, idx)))
+    return {"north": part("p1", 0), "west": part("p1", 1), "south": part("p2", 0), "east": part("p2", 1)}
 
-    north, west, south, east = part("p1", 0), part("p1", 1), part("p2", 0), part("p2", 1)
-    out = lookup.select("_region_id", "region", "_description",
-                        north.alias("north"), west.alias("west"),
-                        south.alias("south"), east.alias("east"))
+
+def bbox_numeric(lookup: DataFrame) -> DataFrame:
+    """Numeric edges, centre and size of each lookup row's bounding box.
+
+    Rows whose corners do not parse are left out.
+    """
+    out = lookup.select("_region_id", "region", "_description", *[c.alias(name) for name, c in box_edges().items()])
     out = out.where(F.col("north").isNotNull() & F.col("west").isNotNull()
                     & F.col("south").isNotNull() & F.col("east").isNotNull())
     return out.select("*",

@@ -1,13 +1,15 @@
-"""Regions on the map: which ones adjoin, and how far a jam reaches."""
+"""Regions on the map: which ones adjoin, how far a jam reaches, and a layer of current speeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadspeed.functions.times import iso_dow
 from roadspeed.operators.graph import connected_components
 from roadspeed.operators.joins import bounded_broadcast
 from roadspeed.operators.live_stats import CONGESTED_BELOW
+from roadspeed.operators.regions import box_edges
 from roadspeed.sinks.tables import stored
 
 #: No box is cut into more cells than this along one side, however large it is.
@@ -38,6 +40,24 @@ def adjoining_regions(boxes: DataFrame) -> DataFrame:
             .select(F.col("_region_id").alias("left"), F.col("other__region_id").alias("right")).distinct())
 
 
+def map_layer(current: DataFrame, profile: DataFrame) -> DataFrame:
+    """Current conditions as boxes on the map, beside each region's usual speed at that hour.
+
+    ``ring`` is the box as a closed polygon of (longitude, latitude) points; it is NULL where
+    the corners do not read.  A speed below 0 means no data and becomes NULL.
+    """
+    edges = box_edges()
+    readable = edges["north"].isNotNull() & edges["west"].isNotNull() & edges["south"].isNotNull() & edges["east"].isNotNull()
+    corners = [("west", "south"), ("east", "south"), ("east", "north"), ("west", "north"), ("west", "south")]
+    usual = bounded_broadcast(profile.select(F.col("_REGION_ID").alias("_region_id"), "dow", "hour", F.col("avg_speed").alias("usual_speed")))
+    rows = current.select(
+        "_region_id", "region", F.when(readable, F.array(*[F.array(edges[x], edges[y]) for x, y in corners])).alias("ring"),
+        F.when(F.col("current_speed") >= 0, F.col("current_speed")).alias("current_speed"), "reading_ts",
+        iso_dow(F.col("reading_ts")).alias("dow"), F.hour("reading_ts").alias("hour"))
+    return rows.join(usual, ["_region_id", "dow", "hour"], "left").select(
+        "_region_id", "region", "ring", "current_speed", "usual_speed", "reading_ts")
+
+
 def congestion_zones(series: DataFrame, boxes: DataFrame, below: float = CONGESTED_BELOW) -> DataFrame:
     """Congested regions at each point in time, with the zone of adjoining ones that each belongs to.
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadspeed.functions.times import parse_live_time
-from roadspeed.operators import feed, polls
+from roadspeed.operators import feed, history_stats, polls, recovery
+from roadspeed.operators.traffic_map import map_layer
 from roadspeed.plans import backfill, live
 from roadspeed.plans import inputs as I
 from roadspeed.plans.backfill import Warehouse
 from roadspeed.schemas import FEED_DECLARED, MAIN, MESSAGE_LOG
 from roadspeed.session import new_work_dir
-from roadspeed.sinks import tables
+from roadspeed.sinks import export, tables
 from roadspeed.sources import endpoint
 from roadspeed.sources import tables as src
 from roadspeed.streaming import alerts, ingest, publish, windows
@@ -165,7 +166,7 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def declared_records(messages: DataFrame) -> DataFrame:
     """Accepted records typed under the declared feed schema.
 
-    Records whose update time does not read are left out.  An edge is trimmed
+    Records whose update time does not read are left to ``declared_rejects``.  An edge is trimmed
     before it is converted, and is NULL when it is not a number.
     """
     from roadspeed.functions import payloads as P
@@ -181,6 +182,15 @@ def declared_records(messages: DataFrame) -> DataFrame:
     return out.where(F.col("_last_updt").isNotNull()).select(*[F.col(f.name).cast(f.dataType) for f in FEED_DECLARED.fields])
 
 
+def declared_rejects(messages: DataFrame) -> DataFrame:
+    """The live feed's rejects, and records that are sound but for an update time that does not read."""
+    undated = feed.typed_items(messages.select("message_id", "value"), with_text=True).where(
+        F.col("record_ok") & parse_live_time(F.col("s__last_updt")).isNull())
+    return feed.record_rejects(messages).unionByName(undated.select(
+        "message_id", F.col("pos").cast("int").alias("pos"), F.lit("record").alias("level"),
+        F.array(F.lit("_last_updt")).alias("bad_columns"), F.col("element").alias("raw")))
+
+
 def live_ingest_declared(spark: SparkSession, folder: str) -> DataFrame:
     """Stream typed feed records (edges separate, time parsed) into a table
     created from the declared schema, and the rejected ones beside it; returns the table."""
@@ -191,7 +201,7 @@ def live_ingest_declared(spark: SparkSession, folder: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id:012d}"
         tables.write_load(declared_records(batch), target, load)
-        tables.write_load(feed.record_rejects(batch), f"{wd}/rejects", load)
+        tables.write_load(declared_rejects(batch), f"{wd}/rejects", load)
 
     q = (_log_stream(spark, folder).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{wd}/checkpoint").trigger(availableNow=True).start())
@@ -242,6 +252,36 @@ def polls_replay_to_main(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, wh.main, MAIN, load_ids=[load])
 
 
+def live_gap_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the message log, then add to main what the archived polls returned and no message brought.
+
+    The recovered readings are one load of main, made anew from the live rows by each run:
+    a rerun adds none again, and readings whose message arrives late are taken back.
+    """
+    wd = new_work_dir(spark, "gaps")
+    wh, ck = Warehouse(f"{wd}/tables"), f"{wd}/checkpoint"
+    ingest.run_to_end(ingest.start_live_ingest(spark, src.stream_path(folder, src.FEED_MESSAGES), wh, ck))
+    messages = polls.poll_messages(src.endpoint_polls(spark, folder))
+    polled = feed.accepted_readings(messages, extra=["message_id", "publish_time", "pos"]).withColumnsRenamed(
+        {"message_id": "poll_id", "publish_time": "fetched_at"})
+    found = tables.stored(recovery.missing_readings(polled, ingest.live_main_rows(spark, wh, ck)), "missing-readings")
+    tables.write_load(found.select(*MAIN.fieldNames()), wh.main, "polls-missing")
+    return found
+
+
+def traffic_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Current conditions as a map layer, also written as one GeoJSON document; returns the layer.
+
+    Regions without a readable box are listed in a table beside it.
+    """
+    wd = new_work_dir(spark, "map")
+    layer = tables.stored(map_layer(current_conditions(spark, folder), history_stats.hourly_speed_profile(I.history(spark, folder))), "map-layer")
+    shown = layer.where(F.col("ring").isNotNull())
+    export.write_geojson(shown, f"{wd}/layer")
+    layer.where(F.col("ring").isNull()).drop("ring").write.parquet(f"{wd}/without_box")
+    return shown
+
+
 def history_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load history in two batches of whole files, then the first batch again
     (which is skipped); returns main's backfilled rows.

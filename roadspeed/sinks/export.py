@@ -51,3 +51,19 @@ def read_export(spark: SparkSession, path: str, listing_tasks: int = 64) -> Data
         else:
             spark.conf.set(LISTING_PARALLELISM, previous)
     return df.select(*MAIN_COLUMNS, "source", "day")
+
+
+def write_geojson(layer: DataFrame, path: str) -> None:
+    """Write a map layer as one GeoJSON feature collection, a feature to a line, in the only part file of ``path``.
+
+    Column ``ring`` is the polygon; the other columns become properties.  A layer has one
+    row per region, so one task can write it.
+    """
+    properties = F.struct(*[c for c in layer.columns if c != "ring"])
+    feature = F.struct(F.lit("Feature").alias("type"), F.struct(F.lit("Polygon").alias("type"), F.array("ring").alias("coordinates")).alias("geometry"),
+                       properties.alias("properties"))
+    lines = layer.select(F.lit(1).alias("part"), "_region_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
+    first = layer.agg(F.min("_region_id")).first()[0]
+    lines = lines.withColumn("value", F.when(F.col("_region_id") == F.lit(first), F.col("value")).otherwise(F.concat(F.lit(","), "value")))
+    frame = layer.sparkSession.createDataFrame([(0, None, '{"type":"FeatureCollection","features":['), (2, None, "]}")], lines.schema)
+    lines.unionByName(frame).coalesce(1).sortWithinPartitions("part", "_region_id").select("value").write.mode("overwrite").text(path)
