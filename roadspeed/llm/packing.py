@@ -23,7 +23,7 @@ from .vocabulary import byte_encoding, tokenizer_file
 CAPACITY = 2048
 END_ID = 0
 #: Pieces of one length that are numbered in one task.
-SLICE = 4096
+SLICE = 512
 _OUT_BYTES = 8 << 20
 
 
