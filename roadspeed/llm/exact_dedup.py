@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -72,14 +74,25 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.raise_error(F.concat(F.lit("different texts share the digest "), F.first("_digest"))).cast("decimal(38,0)"))
     groups = (texts.groupBy("_digest").agg(one_text.alias("_rank"), F.sum("_rows").alias("group_size"))
               .select("_digest", "group_size", ranked_id(F.col("_rank")).alias("keep_id")))
-    members = source.select("_id", F.sha2("_content", 256).alias("_digest"))
-    return members.join(groups, "_digest").select(
+    # A large group meets its members under every salt; a single row has only its own.
+    own = lambda row_id: F.pmod(F.xxhash64(row_id), F.lit(salts))
+    met = groups.withColumn("_salt", F.explode(F.when(F.col("group_size") == 1, F.array(own("keep_id"))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))))
+    members = source.select("_id", own("_id").alias("_salt"), F.sha2("_content", 256).alias("_digest"))
+    return members.join(met, ["_digest", "_salt"]).select(
         F.col("_id").alias(id_column), "keep_id", "group_size", (F.col("_id") == F.col("keep_id")).alias("kept"),
         F.col("_digest").alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    found = exact_duplicates(docs, id_column, text_column)
-    dropped = found.where(~F.col("kept")).select(F.col(id_column).alias("_dropped"))
-    return docs.join(dropped, docs[id_column] == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Of rows that share the id that stays, one is kept.
+    """
+    found = stored(exact_duplicates(docs, id_column, text_column).select(id_column, "kept"), "exact-copies")
+    unique = docs.join(found.where(~F.col("kept")).select(id_column), id_column, "left_anti").select(*docs.columns)
+    repeated = found.where("kept").groupBy(id_column).count().where("count > 1").select(id_column)
+    if repeated.isEmpty():
+        return unique
+    once = unique.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+    return unique.join(repeated, id_column, "left_anti").unionByName(once).select(*docs.columns)

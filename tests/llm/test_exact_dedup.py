@@ -32,3 +32,11 @@ def test_dropping_keeps_columns_and_one_row_of_each_group(texts):
 
 def test_empty_table(texts):
     assert exact_duplicates(texts([])).count() == 0
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "ab", "y"), (3, None, "z"), (3, None, "z"), (4, "c", "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _dropped string")
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4]
