@@ -25,10 +25,14 @@ TOXIC_FROM = 0.3
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, most_rows: int, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """Up to ``most_rows`` labelled texts, chosen by a hash of their id: ``label`` and ``text``."""
-    chosen = (labels.select(F.col(id_column).alias("_labelled"), F.col(label_column).cast("int").alias("label"))
-              .where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("_labelled"), "_labelled").limit(most_rows))
-    return docs.join(chosen, docs[id_column] == F.col("_labelled")).select("label", F.col(text_column).alias("text"))
+    """Up to ``most_rows`` labelled texts, chosen by a hash of their id: ``label`` and ``text``.
+
+    The choice is small, so it goes to the texts, which stay where they are.
+    """
+    chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+              .where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("id"), "id").limit(most_rows))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return texts.join(F.broadcast(chosen), "id").select("label", "text")
 
 
 def label_counts(sample: DataFrame, sizes: tuple[int, ...], fold_case: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from roadspeed.llm.quality import class_prior, quality_scores, train_quality
-from roadspeed.llm.toxicity import keep_below, toxicity_scores, train_toxicity
+from roadspeed.llm.toxicity import keep_below, labelled_sample, toxicity_scores, train_toxicity
 
 
 def made_up_documents(spark, count=600):
@@ -49,6 +49,13 @@ def test_quality_of_held_out_texts(spark):
     assert accuracy(scores, marks, 2, lambda i: i % 3 == 0) > 0.9
 
 
+def test_documents_may_have_a_column_named_label(spark):
+    docs, labels, _ = made_up_documents(spark, 60)
+    clashing = docs.selectExpr("*", "'x' AS label", "1 AS id", "2 AS _labelled")
+    found = {r.text: r.label for r in labelled_sample(clashing, labels, "toxic", 1000).collect()}
+    assert found == {r.text: r.label for r in labelled_sample(docs, labels, "toxic", 1000).collect()} and len(found) > 50
+
+
 def test_without_labels_every_text_scores_zero(spark):
     docs, labels, _ = made_up_documents(spark, 20)
     for train, score in ((train_toxicity, toxicity_scores), (train_quality, quality_scores)):
