@@ -185,20 +185,30 @@ class SentenceRules:
     def find(self, text: str | None) -> list[Finding]:
         """Licences by place. Sentences that complete no rule say nothing; each serves one rule."""
         sequence, findings = self.sentences(text or ""), []
-        for name, wanted in self.rules if sequence else ():
-            at = 0
-            while at < len(sequence):
-                places, follow = [], at
-                for sentence in wanted:
-                    while follow < len(sequence) and sequence[follow][0] != sentence:
-                        follow += 1
-                    places.append(follow)
-                    follow += 1
-                if places[-1] >= len(sequence):
-                    break
-                findings.append(Finding(name, sequence[places[0]][1], sequence[places[-1]][2]))
-                sequence = [s for i, s in enumerate(sequence) if i not in places]
-                at = places[0]
+        places: dict[str, list[int]] = {}
+        for i, (sentence, _, _) in enumerate(sequence):
+            places.setdefault(sentence, []).append(i)
+        free = [True] * len(sequence)
+        for name, wanted in self.rules:
+            if not all(sentence in places for sentence in wanted):
+                continue
+            # Each next finding of a rule lies further on in all its sentences, so no place is looked at twice.
+            nexts = [0] * len(wanted)
+            while True:
+                taken = [-1]
+                for k, sentence in enumerate(wanted):
+                    own = places[sentence]
+                    while nexts[k] < len(own) and (own[nexts[k]] <= taken[-1] or not free[own[nexts[k]]]):
+                        nexts[k] += 1
+                    if nexts[k] == len(own):
+                        break
+                    taken.append(own[nexts[k]])
+                else:
+                    findings.append(Finding(name, sequence[taken[1]][1], sequence[taken[-1]][2]))
+                    for i in taken[1:]:
+                        free[i] = False
+                    continue
+                break
         return sorted(findings, key=lambda f: (f.start, f.end, f.license))
 
 

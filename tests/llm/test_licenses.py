@@ -1,3 +1,5 @@
+import random
+
 from roadspeed.llm.licenses import SENTENCES, SentenceRules, scan_licenses
 
 MIT = " ".join(SENTENCES[name] for name in ("mit-grant", "mit-condition", "mit-as-is"))
@@ -56,3 +58,23 @@ def test_a_whole_text_with_its_appendix_is_one_finding():
             "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.\n"
             + SENTENCES["gpl-warranty"])
     assert [f.license for f in SentenceRules().find(text)] == ["GPL-2.0-only"]
+
+
+def test_many_notices_match_like_a_search_from_the_start(monkeypatch):
+    chance, rules = random.Random(1), SentenceRules(rules=[("ABA", ("a", "b", "a")), ("AB", ("a", "b")), ("C", ("c",)), ("B", ("b",))])
+    for size in [*range(0, 30)] * 8:
+        sequence = [(chance.choice("abc"), i, i + 1) for i in range(size)]
+        monkeypatch.setattr(rules, "sentences", lambda text: list(sequence))
+        left, expected = list(sequence), []
+        for name, wanted in rules.rules:
+            while True:
+                taken = []
+                for sentence in wanted:
+                    taken += [s for s in left if s[0] == sentence and (not taken or s[1] > taken[-1][1])][:1]
+                if len(taken) < len(wanted):
+                    break
+                expected.append((taken[0][1], taken[-1][2], name))
+                left = [s for s in left if s not in taken]
+        assert [(f.start, f.end, f.license) for f in rules.find("x")] == sorted(expected)
+    monkeypatch.undo()
+    assert len(SentenceRules().find("Licensed under the Apache License, Version 2.0.\n" * 20_000)) == 20_000
