@@ -111,5 +111,4 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that ``benchmark_overlap`` finds contaminated."""
     found = benchmark_overlap(docs, items, id_column)
-    dropped = found.where("contaminated").select(F.col(id_column).alias("_dropped"))
-    return docs.join(dropped, docs[id_column] == F.col("_dropped"), "left_anti")
+    return docs.join(found.where("contaminated").select(id_column), id_column, "left_anti").select(*docs.columns)

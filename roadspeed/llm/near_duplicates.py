@@ -211,5 +211,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
     found = near_duplicates(docs, id_column, text_column)
-    dropped = found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_dropped"))
-    return docs.join(dropped, docs[id_column] == F.col("_dropped"), "left_anti")
+    dropped = found.where(F.col(id_column) != F.col("component_id")).select(id_column)
+    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
