@@ -2,14 +2,19 @@
 
 A text is a sequence of binary decisions: each word follows its path through a Huffman
 tree of frequent words, and a rare word is spelt after an escape, byte by byte. Three
-predictors look at a decision in its context, hashed into tables of fixed size: the place in
-the tree alone; with the last very common word, which tells the language, and the last two
-bytes of a word being spelt; and with the word or the four bytes before it. Their
-predictions are mixed in the logistic domain with weights that the kind and depth of the
-decision select, and an adaptive map corrects what the mixture gets wrong.
-
-Counts come from all training texts. The mixing weights and the map are learnt online, in
-small steps, on a bounded number of training texts kept out of the counts.
+predictors look at a decision in its context: the place in the tree alone; with the last
+very common word, which tells the language, and the last two bytes of a word being spelt;
+and with the word or the four bytes before it. The last two are hashed into tables whose
+size, like the number of coded words, grows with the fourth root of the training tokens.
+Their predictions are mixed in the logistic domain with weights that the decision's kind
+and depth and the evidence behind each context select, and an adaptive map corrects what
+the mixture gets wrong.
+
+All training texts take part in both steps of training. Each half of them first fills its own
+counts. Then every text meets the other half's counts, and what the predictors said is
+tallied beside the outcome. Predictions are rounded to a few levels, so this tally has a fixed
+size, adds up exactly however rows are split over tasks, and is all that fitting weights and
+map needs.
 """
 
 from __future__ import annotations
@@ -20,20 +25,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .linear import sigmoid, summed_counters
+from .linear import counter_slices, sigmoid, summed_counters
 from .tables import stored
 from .text import U64, Block, blocks, mix, words
 
 _FACTOR = U64(0xD6E8FEB86659FD93)
 END = U64(0x51ED270B27A1F3C5)
-FREQUENT = 1 << 16
 COUNTED = 1 << 16
-VERY_COMMON = 32
-SLOT_BITS = 20
-DEPTHS = 16
+VERY_COMMON = 10
+#: Slots for each hashed predictor at one training token; they grow with the fourth root of the tokens.
+SLOTS = 1 << 15
+#: So many times more slots than coded words.
+SLOTS_PER_WORD = 16
+#: Gates: words and spelt bytes, each by depth in the tree (0, 1 to 2, 3 to 6, deeper).
+GATES = 8
+#: Levels to which the chance of a 1 is rounded, for places in the tree and for hashed contexts.
+PLACE_LEVELS, LEVELS = 24, 12
+#: A context's evidence: never seen, or at least so many times.
+EVIDENCE = np.array([1, 4, 24])
+STATES = LEVELS * (len(EVIDENCE) + 1)
+CELLS = GATES * PLACE_LEVELS * STATES * STATES
 MAP_STEPS = 32
 SPELT_BEFORE = 4
 #: Words and spelt bytes that are turned into decisions at once.
@@ -72,19 +87,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Codes(NamedTuple):
-    """Paths through Huffman trees: symbol s takes ``bits`` at ``nodes`` from ``firsts[s]`` on, ``sizes[s]`` of them."""
+    """Paths through Huffman trees: symbol s takes ``sizes[s]`` steps from ``firsts[s]`` on, each ``2 * node + bit``."""
 
     firsts: np.ndarray
     sizes: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
-    depths: np.ndarray
+    steps: np.ndarray
+    gates: np.ndarray
 
 
 def huffman(trees: list[np.ndarray]) -> Codes:
-    """Number the symbols and inner nodes of several trees, built from their symbols' weights, one after the other."""
-    paths, numbered = [], 0
-    for weights in trees:
+    """Number the symbols and inner nodes of up to two trees, built from their symbols' weights, one after the other."""
+    paths, numbered, gates = [], 0, []
+    for tree, weights in enumerate(trees):
         size = len(weights)
         heap = [(int(w), i) for i, w in enumerate(weights)]
         heapq.heapify(heap)
@@ -93,6 +107,10 @@ def huffman(trees: list[np.ndarray]) -> Codes:
             (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
             above[left], above[right] = (node, 0), (node, 1)
             heapq.heappush(heap, (a + b, node))
+        depths = np.zeros(2 * size - 1, np.int64)
+        for node in range(2 * size - 3, size - 1, -1):
+            depths[node] = depths[above[node][0]] + 1
+        gates.append(np.searchsorted([1, 3, 7], depths[size:], "right") + tree * GATES // 2)
         for symbol in range(size):
             path, node = [], symbol
             while node != 2 * size - 2:
@@ -101,31 +119,30 @@ def huffman(trees: list[np.ndarray]) -> Codes:
             paths.append(np.array(path[::-1], np.int32))
         numbered += size - 1
     sizes = np.array([len(p) for p in paths])
-    flat = np.concatenate(paths).astype(np.int64)
-    firsts = np.cumsum(sizes) - sizes
-    depths = np.arange(len(flat)) - np.repeat(firsts, sizes)
-    return Codes(firsts, sizes, flat >> 1, flat & 1, np.minimum(depths, DEPTHS - 1))
+    return Codes(np.cumsum(sizes) - sizes, sizes, np.concatenate(paths), np.concatenate(gates))
 
 
 class Decisions(NamedTuple):
-    """Consecutive decisions: their outcome, their slot in each predictor's table, their gate and text."""
+    """Consecutive decisions: their outcomes, their slots in each predictor's table, and where each text's begin."""
 
     bits: np.ndarray
     slots: tuple[np.ndarray, np.ndarray, np.ndarray]
-    gates: np.ndarray
     rows: np.ndarray
+    starts: np.ndarray
 
 
 class Coder(NamedTuple):
-    """Frequent words, sorted by hash, which of them are very common, and the codes of words, the escape and bytes."""
+    """Frequent words, sorted by hash, which of them are very common, the codes of words, the escape and bytes,
+    and the number of bits of a hashed predictor's slots."""
 
     frequent: np.ndarray
     usual: np.ndarray
     codes: Codes
+    slot_bits: int
 
-    def tables(self) -> int:
-        """Slots of all predictors together."""
-        return len(self.frequent) + 256 + (2 << SLOT_BITS)
+    def slots(self) -> int:
+        """Slots of all predictors together: the places in the trees come first."""
+        return len(self.codes.gates) + (2 << self.slot_bits)
 
     def decisions(self, block: Block) -> Iterator[Decisions]:
         """The decisions of a block in order, in parts of bounded size however long its texts are."""
@@ -162,102 +179,132 @@ class Coder(NamedTuple):
                       if len(block.data) else np.zeros(len(spelt), U64) for back in range(1, SPELT_BEFORE + 1)]
             two[spelt] = ((behind[0] * _FACTOR + behind[1]) * _FACTOR + behind[2]) * _FACTOR + behind[3]
             one[spelt] += (behind[0] * _FACTOR + behind[1]) * _FACTOR
-        one, two = mix(one + U64(1)), mix(two + U64(2))
-        steps = self.codes.sizes[symbols]
-        of = np.repeat(np.arange(len(symbols)), steps)
-        path = np.arange(len(of)) + (self.codes.firsts[symbols] - (np.cumsum(steps) - steps))[of]
-        nodes = self.codes.nodes[path]
-        salt, nodes_end = nodes.astype(U64) * U64(0x9E3779B97F4A7C15), escape + 256
-        slot = lambda context, start: (((context[of] ^ salt) * _FACTOR) >> U64(64 - SLOT_BITS)).astype(np.int64) + start
-        return Decisions(self.codes.bits[path], (nodes, slot(one, nodes_end), slot(two, nodes_end + (1 << SLOT_BITS))),
-                         self.codes.depths[path] + (DEPTHS * (symbols > escape))[of], found.rows[owners][of])
+        contexts = [(mix(context + U64(k)) >> U64(32)).astype(np.uint32) for k, context in ((1, one), (2, two))]
+        sizes = self.codes.sizes[symbols]
+        ends = np.cumsum(sizes)
+        steps = self.codes.steps[np.arange(ends[-1]) + np.repeat(self.codes.firsts[symbols] - (ends - sizes), sizes)]
+        nodes = steps >> 1
+        salt = nodes.astype(np.uint32) * np.uint32(0x9E3779B1)
+        salt ^= salt >> np.uint32(15)
+        slots = [((np.repeat(context, sizes) ^ salt) * np.uint32(0x85EBCA77) >> np.uint32(32 - self.slot_bits)).astype(np.intp)
+                 + (len(self.codes.gates) + (k << self.slot_bits)) for k, context in enumerate(contexts)]
+        rows = found.rows[owners]
+        new = np.flatnonzero(np.diff(rows, prepend=-1))
+        return Decisions(steps & 1, (nodes, *slots), rows[new], (ends - sizes)[new])
+
+
+def slot_states(coder: Coder, first: int, seen: np.ndarray) -> np.ndarray:
+    """What the counts of 0 and 1 say in slots ``first`` onwards, a byte each: the rounded chance of a 1, with the
+    gate of a place in the trees or a context's evidence.
+
+    Levels are even in the arcsine of the chance's root, where rounding costs the same everywhere.
+    """
+    total = seen.sum(axis=1)
+    angle = np.arcsin(np.sqrt((seen[:, 1] + 0.4) / (total + 0.8))) * (2 / np.pi)
+    states = np.searchsorted(EVIDENCE, total, "right") * LEVELS + (angle * LEVELS).astype(np.int64)
+    gates = coder.codes.gates[first:first + len(seen)]
+    states[:len(gates)] = gates * PLACE_LEVELS + (angle[:len(gates)] * PLACE_LEVELS).astype(np.int64)
+    return states.astype(np.uint8)
+
+
+def cells(states: np.ndarray, found: Decisions) -> np.ndarray:
+    """The number of the predictors' joint state and the outcome, for each decision."""
+    place, one, two = (states.take(slots) for slots in found.slots)
+    return ((place.astype(np.int32) * STATES + one) * STATES + two) * 2 + found.bits
+
+
+def fit_mixture(tally: np.ndarray, rounds: int = 12, prior: float = 20.0) -> np.ndarray:
+    """The natural logarithm of the chance of each outcome in each joint state, from how often it occurred.
+
+    Every gate's weights maximise the likelihood of all outcomes (Newton's method, drawn to equal
+    weights). Then, for each gate and step of the mixture's prediction, the map takes what
+    really happened, and the result is the mean of both chances.
+    """
+    evidence = len(EVIDENCE) + 1
+    seen = (tally.reshape(GATES, PLACE_LEVELS, evidence, LEVELS, evidence, LEVELS, 2).transpose(0, 2, 4, 1, 3, 5, 6)
+            .reshape(GATES * evidence ** 2, -1, 2).astype(float))
+    centres = [np.log(np.tan((np.arange(n) + 0.5) * np.pi / 2 / n) ** 2) for n in (PLACE_LEVELS, LEVELS, LEVELS)]
+    inputs = np.stack([axis.ravel() for axis in np.meshgrid(*centres, indexing="ij")], axis=1)
+    total, start = seen.sum(axis=2), np.array([0.6, 0.2, 0.2])
+    weights = np.tile(start, (len(seen), 1))
+    for _ in range(rounds):
+        chance = sigmoid(weights @ inputs.T)
+        slope = (seen[:, :, 1] - total * chance) @ inputs - prior * (weights - start)
+        bend = np.einsum("gc,ci,cj->gij", total * chance * (1 - chance), inputs, inputs, optimize=True) + prior * np.eye(3)
+        weights += np.clip(np.linalg.solve(bend, slope[:, :, None])[:, :, 0], -0.5, 0.5)
+    mixed = np.clip(weights @ inputs.T, -11.9, 11.9)
+    step = ((mixed + 12) * (MAP_STEPS / 24)).astype(np.int64) + np.arange(len(seen))[:, None] * MAP_STEPS
+    chance = sigmoid(mixed)
+    size = len(seen) * MAP_STEPS
+    ones = np.bincount(step.ravel(), (seen[:, :, 1]).ravel(), size)[step] + prior * chance
+    chance = (chance + ones / (np.bincount(step.ravel(), total.ravel(), size)[step] + prior)) / 2
+    logs = np.log(np.stack([1 - chance, chance], axis=2)).reshape(GATES, evidence, evidence, PLACE_LEVELS, LEVELS, LEVELS, 2)
+    return logs.transpose(0, 3, 1, 4, 2, 5, 6).ravel().astype(np.float32)
 
 
 class Mixture(NamedTuple):
-    """A trained model: the predictors' log odds, the gated weights and the adaptive map."""
+    """A trained model: what each slot says, and the log chance of each outcome in each joint state."""
 
     coder: Coder
-    odds: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
-
-    def mixed(self, found: Decisions) -> np.ndarray:
-        """The mixture's log odds of a 1 for each decision."""
-        total = sum(self.weights[k].take(found.gates) * self.odds.take(slots) for k, slots in enumerate(found.slots))
-        return np.clip(total, -11.9, 11.9)
+    states: np.ndarray
+    logs: np.ndarray
 
     def log_chances(self, block: Block) -> np.ndarray:
         """The log10 probability of each text of a block."""
-        texts = len(block.edges) - 1
-        total = np.zeros(texts)
-        outcomes = np.stack([1 - self.refined, self.refined]).astype(np.float32).ravel()
+        total = np.zeros(len(block.edges) - 1)
         for found in self.coder.decisions(block):
-            mixed = self.mixed(found)
-            cell = map_cells(mixed, found.gates) + found.bits * self.refined.size
-            chance = 1 / (1 + np.exp(np.where(found.bits == 1, -mixed, mixed))) + outcomes.take(cell)
-            total += np.bincount(found.rows, np.log(chance / 2), texts)
+            chances = self.logs.take(cells(self.states, found))
+            total[found.rows] += np.add.reduceat(chances, found.starts, dtype=float)
         return total / np.log(10)
 
 
-def map_cells(mixed: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    """The adaptive map's cell for each mixture and gate."""
-    return gates * MAP_STEPS + ((mixed + 12) * (MAP_STEPS / 24)).astype(np.int64)
-
-
-def learn_mixture(coder: Coder, odds: np.ndarray, texts: pa.Array, rate: float = 0.02, step: int = 2048) -> Mixture:
-    """Learn the gated weights online over ``texts``, then what each gate's predictions really came to."""
-    weights = np.full((3, 2 * DEPTHS), 0.4)
-    for found in (part for block in blocks(texts) for part in coder.decisions(block)):
-        inputs = np.stack([odds[slots] for slots in found.slots])
-        for i in range(0, len(found.bits), step):
-            part, gates = inputs[:, i:i + step], found.gates[i:i + step]
-            error = found.bits[i:i + step] - sigmoid((weights[:, gates] * part).sum(axis=0))
-            count = np.maximum(np.bincount(gates, minlength=2 * DEPTHS), 32)
-            for k in range(3):
-                weights[k] += rate * 8 * np.bincount(gates, error * part[k], 2 * DEPTHS) / count
-    model = Mixture(coder, odds, weights.astype(np.float32), np.zeros((2 * DEPTHS, MAP_STEPS)))
-    seen = np.tile(sigmoid((np.arange(MAP_STEPS) + 0.5) * 24 / MAP_STEPS - 12), (2, 2 * DEPTHS, 1)) * 20
-    seen[1] = 20
-    for found in (part for block in blocks(texts) for part in coder.decisions(block)):
-        cell = map_cells(model.mixed(found), found.gates)
-        seen[0] += np.bincount(cell, found.bits, seen[0].size).reshape(seen[0].shape)
-        seen[1] += np.bincount(cell, minlength=seen[0].size).reshape(seen[0].shape)
-    return model._replace(refined=np.clip(seen[0] / seen[1], 1e-6, 1 - 1e-6))
-
-
-def train_mixture(docs: DataFrame, counts: DataFrame, most_tuning_rows: int = 400, most_tuning_length: int = 50_000) -> Mixture:
-    """Train on the texts of ``docs`` (``id``, ``text``); ``counts`` are their words' counts.
-
-    About one text in 16, chosen by a hash of its id, and ``most_tuning_rows`` at most set the
-    mixing weights; texts of more than ``most_tuning_length`` characters are only counted.
-    """
-    common = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
+def train_mixture(docs: DataFrame, counts: DataFrame, tokens_seen: int) -> Mixture:
+    """Train on all texts of ``docs`` (``id``, ``text``); ``counts`` are their words' counts, ``tokens_seen`` the sum."""
+    slot_bits = int(np.ceil(np.log2(SLOTS * max(tokens_seen, 1) ** 0.25)))
+    common = counts.orderBy(F.desc("count"), "word").limit((1 << slot_bits) // SLOTS_PER_WORD).toPandas()
     frequent = common["word"].to_numpy(np.int64).view(U64)
     order = np.argsort(frequent)
 
     def count_bytes(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for block in blocks(batch.column(0)):
-            np.add.at(total, _LOWER[block.data], np.int32(1))
+            total += np.bincount(block.data, minlength=256).astype(np.int32)
 
-    spelling = summed_counters(docs.select("text"), count_bytes, 256) + 1
-    rare = (counts.agg(F.sum("count")).first()[0] or 0) - int(common["count"].sum())
+    spelling = summed_counters(docs.select("text"), count_bytes, 256)
+    spelling = np.bincount(_LOWER, spelling, 256).astype(np.int64) + 1
+    rare = tokens_seen - int(common["count"].sum())
     if not len(order):
         order, frequent, common = np.zeros(1, np.int64), np.array([END]), common.reindex([0]).fillna(1)
-    coder = Coder(frequent[order], order < VERY_COMMON, huffman([np.append(common["count"].to_numpy(np.int64)[order], rare + 1), spelling]))
-    short = F.coalesce(F.length("text"), F.lit(0)) <= most_tuning_length
-    tuning = (docs.where((F.pmod(F.xxhash64("id"), F.lit(16)) == 0) & short).select("id")
-              .orderBy(F.xxhash64("id"), "id").limit(most_tuning_rows))
-    texts = docs.join(tuning, "id").select("text").toArrow()["text"]
+    codes = huffman([np.append(common["count"].to_numpy(np.int64)[order], rare + 1), spelling])
+    coder = Coder(frequent[order], order < VERY_COMMON, codes, slot_bits)
+    # Each task fills a whole table, so its texts should outweigh it.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens_seen >> (slot_bits + 2))
+    halves = docs.select("text", (F.xxhash64("id") % 2 == 0).alias("half")).coalesce(tasks)
+
+    def by_half(batch: pa.RecordBatch) -> Iterator[tuple[int, Decisions]]:
+        for half, chosen in enumerate((batch.column(1), pc.invert(batch.column(1)))):
+            for block in blocks(batch.column(0).filter(chosen)):
+                for found in coder.decisions(block):
+                    yield half, found
 
     def count_bits(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for block in blocks(batch.column(0)):
-            for found in coder.decisions(block):
-                for slots in found.slots:
-                    np.add.at(total, slots * 2 + found.bits, np.int32(1))
+        for half, found in by_half(batch):
+            outcomes = found.bits + 2 * half
+            for slots in found.slots:
+                np.add.at(total, slots * 4 + outcomes, np.int32(1))
+
+    # What the second half's counts say, the first half's, and both together; the counts pass through in slices.
+    states = np.repeat(slot_states(coder, 0, np.zeros((coder.slots(), 2), np.int8))[None], 3, axis=0)
+    for start, counted in counter_slices(halves, count_bits, 4 * coder.slots()):
+        first, seen = start // 4, counted.reshape(-1, 2, 2)
+        for row, chosen in zip(states, (seen[:, 1], seen[:, 0], seen.sum(axis=1)), strict=True):
+            row[first:first + len(seen)] = slot_states(coder, first, chosen)
+    others = docs.sparkSession.sparkContext.broadcast(states[:2])
+
+    def tally_states(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for half, found in by_half(batch):
+            np.add.at(total, cells(others.value[half], found), np.int32(1))
 
-    seen = summed_counters(docs.join(tuning, "id", "left_anti").select("text"), count_bits, 2 * coder.tables()).reshape(-1, 2)
-    odds = np.log((seen[:, 1] + 0.4) / (seen[:, 0] + 0.4)).astype(np.float32)
-    return learn_mixture(coder, odds, texts)
+    return Mixture(coder, states[2], fit_mixture(summed_counters(halves, tally_states, 2 * CELLS)))
 
 
 def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -270,11 +317,12 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
     consist of their end. Frequent words' counts go to every task, at most ``COUNTED`` of
     them; the others are joined.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                       F.monotonically_increasing_id().alias("row"))
     learnt = docs.where(training).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     counts = stored(word_counts(learnt), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    model = train_mixture(learnt, counts)
+    model = train_mixture(learnt, counts, total)
     top = counts.orderBy(F.desc("count"), "word").limit(COUNTED).toPandas().sort_values("word")
     known, known_counts = top["word"].to_numpy(np.int64), top["count"].to_numpy(np.int64)
     broadcast = docs.sparkSession.sparkContext.broadcast((model, known, np.log10(known_counts + 1)))
@@ -293,15 +341,15 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
                     pa.array(np.bincount(found.rows[seen], minlength=texts)),
                     pa.array(np.bincount(found.rows[seen], logs[places[seen]] if len(known) else None, texts).astype(float)),
                     pa.ListArray.from_arrays(pa.array(rest), pa.array(hashes[~seen])),
-                    pa.array(model.log_chances(block)), pa.array(np.diff(block.edges))],
-                    ["id", "n_tokens", "n_known", "logs", "rest", "score", "n_bytes"])
+                    pa.array(model.log_chances(block)), pa.array(np.diff(block.edges)), batch.column(2).slice(block.first, texts)],
+                    ["id", "n_tokens", "n_known", "logs", "rest", "score", "n_bytes", "row"])
 
     scored = stored(rows.mapInArrow(score, "id long, n_tokens long, n_known long, logs double, rest array<long>, "
-                                           "score double, n_bytes long"), "mixture-scores")
-    others = (scored.select("id", F.explode("rest").alias("word")).join(counts, "word").groupBy("id")
+                                           "score double, n_bytes long, row long"), "mixture-scores")
+    others = (scored.select("row", F.explode("rest").alias("word")).join(counts, "word").groupBy("row")
               .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))
     usual = float(np.log10(total + distinct + 1))
-    return scored.join(others, "id", "left").select(
+    return scored.join(others, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * usual).alias("base_score"), "score",

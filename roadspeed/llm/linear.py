@@ -86,12 +86,13 @@ def task_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray],
     return found.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_TOGETHER))
 
 
-def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
-    """Sum a vector of ``size`` counters over all rows; ``count`` adds a batch's rows to it.
+def counter_slices(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int
+                   ) -> Iterator[tuple[int, np.ndarray]]:
+    """Sum a vector of ``size`` counters over all rows, returned as slices, each with its start; ``count`` adds a batch's rows.
 
     Every task fills a vector of its own. The vectors are cut into slices and summed slice by slice
     on the executors, first over groups of tasks and then over the groups, so that no worker holds all
-    tasks' vectors. The driver gets one vector, a few slices at a time.
+    tasks' vectors. The driver gets one vector, a few slices at a time; slices of zeros are left out.
     """
 
     def add(kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -102,9 +103,15 @@ def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray
 
     schema = "slice long, counts binary"
     groups = task_counters(rows, count, size).groupBy("slice", "tasks").applyInPandas(add(np.int32), schema)
-    total = np.zeros(size, np.int64)
     for part in groups.groupBy("slice").applyInPandas(add(np.int64), schema).toLocalIterator():
-        total[part["slice"]:part["slice"] + _SLICE] = np.frombuffer(part["counts"], np.int64)
+        yield part["slice"], np.frombuffer(part["counts"], np.int64)
+
+
+def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
+    """The whole vector that ``counter_slices`` returns."""
+    total = np.zeros(size, np.int64)
+    for first, counts in counter_slices(rows, count, size):
+        total[first:first + len(counts)] = counts
     return total
 
 

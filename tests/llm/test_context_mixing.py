@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from roadspeed.llm.context_mixing import huffman, language_scores, tokens
+from roadspeed.llm.context_mixing import EVIDENCE, GATES, LEVELS, PLACE_LEVELS, fit_mixture, huffman, language_scores, tokens
 from roadspeed.llm.text import blocks
 
 
@@ -39,8 +39,29 @@ def test_codes_are_complete():
     """The paths of a tree split the whole probability, so that the model's chances add up to one."""
     codes = huffman([np.array([5, 1, 1, 3]), np.ones(7, np.int64)])
     assert np.isclose(sum(0.5 ** codes.sizes[:4]), 1) and np.isclose(sum(0.5 ** codes.sizes[4:]), 1)
-    paths = {tuple(zip(codes.nodes[f:f + n], codes.bits[f:f + n], strict=True)) for f, n in zip(codes.firsts, codes.sizes, strict=True)}
+    paths = {tuple(codes.steps[f:f + n]) for f, n in zip(codes.firsts, codes.sizes, strict=True)}
     assert len(paths) == 11
+    assert sorted(codes.gates) == [0, 1, 1, 4, 5, 5, 5, 5, 5]
+
+
+def test_fitted_chances_add_up_and_follow_the_better_predictor():
+    """In made-up outcomes that follow the third predictor alone, its level decides the fitted chance."""
+    shape = (GATES, PLACE_LEVELS, len(EVIDENCE) + 1, LEVELS, len(EVIDENCE) + 1, LEVELS, 2)
+    truth = np.sin((np.arange(LEVELS) + 0.5) * np.pi / 2 / LEVELS) ** 2
+    tally = np.zeros(shape)
+    tally[...] = np.round(1000 * np.stack([1 - truth, truth], axis=1))
+    logs = fit_mixture(tally.ravel())
+    chances = np.exp(logs.reshape(shape))
+    assert np.allclose(chances.sum(axis=-1), 1, atol=1e-5)
+    assert np.abs(chances[..., 1] - truth).max() < 0.05
+    assert np.allclose(np.exp(fit_mixture(np.zeros(tally.size))).reshape(-1, 2).sum(axis=1), 1, atol=1e-5)
+
+
+def test_repeated_rows_count_once_each(texts):
+    """Two rows with one id keep their own tokens, also the words that are not among the most common."""
+    rows = texts(["a b c", "a b"]).withColumn("doc_id", F.lit(7))
+    found = language_scores(rows, F.lit(True)).collect()
+    assert sorted((r["doc_id"], r["n_tokens"], r["n_known"]) for r in found) == [(7, 3, 3), (7, 4, 4)]
 
 
 def test_every_text_has_an_end():
