@@ -14,6 +14,9 @@ from roadspeed.sinks.tables import stored
 
 #: No box is cut into more cells than this along one side, however large it is.
 MOST_CELLS = 512
+EARTH_RADIUS_MILES = 3958.76
+#: Drives last whole multiples of this part of a minute, so that sums are exact in any order.
+MINUTE_PARTS = float(1 << 40)
 
 
 def adjoining_regions(boxes: DataFrame) -> DataFrame:
@@ -74,3 +77,47 @@ def congestion_zones(series: DataFrame, boxes: DataFrame, below: float = CONGEST
     zoned = slow.join(found, ["point_ts", "_region_id"], "left").withColumn("zone_id", F.coalesce("zone_id", "_region_id"))
     sizes = zoned.groupBy("point_ts", "zone_id").agg(F.count("*").alias("zone_regions"))
     return zoned.join(sizes, ["point_ts", "zone_id"]).select("point_ts", "_region_id", "zone_id", "zone_regions")
+
+
+def drives(boxes: DataFrame, speeds: DataFrame) -> DataFrame:
+    """Drives between adjoining regions, both ways: ``from_id, to_id, minutes``.
+
+    A drive leads from one box's centre to the other's along the great circle, half of it at each
+    region's speed (``_region_id, speed``, miles per hour).  Regions without a speed above 0, and those
+    with different boxes, take no part.
+    """
+    edges = ["north", "west", "south", "east"]
+    one = F.lit(True)
+    for edge in edges:
+        one = one & (F.min(edge) == F.max(edge))
+    single = boxes.groupBy("_region_id").agg(*[F.min(e).alias(e) for e in edges], one.alias("one")).where("one").drop("one")
+    taking = stored(single.join(speeds.where(F.col("speed") > 0), "_region_id"), "regions")
+    half = lambda low, high: F.radians((F.col(low) + F.col(high)) / 2)
+    centres = taking.select("_region_id", half("south", "north").alias("lat"), half("west", "east").alias("lon"), "speed")
+    side = lambda name: centres.select(F.col("_region_id").alias(name), F.struct("lat", "lon", "speed").alias(f"{name}_at"))
+    pairs = adjoining_regions(taking).join(side("left"), "left").join(side("right"), "right")
+    a, b = F.col("left_at"), F.col("right_at")
+    chord = F.pow(F.sin((a.lat - b.lat) / 2), 2) + F.cos(a.lat) * F.cos(b.lat) * F.pow(F.sin((a.lon - b.lon) / 2), 2)
+    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    minutes = F.rint((miles / 2 / a.speed + miles / 2 / b.speed) * 60 * MINUTE_PARTS) / MINUTE_PARTS
+    timed = pairs.select("left", "right", minutes.alias("minutes"))
+    return timed.toDF("from_id", "to_id", "minutes").unionAll(timed.select("right", "left", "minutes"))
+
+
+def travel_times(boxes: DataFrame, speeds: DataFrame) -> DataFrame:
+    """The shortest time between any two different regions that drives connect: ``from_id, to_id, minutes``.
+
+    Each round lengthens only the ways that the round before found or shortened, by one drive.  It ends when
+    none gets shorter, after as many rounds as the longest of the shortest ways has drives.
+    """
+    steps = stored(drives(boxes, speeds), "drives")
+    onward = steps.select(F.col("from_id").alias("to_id"), F.col("to_id").alias("next"), F.col("minutes").alias("more"))
+    best = new = steps
+    while not new.isEmpty():
+        longer = (new.join(onward, "to_id").where(F.col("from_id") != F.col("next"))
+                  .groupBy("from_id", F.col("next").alias("to_id")).agg(F.min(F.col("minutes") + F.col("more")).alias("minutes")))
+        known = best.withColumnRenamed("minutes", "known")
+        new = stored(longer.join(known, ["from_id", "to_id"], "left").where(
+            F.col("known").isNull() | (F.col("minutes") < F.col("known"))).drop("known"), "shorter-ways")
+        best = stored(best.unionByName(new).groupBy("from_id", "to_id").agg(F.min("minutes").alias("minutes")), "travel-times")
+    return best

@@ -71,3 +71,41 @@ def attributes_by_day(history: DataFrame, versions: DataFrame) -> DataFrame:
              & (F.col("valid_to").isNull() | (F.col("_day") < F.col("valid_to"))))
     return rows.join(bounded_broadcast(by_month), holds, "left").select(
         *history.columns, *[F.col("_new_" + c).alias(c) for c in ATTRIBUTES])
+
+
+def register_effects(register: DataFrame) -> DataFrame:
+    """What each register entry changed when it took effect, entries taking effect by ``entry_id``.
+
+    An entry sets a region's attributes from ``valid_from`` until before ``valid_to``, the next day
+    that an earlier entry of the region states (NULL: for good).  ``differs`` tells whether other
+    attributes, or none, held on those days just before.  Entries meet the region's stated days, of which
+    the calendar allows only so many, never all other entries.
+    """
+    register = register.select("entry_id", "_region_id", "valid_from", F.struct(*ATTRIBUTES).alias("now")).distinct()
+    days = register.groupBy("_region_id", F.col("valid_from").alias("_day")).agg(F.min("entry_id").alias("_first"))
+    stated = lambda when: F.when((F.col("_first") < F.col("entry_id")) & when, F.col("_day"))
+    placed = register.join(days, "_region_id", "left").groupBy("entry_id", "_region_id", "valid_from", "now").agg(
+        F.min(stated(F.col("_day") > F.col("valid_from"))).alias("valid_to"),
+        F.max(stated(F.col("_day") <= F.col("valid_from"))).alias("_day"))
+    # On the day that it takes over from, an entry finds the last one recorded before itself.
+    asking = placed.withColumn("_asks", F.lit(True)).withColumn("_known", F.lit(None).cast(register.schema["now"].dataType))
+    telling = register.select("entry_id", "_region_id", F.col("valid_from").alias("_day"), F.col("now").alias("_known"), F.lit(False).alias("_asks"))
+    recorded = Window.partitionBy("_region_id", "_day").orderBy("entry_id", F.desc("_asks"))
+    found = asking.unionByName(telling, allowMissingColumns=True).withColumn(
+        "_before", F.last("_known", ignorenulls=True).over(recorded.rowsBetween(Window.unboundedPreceding, 0)))
+    return found.where("_asks").select(
+        "entry_id", "_region_id", "valid_from", "valid_to",
+        (F.col("_day").isNull() | ~F.col("now").eqNullSafe(F.col("_before"))).alias("differs"))
+
+
+def register_corrections(register: DataFrame, history: DataFrame) -> DataFrame:
+    """Per register entry, the history ``readings`` whose attributes it set, and those that it ``changed``.
+
+    History is counted by region and day first; readings whose time does not read count nowhere.
+    """
+    daily = history.groupBy(F.col("_REGION_ID").alias("_id"), F.to_date(parse_history_time(F.col("TIME"))).alias("_day")).count()
+    holds = ((F.col("_region_id") == F.col("_id")) & (F.col("valid_from") <= F.col("_day"))
+             & (F.col("valid_to").isNull() | (F.col("_day") < F.col("valid_to"))))
+    counted = register_effects(register).join(daily, holds, "left").groupBy("entry_id", "_region_id", "valid_from", "differs").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("readings"))
+    return counted.select("entry_id", "_region_id", "readings", F.when(F.col("differs"), F.col("readings")).otherwise(0).alias("changed"))

@@ -148,6 +148,12 @@ def history_load_id() -> Column:
     return F.concat(F.lit("history-"), F.substring(F.sha2(F.col("file_name"), 256), 1, 24)).alias(tables.LOAD_ID)
 
 
+def _replace_in_main(aligned: DataFrame, wh: Warehouse, loads: set[str]) -> None:
+    """Put complete rows into main and the others into quarantine, in place of what both held of these loads."""
+    tables.replace_loads(regions.main_quarantine(aligned), wh.rejects("history_rows"), loads)
+    tables.replace_loads(regions.main_ready(aligned).select(*MAIN_COLUMNS, tables.LOAD_ID), wh.main, loads)
+
+
 def _history_to_main(spark: SparkSession, lines: DataFrame, wh: Warehouse,
                      attributed: Callable[[DataFrame], DataFrame]) -> set[str]:
     """Load whole history files into history and main, each line once; returns their loads.
@@ -162,9 +168,7 @@ def _history_to_main(spark: SparkSession, lines: DataFrame, wh: Warehouse,
     tables.replace_loads(rows, wh.history, loads)
     # Widening: rows written with five columns read NULL in the four new ones.
     wide = tables.read_table(spark, wh.history, HISTORY_WIDE, load_ids=sorted(loads), keep_load_id=True)
-    aligned = attributed(wide)
-    tables.replace_loads(regions.main_quarantine(aligned), wh.rejects("history_rows"), loads)
-    tables.replace_loads(regions.main_ready(aligned).select(*MAIN_COLUMNS, tables.LOAD_ID), wh.main, loads)
+    _replace_in_main(attributed(wide), wh, loads)
     # Commit: from here on the files count as loaded.
     (lines.select("file_name", history_load_id().alias("history_load")).distinct()
      .write.mode("append").parquet(wh.manifest))
@@ -210,11 +214,39 @@ def dated_backfill(spark: SparkSession, register: DataFrame, lines: DataFrame, w
     create_tables(spark, wh)
     tables.replace_table(versions.lookup_versions(register), wh.lookup_versions)
     valid = tables.read_table(spark, wh.lookup_versions, versions.LOOKUP_VERSIONS, partitioned=False)
-    loads = _history_to_main(spark, lines, wh, lambda wide: regions.align_history(
-        versions.attributes_by_day(wide.drop(*regions.ENRICHED_COLUMNS), valid), keep=[tables.LOAD_ID]))
+    loads = _history_to_main(spark, lines, wh, lambda wide: _dated(wide, valid))
     return tables.read_table(spark, wh.main, MAIN, load_ids=sorted(loads))
 
 
+def _dated(wide: DataFrame, valid: DataFrame) -> DataFrame:
+    """History rows as rows of main, with the attributes valid on their own day."""
+    return regions.align_history(versions.attributes_by_day(wide.drop(*regions.ENRICHED_COLUMNS), valid), keep=[tables.LOAD_ID])
+
+
+def correct_history(spark: SparkSession, register: DataFrame, wh: Warehouse) -> set[str]:
+    """Bring the history in main in line with ``register`` after entries were added or corrected.
+
+    Only files with a reading whose attributes differ from those of the last run are written again,
+    from the history table: readings that became complete move from quarantine to main, incomplete ones
+    the other way, and live rows stay as they are.  Returns the loads rewritten, none in a rerun.  The
+    kept versions change last, so an interrupted run is made good by the next one.
+    """
+    create_tables(spark, wh)
+    tables.ensure_table(spark, wh.lookup_versions, versions.LOOKUP_VERSIONS, partitioned=False)
+    before = tables.read_table(spark, wh.lookup_versions, versions.LOOKUP_VERSIONS, partitioned=False)
+    now = tables.stored(versions.lookup_versions(register), "versions")
+    wide = tables.read_table(spark, wh.history, HISTORY_WIDE, keep_load_id=True)
+    rows = versions.attributes_by_day(wide.select("_REGION_ID", "TIME", tables.LOAD_ID), before)
+    rows = rows.select("_REGION_ID", "TIME", tables.LOAD_ID, F.struct(*versions.ATTRIBUTES).alias("before"))
+    moved = versions.attributes_by_day(rows, now).where(~F.col("before").eqNullSafe(F.struct(*versions.ATTRIBUTES)))
+    # One id per file.
+    loads = {row[0] for row in moved.select(tables.LOAD_ID).distinct().collect()}
+    if loads:
+        _replace_in_main(_dated(wide.where(F.col(tables.LOAD_ID).isin(sorted(loads))), now), wh, loads)
+    tables.replace_table(now, wh.lookup_versions)
+    return loads
+
+
 def history_files_load(spark: SparkSession, path: str, wh: Warehouse) -> DataFrame:
     """Load a folder of raw delimited files into history; returns the accepted rows.
 

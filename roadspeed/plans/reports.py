@@ -125,6 +125,12 @@ def congestion_zones(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_map.congestion_zones(speed_series(spark, folder), regions.bbox_numeric(I.lookup(spark, folder)))
 
 
+def travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortest travel time between all regions that connect on the map, at their usual speeds."""
+    usual = history_stats.usable(I.history(spark, folder)).groupBy(F.col("_REGION_ID").alias("_region_id")).agg(F.avg("SPEED").alias("speed"))
+    return traffic_map.travel_times(regions.bbox_numeric(I.lookup(spark, folder)), usual)
+
+
 def live_vs_history_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each live reading beside its region's weekday-hour history profile."""
     prof = history_stats.hourly_speed_profile(I.history(spark, folder))
@@ -243,6 +249,18 @@ def history_backfill_dated(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.dated_backfill(spark, src_tables.region_register(spark, folder), I.history_lines(spark, folder), wh)
 
 
+def register_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """How many history readings each register entry set and changed, with main's history brought in line.
+
+    History is loaded before the register is known, so all of it waits in quarantine until the entries arrive.
+    """
+    wh = backfill.Warehouse(new_work_dir(spark, "corrected"))
+    register = src_tables.region_register(spark, folder)
+    backfill.dated_backfill(spark, register.limit(0), I.history_lines(spark, folder), wh)
+    backfill.correct_history(spark, register, wh)
+    return versions.register_corrections(register, tables.read_table(spark, wh.history, HISTORY))
+
+
 def history_to_main(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched history aligned to main by name and appended; returns those rows."""
     return traffic_backfill(spark, folder)
