@@ -38,7 +38,7 @@ END = U64(0x51ED270B27A1F3C5)
 COUNTED = 1 << 16
 VERY_COMMON = 10
 #: Slots for each hashed predictor at one training token; they grow with the fourth root of the tokens.
-SLOTS = 1 << 15
+SLOTS = 30_000
 #: So many times more slots than coded words.
 SLOTS_PER_WORD = 16
 #: Gates: words and spelt bytes, each by depth in the tree (0, 1 to 2, 3 to 6, deeper).
@@ -97,29 +97,32 @@ class Codes(NamedTuple):
 
 def huffman(trees: list[np.ndarray]) -> Codes:
     """Number the symbols and inner nodes of up to two trees, built from their symbols' weights, one after the other."""
-    paths, numbered, gates = [], 0, []
+    steps, sizes, gates, numbered = [], [], [], 0
     for tree, weights in enumerate(trees):
         size = len(weights)
         heap = [(int(w), i) for i, w in enumerate(weights)]
         heapq.heapify(heap)
-        above = [(0, 0)] * (2 * size - 1)
+        above, side = np.zeros(2 * size - 1, np.int64), np.zeros(2 * size - 1, np.int64)
         for node in range(size, 2 * size - 1):
             (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
-            above[left], above[right] = (node, 0), (node, 1)
+            above[left] = above[right] = node
+            side[right] = 1
             heapq.heappush(heap, (a + b, node))
         depths = np.zeros(2 * size - 1, np.int64)
-        for node in range(2 * size - 3, size - 1, -1):
-            depths[node] = depths[above[node][0]] + 1
+        for node in range(2 * size - 3, -1, -1):
+            depths[node] = depths[above[node]] + 1
         gates.append(np.searchsorted([1, 3, 7], depths[size:], "right") + tree * GATES // 2)
-        for symbol in range(size):
-            path, node = [], symbol
-            while node != 2 * size - 2:
-                node, bit = above[node]
-                path.append(2 * (numbered + node - size) + bit)
-            paths.append(np.array(path[::-1], np.int32))
+        # All symbols climb to the root together and fill their paths from the end.
+        path, place, climbing = np.zeros(depths[:size].sum(), np.int32), np.cumsum(depths[:size]) - 1, np.arange(size)
+        while len(climbing):
+            path[place] = 2 * (numbered + above[climbing] - size) + side[climbing]
+            below = above[climbing] != 2 * size - 2
+            climbing, place = above[climbing][below], place[below] - 1
+        steps.append(path)
+        sizes.append(depths[:size])
         numbered += size - 1
-    sizes = np.array([len(p) for p in paths])
-    return Codes(np.cumsum(sizes) - sizes, sizes, np.concatenate(paths), np.concatenate(gates))
+    sizes = np.concatenate(sizes)
+    return Codes(np.cumsum(sizes) - sizes, sizes, np.concatenate(steps), np.concatenate(gates))
 
 
 class Decisions(NamedTuple):

@@ -80,7 +80,9 @@ def task_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray],
             count(batch, total)
         for i in range(0, size, _SLICE):
             if total[i:i + _SLICE].any():
-                yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [total[i:i + _SLICE].tobytes()]})
+                # All lowest bytes first: the other ones are mostly zero and shrink to nothing in the shuffle.
+                planes = total[i:i + _SLICE].view(np.uint8).reshape(-1, 4).T.tobytes()
+                yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [planes]})
 
     found = rows.mapInArrow(partial, "slice long, counts binary")
     return found.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_TOGETHER))
@@ -95,15 +97,20 @@ def counter_slices(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray]
     tasks' vectors. The driver gets one vector, a few slices at a time; slices of zeros are left out.
     """
 
-    def add(kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def from_planes(counts: bytes) -> np.ndarray:
+        return np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(4, -1).T).view(np.int32)[:, 0].astype(np.int64)
+
+    def from_total(counts: bytes) -> np.ndarray:
+        return np.frombuffer(counts, np.int64)
+
+    def add(read: Callable[[bytes], np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
         def added(frame: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(counts, kind).astype(np.int64) for counts in frame["counts"])
-            return pd.DataFrame({"slice": frame["slice"][:1], "counts": [total.tobytes()]})
+            return pd.DataFrame({"slice": frame["slice"][:1], "counts": [sum(map(read, frame["counts"])).tobytes()]})
         return added
 
     schema = "slice long, counts binary"
-    groups = task_counters(rows, count, size).groupBy("slice", "tasks").applyInPandas(add(np.int32), schema)
-    for part in groups.groupBy("slice").applyInPandas(add(np.int64), schema).toLocalIterator():
+    groups = task_counters(rows, count, size).groupBy("slice", "tasks").applyInPandas(add(from_planes), schema)
+    for part in groups.groupBy("slice").applyInPandas(add(from_total), schema).toLocalIterator():
         yield part["slice"], np.frombuffer(part["counts"], np.int64)
 
 
