@@ -196,7 +196,7 @@ class Coder(NamedTuple):
         return Decisions(steps & 1, (nodes, *slots), rows[new], (ends - sizes)[new])
 
 
-def slot_states(coder: Coder, first: int, seen: np.ndarray) -> np.ndarray:
+def slot_states(gates: np.ndarray, first: int, seen: np.ndarray) -> np.ndarray:
     """What the counts of 0 and 1 say in slots ``first`` onwards, a byte each: the rounded chance of a 1, with the
     gate of a place in the trees or a context's evidence.
 
@@ -205,7 +205,7 @@ def slot_states(coder: Coder, first: int, seen: np.ndarray) -> np.ndarray:
     total = seen.sum(axis=1)
     angle = np.arcsin(np.sqrt((seen[:, 1] + 0.4) / (total + 0.8))) * (2 / np.pi)
     states = np.searchsorted(EVIDENCE, total, "right") * LEVELS + (angle * LEVELS).astype(np.int64)
-    gates = coder.codes.gates[first:first + len(seen)]
+    gates = gates[first:first + len(seen)]
     states[:len(gates)] = gates * PLACE_LEVELS + (angle[:len(gates)] * PLACE_LEVELS).astype(np.int64)
     return states.astype(np.uint8)
 
@@ -295,12 +295,17 @@ def train_mixture(docs: DataFrame, counts: DataFrame, tokens_seen: int) -> Mixtu
             for slots in found.slots:
                 np.add.at(total, slots * 4 + outcomes, np.int32(1))
 
-    # What the second half's counts say, the first half's, and both together; the counts pass through in slices.
-    states = np.repeat(slot_states(coder, 0, np.zeros((coder.slots(), 2), np.int8))[None], 3, axis=0)
-    for start, counted in counter_slices(halves, count_bits, 4 * coder.slots()):
-        first, seen = start // 4, counted.reshape(-1, 2, 2)
-        for row, chosen in zip(states, (seen[:, 1], seen[:, 0], seen.sum(axis=1)), strict=True):
-            row[first:first + len(seen)] = slot_states(coder, first, chosen)
+    gates = codes.gates
+
+    def three_states(start: int, counted: np.ndarray) -> np.ndarray:
+        """What the second half's counts say, the first half's, and both together."""
+        seen = counted.reshape(-1, 2, 2)
+        return np.stack([slot_states(gates, start // 4, chosen) for chosen in (seen[:, 1], seen[:, 0], seen.sum(axis=1))])
+
+    states = np.repeat(slot_states(gates, 0, np.zeros((coder.slots(), 2), np.int8))[None], 3, axis=0)
+    for start, found in counter_slices(halves, count_bits, 4 * coder.slots(), three_states):
+        part = np.frombuffer(found, np.uint8).reshape(3, -1)
+        states[:, start // 4:start // 4 + part.shape[1]] = part
     others = docs.sparkSession.sparkContext.broadcast(states[:2])
 
     def tally_states(batch: pa.RecordBatch, total: np.ndarray) -> None:

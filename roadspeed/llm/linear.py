@@ -88,37 +88,37 @@ def task_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray],
     return found.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_TOGETHER))
 
 
-def counter_slices(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int
-                   ) -> Iterator[tuple[int, np.ndarray]]:
-    """Sum a vector of ``size`` counters over all rows, returned as slices, each with its start; ``count`` adds a batch's rows.
+def counter_slices(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int,
+                   finish: Callable[[int, np.ndarray], np.ndarray] = lambda first, total: total) -> Iterator[tuple[int, bytes]]:
+    """Sum a vector of ``size`` counters over all rows; ``count`` adds a batch's rows to it.
 
     Every task fills a vector of its own. The vectors are cut into slices and summed slice by slice
     on the executors, first over groups of tasks and then over the groups, so that no worker holds all
-    tasks' vectors. The driver gets one vector, a few slices at a time; slices of zeros are left out.
+    tasks' vectors. The driver gets what ``finish`` makes of each slice and its start, a few slices at a
+    time; slices of zeros are left out.
     """
 
     def from_planes(counts: bytes) -> np.ndarray:
         return np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(4, -1).T).view(np.int32)[:, 0].astype(np.int64)
 
-    def from_total(counts: bytes) -> np.ndarray:
-        return np.frombuffer(counts, np.int64)
+    def add_tasks(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"slice": frame["slice"][:1], "counts": [sum(map(from_planes, frame["counts"])).tobytes()]})
 
-    def add(read: Callable[[bytes], np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def added(frame: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({"slice": frame["slice"][:1], "counts": [sum(map(read, frame["counts"])).tobytes()]})
-        return added
+    def add_groups(frame: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, np.int64) for counts in frame["counts"])
+        return pd.DataFrame({"slice": frame["slice"][:1], "counts": [finish(int(frame["slice"].iloc[0]), total).tobytes()]})
 
     schema = "slice long, counts binary"
-    groups = task_counters(rows, count, size).groupBy("slice", "tasks").applyInPandas(add(from_planes), schema)
-    for part in groups.groupBy("slice").applyInPandas(add(from_total), schema).toLocalIterator():
-        yield part["slice"], np.frombuffer(part["counts"], np.int64)
+    groups = task_counters(rows, count, size).groupBy("slice", "tasks").applyInPandas(add_tasks, schema)
+    for part in groups.groupBy("slice").applyInPandas(add_groups, schema).toLocalIterator():
+        yield part["slice"], part["counts"]
 
 
 def summed_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
-    """The whole vector that ``counter_slices`` returns."""
+    """The whole vector of ``counter_slices``."""
     total = np.zeros(size, np.int64)
     for first, counts in counter_slices(rows, count, size):
-        total[first:first + len(counts)] = counts
+        total[first:first + len(counts) // 8] = np.frombuffer(counts, np.int64)
     return total
 
 
