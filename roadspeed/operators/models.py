@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -99,69 +100,75 @@ def profile_similarity(vectors: DataFrame, k: int = 5, tile_rows: int = 512) ->
 
 # ---------------------------------------------------------------- k-means
 
-def _sq_dist(vec, centre: list[float]):
-    c = F.array(*[F.lit(float(x)) for x in centre])
-    return F.aggregate(F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                       lambda acc, x: acc + x)
+def _nearest(profiles: pd.Series, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The profiles as a matrix, each one's nearest centre (ties to the smaller index) and its squared distance."""
+    points = np.vstack(profiles.to_numpy())
+    distances = ((points[:, None, :] - centres) ** 2).sum(axis=2)
+    return points, distances.argmin(axis=1), distances.min(axis=1)
 
 
-def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Nearest centre per point (ties to the smaller index) and its squared distance."""
-    dists = F.array(*[F.struct(_sq_dist(F.col("profile"), c).alias("d"), F.lit(i).alias("i"))
-                      for i, c in enumerate(centres)])
-    best = F.array_min(dists)
-    return points.select("_REGION_ID", "profile", best["i"].alias("cluster"),
-                         best["d"].alias("distance"))
-
-
-def _means(assigned: DataFrame) -> dict[int, list[float]]:
-    cells = (assigned.select("cluster", F.posexplode("profile").alias("h", "v"))
-             .groupBy("cluster", "h").agg(F.avg("v").alias("m"))
-             .groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("h", "m"))).alias("c"))
-             .collect())
-    return {r["cluster"]: [x["m"] for x in r["c"]] for r in cells}
+def _round(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Members and sums of each centre's cluster, and the profile farthest from its centre (ties to the smaller id).
 
+    Every task returns one row.
+    """
 
-def kmeans(points: DataFrame, k: int = 8, max_iter: int = 200) -> DataFrame:
+    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sizes, sums, far = np.zeros(len(centres), np.int64), np.zeros(centres.shape), []
+        for frame in frames:
+            found, cluster, distance = _nearest(frame["profile"], centres)
+            sizes += np.bincount(cluster, minlength=len(centres))
+            np.add.at(sums, cluster, found)
+            ids = frame["_REGION_ID"].to_numpy()
+            i = np.lexsort((ids, -distance))[0]
+            far.append((-distance[i], ids[i], found[i]))
+        if far:
+            distance, region, profile = min(far, key=lambda f: f[:2])
+            yield pd.DataFrame({"sizes": [sizes], "sums": [sums.ravel()], "distance": [distance], "region": [region], "profile": [profile]})
+
+    rows = points.mapInPandas(tally, "sizes array<long>, sums array<double>, distance double, region long, profile array<double>").collect()
+    far = min(rows, key=lambda r: (r["distance"], r["region"]))
+    return (np.sum([r["sizes"] for r in rows], axis=0), np.sum([r["sums"] for r in rows], axis=0).reshape(centres.shape),
+            np.array(far["profile"]))
+
+
+def kmeans(points: DataFrame, k: int = 8) -> DataFrame:
     """Lloyd's k-means to a fixed point over ``(_REGION_ID, profile)``.
 
-    Only the ``k`` centres travel to the driver between iterations.  Start:
-    farthest-point seeding from the smallest id.  An emptied cluster is
-    reseeded with the point farthest from its centre.  Stops when the centres
-    no longer move, so every centre is the mean of its members and every
-    point's centre is a nearest one.
+    Only the ``k`` centres, and one row of sums per task, travel between
+    iterations.  Start: farthest-point seeding from the smallest id.  An emptied
+    cluster is reseeded with the point farthest from its centre.  Stops when the
+    centres no longer move, so every centre is the mean of its members and every
+    point's centre is a nearest one.  That always happens, since each round brings
+    the points closer to their centres, but the number of rounds grows with the points.
+
+    The points are checkpointed: sums over rows in another order would differ in their
+    last digits, and centres that never repeat exactly would seem to move for ever.
     """
-    points = points.select("_REGION_ID", "profile").cache()
-    n = points.count()
-    k = min(k, n)
+    from roadspeed.session import checkpoint_root
+
+    checkpoint_root(points.sparkSession)
+    points = points.select("_REGION_ID", "profile").checkpoint(eager=True)
+    k = min(k, points.count())
     if k == 0:
         return points.select("_REGION_ID", F.lit(0).alias("cluster"),
                              F.lit(0.0).alias("distance"), F.col("profile").alias("centre"))
-    first = points.orderBy("_REGION_ID").first()
-    centres = [list(first["profile"])]
+    centres = np.array([points.orderBy("_REGION_ID").first()["profile"]])
     while len(centres) < k:
-        far = _assign(points, centres).orderBy(F.desc("distance"), "_REGION_ID").first()
-        centres.append(list(far["profile"]))
-    for _ in range(max_iter):
-        assigned = _assign(points, centres).cache()
-        means = _means(assigned)
-        new = []
-        for i in range(k):
-            if i in means:
-                new.append(means[i])
-            else:
-                far = assigned.orderBy(F.desc("distance"), "_REGION_ID").first()
-                new.append(list(far["profile"]))
-        assigned.unpersist()
-        if new == centres:
-            break
-        centres = new
-    else:
-        raise RuntimeError(f"k-means still moved after {max_iter} rounds; raise max_iter")
-    final = _assign(points, centres)
-    table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    return final.select("_REGION_ID", F.col("cluster").cast("int"), "distance",
-                        F.element_at(table, F.col("cluster") + 1).alias("centre"))
+        centres = np.vstack([centres, _round(points, centres)[2]])
+    seen = set()
+    while centres.tobytes() not in seen:
+        seen.add(centres.tobytes())
+        sizes, sums, far = _round(points, centres)
+        centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], far)
+
+    def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            _, cluster, distance = _nearest(frame["profile"], centres)
+            yield pd.DataFrame({"_REGION_ID": frame["_REGION_ID"], "cluster": cluster, "distance": distance,
+                                "centre": list(centres[cluster])})
+
+    return points.mapInPandas(assign, "_REGION_ID long, cluster int, distance double, centre array<double>")
 
 
 # ---------------------------------------------------------------- speed and congestion

@@ -57,3 +57,13 @@ def test_forecast_and_classifier_laws(spark, data_root):
     a_model = models.auc(scored.withColumnRenamed("probability", "score"))
     a_base = models.auc(models.baseline_congestion_scores(rows))
     assert a_model >= a_base - 0.02
+
+
+def test_kmeans_goes_on_until_nothing_moves(spark):
+    """Evenly filled lines need more rounds the more points they hold; this one needs over 200."""
+    points = spark.range(6000).select(F.col("id").alias("_REGION_ID"), F.array(F.sqrt("id")).alias("profile"))
+    rows = models.kmeans(points, k=16).toPandas()
+    value, centre = np.sqrt(rows["_REGION_ID"].to_numpy()), np.array([c[0] for c in rows["centre"]])
+    means = rows.assign(value=value).groupby("cluster")["value"].transform("mean")
+    assert rows["cluster"].nunique() == 16 and np.allclose(means, centre, rtol=1e-9)
+    assert (np.abs(value - centre) <= np.abs(value[:, None] - np.unique(centre)).min(axis=1) + 1e-9).all()
