@@ -58,21 +58,18 @@ def _tile_top(k: int):
         qid = q["_REGION_ID"].to_numpy()
         cid = c["_REGION_ID"].to_numpy()
         corr[qid[:, None] == cid[None, :]] = -np.inf
-        out_q, out_c, out_v = [], [], []
-        for i in range(len(qid)):
-            row = corr[i]
-            # order: corr descending, then smaller partner id
-            order = np.lexsort((cid, -row))[:k]
-            for j in order:
-                if np.isfinite(row[j]):
-                    out_q.append(qid[i])
-                    out_c.append(cid[j])
-                    out_v.append(float(row[j]))
-        return pd.DataFrame({"_REGION_ID": out_q, "partner_id": out_c, "corr": out_v})
+        # Few candidates reach a region's k-th best correlation; only those are sorted: by correlation, then smaller partner id.
+        least = np.partition(corr, -k, axis=1)[:, -k] if len(cid) > k else np.full(len(qid), -np.inf)
+        row, col = np.nonzero((corr >= least[:, None]) & np.isfinite(corr))
+        order = np.lexsort((cid[col], -corr[row, col], row))
+        row, col = row[order], col[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, col = row[best], col[best]
+        return pd.DataFrame({"_REGION_ID": qid[row], "partner_id": cid[col], "corr": corr[row, col]})
     return top
 
 
-def profile_similarity(vectors: DataFrame, k: int = 5, tile_rows: int = 512) -> DataFrame:
+def profile_similarity(vectors: DataFrame, k: int = 5, tile_rows: int = 4096) -> DataFrame:
     """For each region, the ``k`` partners with the highest profile correlation.
 
     Exact, and computed in tiles: regions are hashed into blocks, each

@@ -67,3 +67,11 @@ def test_kmeans_goes_on_until_nothing_moves(spark):
     means = rows.assign(value=value).groupby("cluster")["value"].transform("mean")
     assert rows["cluster"].nunique() == 16 and np.allclose(means, centre, rtol=1e-9)
     assert (np.abs(value - centre) <= np.abs(value[:, None] - np.unique(centre)).min(axis=1) + 1e-9).all()
+
+
+def test_similarity_sends_each_region_to_few_tiles(spark):
+    """1,500 made-up regions fit in one tile, so none is copied; equal correlations go by the smaller id."""
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.when(h == F.col("id") % 3, 2.0).otherwise(1.0))
+    found = models.profile_similarity(spark.range(1500).select(F.col("id").alias("_REGION_ID"), hours.alias("profile")))
+    assert "sequence(0, 0" in found._jdf.queryExecution().analyzed().toString()
+    assert [r.partner_id for r in found.where("_REGION_ID = 3").orderBy("rank").collect()] == [0, 6, 9, 12, 15]
