@@ -7,7 +7,7 @@ exponents, digit grouping and empty text are not numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
@@ -30,3 +30,15 @@ def strip_bom_cr(text: Column) -> Column:
         .otherwise(text)
     return F.when(no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)) \
         .otherwise(no_bom)
+
+
+def with_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once for each row, however many later steps use them.
+
+    Spark copies a column's expression into every filter and column that uses it, so a
+    parsed line would be split and checked again for each of its fields.  What a generator
+    returns is not copied.
+    """
+    values = F.struct(*[c.alias(name) for name, c in columns.items()])
+    kept = [c for c in df.columns if c not in columns]
+    return df.select(*kept, F.inline(F.array(values)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadspeed.functions.text import with_once
 from roadspeed.functions.times import history_year, iso_dow, parse_history_time
 
 
@@ -22,7 +23,7 @@ def usable(history: DataFrame) -> DataFrame:
 
 def with_time(history: DataFrame) -> DataFrame:
     """Adds ``ts`` and drops rows whose TIME does not read."""
-    return (history.withColumn("ts", parse_history_time(F.col("TIME")))
+    return (with_once(history, ts=parse_history_time(F.col("TIME")))
             .where(F.col("ts").isNotNull()))
 
 

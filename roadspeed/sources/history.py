@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadspeed.functions.text import as_double, as_long, strip_bom_cr
+from roadspeed.functions.text import as_double, as_long, strip_bom_cr, with_once
 from roadspeed.operators.joins import bounded_broadcast
 from roadspeed.schemas import HISTORY_COLUMNS
 
@@ -51,15 +51,13 @@ def split_fields(lines: DataFrame) -> DataFrame:
     Adds ``text`` (cleaned line), ``fields`` and ``n_fields``.
     """
     delims = bounded_broadcast(file_headers(lines).select("file_name", "delimiter"))
-    text = strip_bom_cr(F.col("line"))
-    data = (lines.where(F.col("line_no") > 0)
-            .withColumn("text", text)
+    data = (with_once(lines.where(F.col("line_no") > 0), text=strip_bom_cr(F.col("line")))
             .where(F.col("text") != ""))
     joined = data.join(delims, "file_name", "left")
     delim = F.coalesce(F.col("delimiter"), F.lit(","))
     fields = F.when(delim == ";", F.split(F.col("text"), ";", -1)) \
         .otherwise(F.split(F.col("text"), ",", -1))
-    return (joined.withColumn("fields", fields)
+    return (with_once(joined, fields=fields)
             .withColumn("n_fields", F.size("fields").cast("int"))
             .drop("delimiter"))
 
@@ -79,12 +77,11 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     split = split_fields(lines)
     typed = _typed(F.col("fields"))
     five = F.col("n_fields") == 5
-    flags = [F.when(typed[name].isNull(), F.lit(name)) for name in HISTORY_COLUMNS]
+    checked = with_once(split, **{n: F.when(five, c) for n, c in typed.items()})
+    flags = [F.when(F.col(name).isNull(), F.lit(name)) for name in HISTORY_COLUMNS]
     bad = F.when(five, F.array_sort(F.array_compact(F.array(*flags)))) \
         .otherwise(F.array().cast("array<string>"))
-    out = split.select("file_name", "line_no", "line", "n_fields",
-                       *[F.when(five, c).alias(n) for n, c in typed.items()],
-                       bad.alias("bad_fields"))
+    out = checked.select("file_name", "line_no", "line", "n_fields", *HISTORY_COLUMNS, bad.alias("bad_fields"))
     ok = five
     for name in HISTORY_COLUMNS:
         ok = ok & F.col(name).isNotNull()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from roadspeed.operators import history_stats
 from roadspeed.sources import history as hist
 from tests import brute
 
@@ -64,3 +65,11 @@ def test_table_matches_reference(spark, data_root):
     got = Counter(tuple(r) for r in hist.history_rows(lines).collect())
     ok, _ = brute.history_rows([tuple(r) for r in lines.collect()])
     assert got == ok
+
+
+def test_lines_are_parsed_once(spark):
+    """However many columns and filters use a line's fields and time, each is worked out in one place."""
+    rows = history_stats.hourly_speed_profile(hist.history_rows(spark.createDataFrame(LINES, SCHEMA)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2     # one for each delimiter
+    assert plan.count("try_make_timestamp") + plan.count("make_timestamp_ntz") <= 2
