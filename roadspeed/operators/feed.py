@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
+from roadspeed.functions.text import with_once
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def parsed_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     out = messages
     if "text" not in messages.columns:
-        out = out.withColumn("text", P.decode_utf8(F.col("value")))
-    out = (out.withColumn("items", P.strict_array(F.col("text")))
+        out = with_once(out, text=P.decode_utf8(F.col("value")))
+    out = (with_once(out, items=P.strict_array(F.col("text")))
            .withColumn("message_ok", F.col("items").isNotNull()))
     return out if keep_value or "value" not in out.columns else out.drop("value")
 
@@ -68,14 +69,14 @@ def elements(messages: DataFrame, with_text: bool = False) -> DataFrame:
 def with_field_strings(items: DataFrame) -> DataFrame:
     """Adds ``s_<field>`` text columns, read once from each element variant."""
     strings = P.field_strings(F.col("item"))
-    return items.select("*", *[c.alias("s_" + name) for name, c in strings.items()])
+    return with_once(items, **{"s_" + name: c for name, c in strings.items()})
 
 
 def typed_items(messages: DataFrame, with_text: bool = False) -> DataFrame:
     """Elements with field texts and a ``record_ok`` flag."""
     items = with_field_strings(elements(messages, with_text=with_text))
     typed = P.typed_fields(P.string_columns())
-    return items.withColumn("record_ok", F.col("is_object") & P.all_fields_ok(typed))
+    return with_once(items, record_ok=F.col("is_object") & P.all_fields_ok(typed))
 
 
 def accepted_readings(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadspeed.functions.text import with_once
 from roadspeed.functions.times import (EPOCH_TEXT, floor_seconds, iso_dow, ltz_epoch_micros,
                                        ntz_epoch_micros, parse_history_time, parse_live_time)
 from roadspeed.operators import sequence
@@ -30,10 +31,10 @@ def main_union(live: DataFrame, backfill: DataFrame) -> DataFrame:
 
 def normalize_times(live: DataFrame, backfill: DataFrame) -> DataFrame:
     """Main rows with ``source`` (live or history) and the parsed ``reading_ts``."""
-    lv = live.select(F.lit("live").alias("source"), *MAIN_COLUMNS,
-                     parse_live_time(F.col("_last_updt")).alias("reading_ts"))
-    hs = backfill.select(F.lit("history").alias("source"), *MAIN_COLUMNS,
-                         parse_history_time(F.col("_last_updt")).alias("reading_ts"))
+    lv = with_once(live.select(F.lit("live").alias("source"), *MAIN_COLUMNS),
+                   reading_ts=parse_live_time(F.col("_last_updt")))
+    hs = with_once(backfill.select(F.lit("history").alias("source"), *MAIN_COLUMNS),
+                   reading_ts=parse_history_time(F.col("_last_updt")))
     return lv.unionByName(hs)
 
 
@@ -180,7 +181,7 @@ def speed_anomaly_flags(compared: DataFrame, min_n: int = 5, threshold: float =
 
 def live_records(readings_with_message: DataFrame) -> DataFrame:
     """Adds ``reading_ts`` (live time text read as wall-clock) to live records."""
-    return readings_with_message.withColumn("reading_ts", parse_live_time(F.col("_last_updt")))
+    return with_once(readings_with_message, reading_ts=parse_live_time(F.col("_last_updt")))
 
 
 def current_conditions(records: DataFrame) -> DataFrame:

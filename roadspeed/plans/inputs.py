@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.functions import payloads as P
+from roadspeed.functions.text import with_once
 from roadspeed.functions.times import parse_live_time
 from roadspeed.operators import feed, live_stats, regions
 from roadspeed.schemas import MAIN_COLUMNS
@@ -91,8 +92,8 @@ def distinct_live(spark: SparkSession, folder: str) -> DataFrame:
     Only the live side of the main table matters here, so history is not read.
     """
     live = live_readings(spark, folder)
-    normalized = live.select(F.lit("live").alias("source"), *MAIN_COLUMNS,
-                             parse_live_time(F.col("_last_updt")).alias("reading_ts"))
+    normalized = with_once(live.select(F.lit("live").alias("source"), *MAIN_COLUMNS),
+                           reading_ts=parse_live_time(F.col("_last_updt")))
     return live_stats.distinct_live_readings(normalized)
 
 

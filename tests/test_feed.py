@@ -126,3 +126,10 @@ def test_same_result_however_batched(spark):
     for ids in ([1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]):
         parts.update(tuple(r) for r in feed.accepted_readings(log.where(F.col("message_id").isin(ids))).collect())
     assert parts == whole
+
+
+def test_records_are_read_once(spark):
+    """However many columns and filters use a record's fields, the payload is parsed and each field read in one place."""
+    log = spark.createDataFrame([], "message_id long, publish_time timestamp, value binary")
+    plan = feed.accepted_readings(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("$.current_speed") <= 3
