@@ -7,11 +7,12 @@ each reading the version that holds on its own day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from roadspeed.functions.text import with_once
 from roadspeed.functions.times import parse_history_time
 from roadspeed.operators.joins import bounded_broadcast
 
@@ -46,31 +47,20 @@ def lookup_versions(register: DataFrame) -> DataFrame:
         F.lead("valid_from").over(days).alias("valid_to"))
 
 
-def _month(day: Column) -> Column:
-    return F.year(day) * 12 + F.month(day)
-
-
 def attributes_by_day(history: DataFrame, versions: DataFrame) -> DataFrame:
     """History rows with the region attributes valid on the day of their ``TIME``.
 
     Every row is kept; the attributes are NULL where no version holds or the time does not
-    read.  Rows and versions meet by region and month, so a region with very many readings
-    is spread over its months; all months before the first change of any region count as
-    one, and so do those after the last.
+    read.  A region's versions, of which the calendar allows only so many, travel as one row,
+    so what is broadcast grows with the regions alone.
     """
-    span = versions.select(F.min(_month(F.col("valid_from"))), F.max(_month(F.col("valid_from")))).first()
-    first, last = (span[0] or 0), (span[1] or 0)
-    within = lambda month: F.least(F.greatest(month, F.lit(first)), F.lit(last))
-    until = F.when(F.col("valid_to").isNull(), F.lit(last)).otherwise(within(_month(F.date_sub("valid_to", 1))))
-    by_month = versions.select(
-        F.col("_region_id").alias("_id"), *[F.col(c).alias("_new_" + c) for c in ATTRIBUTES], "valid_from", "valid_to",
-        F.explode(F.sequence(_month(F.col("valid_from")), until)).alias("_month"))
-    rows = history.withColumn("_day", F.to_date(parse_history_time(F.col("TIME"))))
-    rows = rows.withColumn("_at", within(_month(F.col("_day"))))
-    holds = ((F.col("_REGION_ID") == F.col("_id")) & (F.col("_at") == F.col("_month")) & (F.col("valid_from") <= F.col("_day"))
-             & (F.col("valid_to").isNull() | (F.col("_day") < F.col("valid_to"))))
-    return rows.join(bounded_broadcast(by_month), holds, "left").select(
-        *history.columns, *[F.col("_new_" + c).alias(c) for c in ATTRIBUTES])
+    per_region = versions.groupBy(F.col("_region_id").alias("_id")).agg(
+        F.collect_list(F.struct(*ATTRIBUTES, "valid_from", "valid_to")).alias("_versions"))
+    rows = with_once(history, _day=F.to_date(parse_history_time(F.col("TIME"))))
+    joined = rows.join(bounded_broadcast(per_region), F.col("_REGION_ID") == F.col("_id"), "left")
+    holds = lambda v: (v["valid_from"] <= F.col("_day")) & (v["valid_to"].isNull() | (F.col("_day") < v["valid_to"]))
+    found = with_once(joined, _valid=F.get(F.filter("_versions", holds), 0))
+    return found.select(*history.columns, *[F.col("_valid")[c].alias(c) for c in ATTRIBUTES])
 
 
 def register_effects(register: DataFrame) -> DataFrame:

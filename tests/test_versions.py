@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from roadspeed.operators import versions
 from roadspeed.operators.versions import attributes_by_day, lookup_versions
 from roadspeed.plans import backfill, reports
 from roadspeed.schemas import MAIN
@@ -122,3 +123,11 @@ def test_dated_backfill_keeps_or_quarantines_every_row(spark, data_root):
         if None not in found:
             expected[(r.SPEED, r._REGION_ID, *found, r.TIME)] += 1
     assert Counter(tuple(r) for r in reports.history_backfill_dated(spark, folder).collect()) == expected
+
+
+def test_versions_travel_as_one_row_per_region(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(versions, "bounded_broadcast", lambda small: sent.append(small.count()) or small)
+    history = spark.createDataFrame([("07/01/2016 10:00:00 AM", 7)], "TIME string, _REGION_ID long")
+    assert [r._description for r in attributes_by_day(history, lookup_versions(spark.createDataFrame(ENTRIES, REGISTER))).collect()] == ["New"]
+    assert sent == [2]
