@@ -108,16 +108,17 @@ def travel_times(boxes: DataFrame, speeds: DataFrame) -> DataFrame:
     """The shortest time between any two different regions that drives connect: ``from_id, to_id, minutes``.
 
     Each round lengthens only the ways that the round before found or shortened, by one drive.  It ends when
-    none gets shorter, after as many rounds as the longest of the shortest ways has drives.
+    none gets shorter, after as many rounds as the longest of the shortest ways has drives.  Ways meet by
+    shuffles: a broadcast in every round would send the tables through the driver that often.
     """
     steps = stored(drives(boxes, speeds), "drives")
     onward = steps.select(F.col("from_id").alias("to_id"), F.col("to_id").alias("next"), F.col("minutes").alias("more"))
     best = new = steps
     while not new.isEmpty():
-        longer = (new.join(onward, "to_id").where(F.col("from_id") != F.col("next"))
+        longer = (new.join(onward.hint("merge"), "to_id").where(F.col("from_id") != F.col("next"))
                   .groupBy("from_id", F.col("next").alias("to_id")).agg(F.min(F.col("minutes") + F.col("more")).alias("minutes")))
         known = best.withColumnRenamed("minutes", "known")
-        new = stored(longer.join(known, ["from_id", "to_id"], "left").where(
+        new = stored(longer.join(known.hint("merge"), ["from_id", "to_id"], "left").where(
             F.col("known").isNull() | (F.col("minutes") < F.col("known"))).drop("known"), "shorter-ways")
         best = stored(best.unionByName(new).groupBy("from_id", "to_id").agg(F.min("minutes").alias("minutes")), "travel-times")
     return best

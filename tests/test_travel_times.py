@@ -3,6 +3,7 @@
 import math
 import random
 
+from roadspeed.operators import traffic_map
 from roadspeed.operators.traffic_map import travel_times
 
 BOXES = "_region_id long, north double, west double, south double, east double"
@@ -51,3 +52,16 @@ def test_times_match_plain_python(spark):
 
 def test_no_regions(spark):
     assert found_times(spark, [], {}) == {}
+
+
+def test_no_round_sends_a_table_through_the_driver(spark, monkeypatch):
+    plans, stored = [], traffic_map.stored
+
+    def noted(df, label):
+        if label == "shorter-ways":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(traffic_map, "stored", noted)
+    found_times(spark, [(i, 1.0, float(i), 0.0, i + 1.0) for i in range(3)], {i: 30.0 for i in range(3)})
+    assert plans and not any("Broadcast" in plan for plan in plans)
