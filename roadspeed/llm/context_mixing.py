@@ -210,6 +210,17 @@ def slot_states(gates: np.ndarray, first: int, seen: np.ndarray) -> np.ndarray:
     return states.astype(np.uint8)
 
 
+def unseen_states(gates: np.ndarray, slots: int) -> np.ndarray:
+    """Three rows of what slots without any counts say.
+
+    All hashed contexts say the same, so only the places in the trees and one context are worked out.
+    """
+    unseen = slot_states(gates, 0, np.zeros((len(gates) + 1, 2), np.int8))
+    states = np.full((3, slots), unseen[-1])
+    states[:, :len(gates)] = unseen[:-1]
+    return states
+
+
 def cells(states: np.ndarray, found: Decisions) -> np.ndarray:
     """The number of the predictors' joint state and the outcome, for each decision."""
     place, one, two = (states.take(slots) for slots in found.slots)
@@ -302,7 +313,7 @@ def train_mixture(docs: DataFrame, counts: DataFrame, tokens_seen: int) -> Mixtu
         seen = counted.reshape(-1, 2, 2)
         return np.stack([slot_states(gates, start // 4, chosen) for chosen in (seen[:, 1], seen[:, 0], seen.sum(axis=1))])
 
-    states = np.repeat(slot_states(gates, 0, np.zeros((coder.slots(), 2), np.int8))[None], 3, axis=0)
+    states = unseen_states(gates, coder.slots())
     for start, found in counter_slices(halves, count_bits, 4 * coder.slots(), three_states):
         part = np.frombuffer(found, np.uint8).reshape(3, -1)
         states[:, start // 4:start // 4 + part.shape[1]] = part

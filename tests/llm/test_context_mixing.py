@@ -1,12 +1,14 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from roadspeed.llm import context_mixing
 from roadspeed.llm.context_mixing import EVIDENCE, GATES, LEVELS, PLACE_LEVELS, fit_mixture, huffman, language_scores, tokens
 from roadspeed.llm.text import blocks
 
@@ -72,3 +74,14 @@ def test_every_text_has_an_end():
 def test_no_texts(texts):
     assert language_scores(texts([]), F.lit(True)).count() == 0
     assert [r["n_known"] for r in language_scores(texts(["a", None]), F.lit(False)).collect()] == [0, 0]
+
+
+def test_slots_without_counts_take_little_memory():
+    """What unseen slots say is worked out once, not for each of millions of slots."""
+    gates = np.arange(1000) % context_mixing.GATES
+    tracemalloc.start()
+    states = context_mixing.unseen_states(gates, 1 << 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (states == context_mixing.slot_states(gates, 0, np.zeros((1 << 20, 2), np.int8))).all()
+    assert peak < 2 * states.nbytes
