@@ -14,12 +14,8 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     join to a shuffle (with adaptive skew handling for hot keys).
 
     The side is cached while it is counted, so the join reuses the counted
-    rows instead of computing the side a second time; a side over the bound
-    is released again.
+    rows instead of computing the side a second time, whichever way it runs;
+    rows that do not fit in memory wait on the executors' disks.
     """
     cached = small.cache()
-    n = cached.count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return small
+    return F.broadcast(cached) if cached.count() <= max_rows else cached
