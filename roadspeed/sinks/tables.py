@@ -67,16 +67,24 @@ def load_ids(spark: SparkSession, path: str) -> set[str]:
     return {name.partition("=")[2] for name in names if name.startswith(f"{LOAD_ID}=")}
 
 
+def _part_files(spark: SparkSession, path: str, loads: set[str]) -> set[tuple[str, str]]:
+    """Load and name of each file with rows in the partitions ``loads``; no column is read."""
+    files = spark.read.schema(f"{LOAD_ID} string").parquet(path).where(F.col(LOAD_ID).isin(sorted(loads)))
+    return {tuple(row) for row in files.select(LOAD_ID, "_metadata.file_name").distinct().collect()}
+
+
 def replace_loads(df: DataFrame, path: str, loads: set[str]) -> None:
     """Replace the partitions ``loads`` of the table at ``path`` with ``df``, which names each row's load.
 
-    A load without rows is emptied if the table held it before.
+    A load without rows is emptied if the table held it before.  Such loads are known by the
+    files that the write left in place, so ``df`` is computed only once.
     """
-    before = load_ids(df.sparkSession, path) & loads
+    spark = df.sparkSession
+    before = load_ids(spark, path) & loads
+    files = _part_files(spark, path, before) if before else set()
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID).parquet(path))
-    if before:
-        written = {row[0] for row in df.select(LOAD_ID).distinct().collect()}
-        for load_id in before - written:
+    if files:
+        for load_id in {load for load, _ in files & _part_files(spark, path, before)}:
             write_load(df.drop(LOAD_ID).limit(0), path, load_id)
 
 

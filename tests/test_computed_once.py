@@ -1,6 +1,7 @@
 """Rows that are costly to make are made once, whatever is done with them afterwards."""
 
 from roadspeed.operators.joins import bounded_broadcast
+from roadspeed.sinks import tables
 
 
 def counted(spark, rows, schema):
@@ -19,3 +20,14 @@ def test_a_side_too_large_to_broadcast_is_computed_once(spark):
     joined = spark.range(30).join(bounded_broadcast(side, max_rows=5), "id", "left")
     assert {(r.id, r.name) for r in joined.collect()} == {(i, str(i) if i < 20 else None) for i in range(30)}
     assert made.value == 20
+
+
+def test_replaced_loads_are_computed_once(spark, workdir):
+    path = f"{workdir}/table"
+    first, _ = counted(spark, [(1, "a"), (2, "b"), (3, "c")], "n long, load_id string")
+    tables.replace_loads(first, path, {"a", "b", "c"})
+    # Load b has no rows any more, c is not replaced, d is new.
+    again, made = counted(spark, [(4, "a"), (5, "a"), (6, "d")], "n long, load_id string")
+    tables.replace_loads(again, path, {"a", "b", "d"})
+    assert sorted(spark.read.parquet(path).select("n", "load_id").collect()) == [(3, "c"), (4, "a"), (5, "a"), (6, "d")]
+    assert made.value == 3
