@@ -20,12 +20,12 @@ EXPORT = T.StructType(MAIN.fields + [T.StructField("source", T.StringType()),
 def export_main(normalized: DataFrame, path: str) -> None:
     """Write main rows (with ``source`` and ``reading_ts``) partitioned by source and day.
 
-    Rows are range-partitioned on (source, day, region, time text) first, so
-    each task writes a contiguous run of days (about one file per day and
-    task boundary) and one huge day is still split across several tasks.
+    Rows are dealt out by source and day first, so a day is one file, unless it is so large
+    that several tasks share it.  The rows are computed once: dealing them out by ranges
+    would compute them a second time, to find where the ranges begin.
     """
     rows = normalized.select(*MAIN_COLUMNS, "source", F.to_date("reading_ts").alias("day"))
-    (rows.repartitionByRange("source", "day", "_region_id", "_last_updt")
+    (rows.hint("rebalance", "source", "day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("source", "day")

@@ -1,7 +1,12 @@
 """Rows that are costly to make are made once, whatever is done with them afterwards."""
 
+import datetime
+
+from pyspark.sql import functions as F
+
 from roadspeed.operators.joins import bounded_broadcast
-from roadspeed.sinks import tables
+from roadspeed.schemas import MAIN_COLUMNS
+from roadspeed.sinks import export, tables
 
 
 def counted(spark, rows, schema):
@@ -31,3 +36,15 @@ def test_replaced_loads_are_computed_once(spark, workdir):
     tables.replace_loads(again, path, {"a", "b", "d"})
     assert sorted(spark.read.parquet(path).select("n", "load_id").collect()) == [(3, "c"), (4, "a"), (5, "a"), (6, "d")]
     assert made.value == 3
+
+
+def test_exported_rows_are_computed_once(spark, workdir):
+    days = [datetime.datetime(2018, 1, 1 + i % 3) if i % 4 else None for i in range(24)]
+    rows = [(1.5, i, "r", "d", "p", "q", str(day), "live" if i % 2 else "history", day) for i, day in enumerate(days)]
+    main, made = counted(spark, rows, ", ".join(
+        f"{c} {t}" for c, t in zip(MAIN_COLUMNS, ["double", "long", *["string"] * 5])) + ", source string, reading_ts timestamp_ntz")
+    export.export_main(main, f"{workdir}/export")
+    back = export.read_export(spark, f"{workdir}/export")
+    expected = main.select(*MAIN_COLUMNS, "source", F.to_date("reading_ts").alias("day"))
+    assert made.value == 24
+    assert sorted(map(str, back.collect())) == sorted(map(str, expected.collect()))
