@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from roadspeed.functions.times import iso_dow
 from roadspeed.operators.joins import bounded_broadcast
+from roadspeed.sinks.tables import stored
 
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -179,16 +180,23 @@ def with_features(rows: DataFrame) -> DataFrame:
 def feature_table(rows: DataFrame) -> DataFrame:
     """The compact feature rows a model reads several times, written once.
 
-    A reliable checkpoint (in the cluster's checkpoint folder) cuts the
-    lineage back to the raw history lines, so training and scoring passes
-    read a few narrow columns instead of parsing text again, and a lost
-    executor costs a re-read, not a re-parse.
+    Training and scoring passes read the few columns that they need instead of
+    parsing text again, and a lost executor costs a re-read, not a re-parse.
     """
-    from roadspeed.session import checkpoint_root
+    return stored(with_features(rows).select("TIME", "_REGION_ID", "SPEED", "dow", "hour", "month", "year"), "features")
+
 
-    checkpoint_root(rows.sparkSession)
-    cols = ["TIME", "_REGION_ID", "SPEED", "dow", "hour", "month", "year"]
-    return with_features(rows).select(*cols).checkpoint(eager=True)
+def training_cells(train: DataFrame, value: str) -> DataFrame:
+    """Sum ``s`` of ``value`` and number of rows ``n`` per (region, weekday, hour).
+
+    Written once: the sums of coarser levels are sums of these, so the readings
+    themselves are aggregated in one pass for all levels.
+    """
+    return stored(train.groupBy("_REGION_ID", "dow", "hour").agg(F.sum(value).alias("s"), F.count(F.lit(1)).alias("n")), "cells")
+
+
+def _level(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.groupBy(*keys).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
 
 
 def speed_forecast(rows: DataFrame, train_years=(2013, 2017), test_year: int = 2018,
@@ -208,17 +216,15 @@ def speed_forecast(rows: DataFrame, train_years=(2013, 2017), test_year: int = 2
     train = data.where(F.col("year").between(*train_years))
     test = data.where(F.col("year") == test_year)
     m = F.lit(prior_weight)
-    g = train.agg(F.avg("SPEED")).first()[0] or 0.0
-
-    def sums(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(F.sum("SPEED").alias("s"), F.count(F.lit(1)).alias("n"))
+    cells = training_cells(train, "SPEED")
+    g = cells.agg(F.sum("s") / F.sum("n")).first()[0] or 0.0
 
-    reg = sums(train, ["_REGION_ID"]).select(
+    reg = _level(cells, "_REGION_ID").select(
         "_REGION_ID", ((F.col("s") + m * g) / (F.col("n") + m)).alias("p_reg"),
         (F.col("s") / F.col("n")).alias("reg_avg"))
-    rh = (sums(train, ["_REGION_ID", "hour"]).join(reg, "_REGION_ID")
+    rh = (_level(cells, "_REGION_ID", "hour").join(reg, "_REGION_ID")
           .select("_REGION_ID", "hour", ((F.col("s") + m * F.col("p_reg")) / (F.col("n") + m)).alias("p_rh")))
-    cell = (sums(train, ["_REGION_ID", "dow", "hour"]).join(rh, ["_REGION_ID", "hour"])
+    cell = (cells.join(rh, ["_REGION_ID", "hour"])
             .select("_REGION_ID", "dow", "hour",
                     ((F.col("s") + m * F.col("p_rh")) / (F.col("n") + m)).alias("p_cell"),
                     (F.col("s") / F.col("n")).alias("cell_avg")))

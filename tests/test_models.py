@@ -75,3 +75,12 @@ def test_similarity_sends_each_region_to_few_tiles(spark):
     found = models.profile_similarity(spark.range(1500).select(F.col("id").alias("_REGION_ID"), hours.alias("profile")))
     assert "sequence(0, 0" in found._jdf.queryExecution().analyzed().toString()
     assert [r.partner_id for r in found.where("_REGION_ID = 3").orderBy("rank").collect()] == [0, 6, 9, 12, 15]
+
+
+def test_model_passes_read_only_their_columns(spark):
+    rows = spark.sql("SELECT '06/01/2018 01:00:00 PM' AS TIME, id % 3 AS _REGION_ID, double(id) AS SPEED, "
+                     "timestamp_ntz'2018-06-01 13:00:00' AS ts FROM range(9)")
+    data = models.feature_table(rows)
+    assert "ReadSchema: struct<SPEED:double>" in data.select("SPEED")._jdf.queryExecution().toString()
+    cells = models.training_cells(data, "SPEED")
+    assert sorted(map(tuple, cells.collect())) == [(0, 5, 13, 9.0, 3), (1, 5, 13, 12.0, 3), (2, 5, 13, 15.0, 3)]
