@@ -261,19 +261,14 @@ def congestion_classifier(rows: DataFrame, below: float = 15.0, train_years=(201
     train = data.where(F.col("year").between(*train_years))
     test = data.where(F.col("year") == test_year)
     m = F.lit(prior_weight)
-    g = train.agg(F.avg("_y")).first()[0] or 0.0
-
-    reg = train.groupBy("_REGION_ID").agg(F.sum("_y").alias("k"), F.count(F.lit(1)).alias("n"))
-    reg = reg.select("_REGION_ID", ((F.col("k") + m * g) / (F.col("n") + m)).alias("p_reg"))
-    rh = (train.groupBy("_REGION_ID", "hour").agg(F.sum("_y").alias("k"), F.count(F.lit(1)).alias("n"))
-          .join(reg, "_REGION_ID")
-          .select("_REGION_ID", "hour",
-                  ((F.col("k") + m * F.col("p_reg")) / (F.col("n") + m)).alias("p_rh")))
-    rdh = (train.groupBy("_REGION_ID", "dow", "hour")
-           .agg(F.sum("_y").alias("k"), F.count(F.lit(1)).alias("n"))
-           .join(rh, ["_REGION_ID", "hour"])
-           .select("_REGION_ID", "dow", "hour",
-                   ((F.col("k") + m * F.col("p_rh")) / (F.col("n") + m)).alias("p_cell")))
+    cells = training_cells(train, "_y")
+    g = cells.agg(F.sum("s") / F.sum("n")).first()[0] or 0.0
+
+    reg = _level(cells, "_REGION_ID").select("_REGION_ID", ((F.col("s") + m * g) / (F.col("n") + m)).alias("p_reg"))
+    rh = (_level(cells, "_REGION_ID", "hour").join(reg, "_REGION_ID")
+          .select("_REGION_ID", "hour", ((F.col("s") + m * F.col("p_reg")) / (F.col("n") + m)).alias("p_rh")))
+    rdh = (cells.join(rh, ["_REGION_ID", "hour"])
+           .select("_REGION_ID", "dow", "hour", ((F.col("s") + m * F.col("p_rh")) / (F.col("n") + m)).alias("p_cell")))
     month = (train.join(bounded_broadcast(rh), ["_REGION_ID", "hour"])
              .groupBy("_REGION_ID", "month")
              .agg(F.sum("_y").alias("k"), F.sum("p_rh").alias("e"))
