@@ -60,16 +60,17 @@ def assert_no_used_duplicates(lookup: DataFrame, history: DataFrame) -> None:
     """Fail when a region id that history uses has two lookup rows.
 
     Unused duplicates pass.  When the lookup has no duplicates at all the
-    history is not scanned.
+    history is not scanned.  Otherwise one job scans it on all task slots; looking
+    for just any such row would start with a few tasks and repeat with more.
     """
     dups = lookup_duplicates(lookup).select(F.col("_region_id").alias("_REGION_ID"))
     if dups.isEmpty():
         return
     ids = bounded_broadcast(dups)
-    hit = history.select("_REGION_ID").join(ids, "_REGION_ID", "left_semi").limit(1).collect()
-    if hit:
+    used = history.select("_REGION_ID").join(ids, "_REGION_ID", "left_semi").agg(F.min("_REGION_ID")).first()[0]
+    if used is not None:
         raise DuplicateLookupError(
-            f"region id {hit[0][0]} used by history has more than one lookup row")
+            f"region id {used} used by history has more than one lookup row")
 
 
 def widen_history(history: DataFrame) -> DataFrame:

@@ -57,6 +57,14 @@ def test_used_duplicate_fails(spark):
             for r in conflicts] == [(5, 2, ["a", "b"], 1, True)]
 
 
+def test_the_smallest_used_duplicate_is_named(spark):
+    """All of history is looked through, not just the part where a duplicate is met first."""
+    lk = lookup(spark, [(i, "X", d, "p", "q") for i in (5, 9) for d in "ab"])
+    rows = history(spark, [("t", i, 1, 1, 1.0) for i in (9, 7, 7, 5)]).coalesce(1)
+    with pytest.raises(regions.DuplicateLookupError, match="region id 5 "):
+        regions.assert_no_used_duplicates(lk, rows)
+
+
 def test_bbox_numeric(spark):
     lk = lookup(spark, [(1, "Harbor", "Pier", "42.00, -87.70", "41.90, -87.65"),
                         (2, "Cote", "5th", None, "41.8, -87.7"),
