@@ -148,6 +148,11 @@ def history_load_id() -> Column:
     return F.concat(F.lit("history-"), F.substring(F.sha2(F.col("file_name"), 256), 1, 24)).alias(tables.LOAD_ID)
 
 
+def _file_loads(lines: DataFrame) -> set[str]:
+    """The loads of the files that ``lines`` come from: one id per file, made once per file."""
+    return {row[0] for row in lines.select("file_name").distinct().select(history_load_id()).collect()}
+
+
 def _replace_in_main(aligned: DataFrame, wh: Warehouse, loads: set[str]) -> None:
     """Put complete rows into main and the others into quarantine, in place of what both held of these loads."""
     tables.replace_loads(regions.main_quarantine(aligned), wh.rejects("history_rows"), loads)
@@ -161,8 +166,7 @@ def _history_to_main(spark: SparkSession, lines: DataFrame, wh: Warehouse,
     ``attributed`` turns history rows into rows of main that may lack region attributes;
     the incomplete ones are quarantined.
     """
-    # One id per file.
-    loads = {row[0] for row in lines.select(history_load_id()).distinct().collect()}
+    loads = _file_loads(lines)
     tables.replace_loads(line_quarantine(lines).select("*", history_load_id()), wh.rejects("history_lines"), loads)
     rows = hist.history_rows(lines, keep_position=True).select(*HISTORY.fieldNames(), history_load_id())
     tables.replace_loads(rows, wh.history, loads)
@@ -170,7 +174,7 @@ def _history_to_main(spark: SparkSession, lines: DataFrame, wh: Warehouse,
     wide = tables.read_table(spark, wh.history, HISTORY_WIDE, load_ids=sorted(loads), keep_load_id=True)
     _replace_in_main(attributed(wide), wh, loads)
     # Commit: from here on the files count as loaded.
-    (lines.select("file_name", history_load_id().alias("history_load")).distinct()
+    (lines.select("file_name").distinct().select("file_name", history_load_id().alias("history_load"))
      .write.mode("append").parquet(wh.manifest))
     return loads
 
@@ -254,7 +258,7 @@ def history_files_load(spark: SparkSession, path: str, wh: Warehouse) -> DataFra
     """
     create_tables(spark, wh)
     lines = hist.read_history_files(spark, path)
-    loads = {row[0] for row in lines.select(history_load_id()).distinct().collect()}
+    loads = _file_loads(lines)
     tables.replace_loads(line_quarantine(lines).select("*", history_load_id()), wh.rejects("history_lines"), loads)
     tables.replace_loads(hist.history_rows(lines, keep_position=True).select(*HISTORY.fieldNames(), history_load_id()), wh.history, loads)
     return tables.read_table(spark, wh.history, HISTORY, load_ids=sorted(loads))
