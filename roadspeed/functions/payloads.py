@@ -55,8 +55,9 @@ def strict_array(text: Column) -> Column:
     mark = F.xxhash64(core)
     looks_like_array = core.startswith(F.lit("[")) & core.endswith(F.lit("]"))
     pair_text = F.concat(F.lit("["), core, F.lit(","), mark.cast("string"), F.lit("]"))
-    pair = F.try_parse_json(pair_text).try_cast("array<variant>")
-    whole = F.when((F.size(pair) == 2) & (pair[1].try_cast("bigint") == mark), pair[0].try_cast("array<variant>"))
+    whole = _once(F.try_parse_json(pair_text), lambda pair: F.when(
+        (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull(),
+        F.try_variant_get(pair, "$[0]", "array<variant>")))
     by_element = _once(F.from_json(pair_text, "array<string>", _STRICT), lambda pair: F.when(
         (F.size(pair) == 2) & (pair[1] == mark.cast("string")), F.transform(element_texts(pair[0]), _element_variant)))
     return F.when(looks_like_array, F.coalesce(whole, by_element))
@@ -80,7 +81,7 @@ def element_texts(text: Column) -> Column:
 
 def is_object(element: Column) -> Column:
     """True when a VARIANT element is a JSON object."""
-    return F.coalesce(F.schema_of_variant(element).startswith(F.lit("OBJECT")), F.lit(False))
+    return F.try_variant_get(element, "$", "struct<region variant>").isNotNull()
 
 
 def field_string(element: Column, name: str) -> Column:

@@ -68,20 +68,31 @@ def lookup(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_history(spark: SparkSession, folder: str) -> DataFrame:
     """History updated from the lookup; a used duplicate lookup id fails the
     query in the same pass over history."""
-    wide = regions.widen_history(history(spark, folder))
-    return regions.enrich_history(wide, lookup(spark, folder), check="inline")
+    return _enriched(history(spark, folder), lookup(spark, folder))
+
+
+def _enriched(rows: DataFrame, lookup_rows: DataFrame) -> DataFrame:
+    return regions.enrich_history(regions.widen_history(rows), lookup_rows, check="inline")
 
 
 def backfill_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the backfill appends to main, without writing anything."""
-    aligned = regions.align_history(enriched_history(spark, folder))
-    return regions.main_ready(aligned).select(*MAIN_COLUMNS)
+    return _ready_for_main(enriched_history(spark, folder))
+
+
+def _ready_for_main(enriched: DataFrame) -> DataFrame:
+    return regions.main_ready(regions.align_history(enriched)).select(*MAIN_COLUMNS)
 
 
 def main_rows(spark: SparkSession, folder: str) -> DataFrame:
     return live_stats.main_union(live_readings(spark, folder), backfill_rows(spark, folder))
 
 
+def main_of(spark: SparkSession, folder: str, history_rows: DataFrame, lookup_rows: DataFrame) -> DataFrame:
+    """``main_rows`` from history and lookup rows that were parsed before."""
+    return live_stats.main_union(live_readings(spark, folder), _ready_for_main(_enriched(history_rows, lookup_rows)))
+
+
 def normalized_main(spark: SparkSession, folder: str) -> DataFrame:
     return live_stats.normalize_times(live_readings(spark, folder), backfill_rows(spark, folder))
 

@@ -272,9 +272,14 @@ def main_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, folder: str, database: str = "roadspeed") -> DataFrame:
-    """Fill the catalog tables of ``database`` and profile each of their columns."""
-    catalog.load_tables(spark, database, I.main_rows(spark, folder), I.staging(spark, folder), I.lookup(spark, folder),
-                        I.history(spark, folder), new_work_dir(spark, "catalog"))
+    """Fill the catalog tables of ``database`` and profile each of their columns.
+
+    Several tables need the rows of history and staging, so these are parsed once and kept.
+    """
+    history, staging = tables.stored(I.history(spark, folder), "history"), tables.stored(I.staging(spark, folder), "staging")
+    lookup = tables.stored(regions.region_lookup(staging), "lookup")
+    catalog.load_tables(spark, database, I.main_of(spark, folder, history, lookup), staging, lookup, history,
+                        new_work_dir(spark, "catalog"))
     return catalog.column_profile(spark, database)
 
 

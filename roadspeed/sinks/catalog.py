@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadspeed.operators.regions import assert_no_used_duplicates, enrich_history
+from roadspeed.operators import regions
 from roadspeed.schemas import HISTORY, HISTORY_WIDENING, LOOKUP, MAIN, STAGING
-from roadspeed.sinks.tables import stored
 
 TABLES = {"main": MAIN, "staging": STAGING, "lookup": LOOKUP, "history": HISTORY}
 
@@ -46,39 +47,31 @@ def load_tables(spark: SparkSession, database: str, main: DataFrame, staging: Da
                 history: DataFrame, location: str | None = None) -> None:
     """Fill the four tables; a rerun replaces their rows.
 
-    Nothing is written when a region id that history uses has two lookup rows.
+    Nothing is written when a region id that history uses has two lookup rows.  ``history``
+    is read several times, so rows that are costly to make should be stored before.
     """
-    assert_no_used_duplicates(lookup, history)
+    regions.assert_no_used_duplicates(lookup, history)
     create_tables(spark, database, location)
     for name, rows in (("main", main), ("staging", staging), ("lookup", lookup), ("history", history)):
         replace_rows(f"`{database}`.`{name}`", rows)
     widen_history(spark, database)
-    table = f"`{database}`.`history`"
-    # A table cannot be overwritten from itself, so the enriched rows are kept elsewhere first.
-    enriched = enrich_history(spark.table(table), spark.table(f"`{database}`.`lookup`"), check=None)
-    replace_rows(table, stored(enriched, "enriched-history"))
+    # A table cannot be overwritten from itself, so the rows to enrich come from where they were loaded.
+    wide = regions.widen_history(history)
+    replace_rows(f"`{database}`.`history`", regions.enrich_history(wide, spark.table(f"`{database}`.`lookup`"), check=None))
 
 
 def column_profile(spark: SparkSession, database: str, tables: tuple[str, ...] = tuple(TABLES)) -> DataFrame:
     """Rows, NULLs and exact distinct values of each column of the database's ``tables``.
 
-    Every table is read once: its values become (position, text) pairs, which are counted
-    where they lie before they are shuffled.
+    Every column is read by itself, and its equal values are counted where they lie before
+    they are shuffled.
     """
     found = []
     for name in tables:
         table = spark.table(f"`{database}`.`{name}`")
-        fields = [(i, f.name, F.col(f"`{f.name}`") + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f"`{f.name}`"))
-                  for i, f in enumerate(table.schema, start=1)]
-        pairs = table.select(F.explode(F.array(*[F.struct(F.lit(i).alias("position"), c.cast("string").alias("value"))
-                                                 for i, _, c in fields])).alias("pair")).select("pair.*")
-        counts = pairs.groupBy("position", "value").count().groupBy("position").agg(
-            F.sum("count").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"),
-            F.count("value").alias("distinct_values"))
-        columns = spark.createDataFrame([(name, i, c) for i, c, _ in fields], "table_name string, position int, column_name string")
-        found.append(columns.join(counts, "position", "left").select("table_name", "position", "column_name", *[
-            F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")]))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        for i, column in enumerate(table.columns, start=1):
+            values = table.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            counts = {"rows": F.sum("n"), "nulls": F.sum(F.when(F.col("value").isNull(), F.col("n"))), "distinct_values": F.count("value")}
+            found.append(values.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(k) for k, c in counts.items()]).select(
+                F.lit(name).alias("table_name"), F.lit(i).alias("position"), F.lit(column).alias("column_name"), *counts))
+    return reduce(DataFrame.unionByName, found)

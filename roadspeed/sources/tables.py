@@ -52,7 +52,7 @@ def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SNAPSHOT_FILES)
+    return spread(read_table(spark, folder, SNAPSHOT_FILES))
 
 
 def endpoint_polls(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ import datetime
 from pyspark.sql import functions as F
 
 from roadspeed.operators.joins import bounded_broadcast
-from roadspeed.schemas import MAIN_COLUMNS
+from roadspeed.plans import inputs, reports
+from roadspeed.schemas import HISTORY, MAIN, MAIN_COLUMNS
 from roadspeed.sinks import export, tables
 
 
@@ -48,3 +49,18 @@ def test_exported_rows_are_computed_once(spark, workdir):
     expected = main.select(*MAIN_COLUMNS, "source", F.to_date("reading_ts").alias("day"))
     assert made.value == 24
     assert sorted(map(str, back.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_rows_of_catalog_tables_are_computed_once(spark, workdir, monkeypatch):
+    # Made-up rows: two regions in history, of which the lookup knows one, and one message without readings.
+    history, parsed_lines = counted(spark, [(f"01/0{1 + i}/2018 01:00:00 AM", 7 + i % 2, 1, 2, 20.5) for i in range(6)], HISTORY)
+    staging, parsed_records = counted(spark, [(float(i), 7, "A", "d", "1, 2", "3, 4", "t") for i in range(4)], MAIN)
+    spark.createDataFrame([(1, datetime.datetime(2019, 7, 1), b"[]")], "message_id long, publish_time timestamp, value binary") \
+        .write.parquet(f"{workdir}/feed_messages.parquet")
+    monkeypatch.setattr(inputs, "history", lambda *_: history)
+    monkeypatch.setattr(inputs, "staging", lambda *_: staging)
+    found = {(r.table_name, r.column_name): (r.rows, r.nulls, r.distinct_values)
+             for r in reports.catalog_tables(spark, workdir, "computed_once").collect()}
+    assert found["history", "TIME"] == (6, 0, 6) and found["history", "region"] == (6, 3, 1)
+    assert found["main", "_last_updt"] == (3, 0, 3) and found["staging", "current_speed"] == (4, 0, 4)
+    assert (parsed_lines.value, parsed_records.value) == (6, 4)
