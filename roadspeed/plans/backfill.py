@@ -51,9 +51,9 @@ HISTORY_REJECTS = T.StructType([
 ])
 
 
-def line_quarantine(lines: DataFrame) -> DataFrame:
-    """Rejected history lines with a reason: a wrong field count, or bad fields."""
-    return hist.history_rejects(lines).withColumn(
+def line_quarantine(checked: DataFrame) -> DataFrame:
+    """Rejects among checked history lines with a reason: a wrong field count, or bad fields."""
+    return hist.rejected(checked).withColumn(
         "reason", F.when(F.col("n_fields") != 5, F.lit("field_count")).otherwise(F.lit("bad_fields")))
 MAIN_REJECTS = T.StructType(MAIN.fields + [T.StructField("reason", T.StringType())])
 MANIFEST = T.StructType([
@@ -148,9 +148,20 @@ def history_load_id() -> Column:
     return F.concat(F.lit("history-"), F.substring(F.sha2(F.col("file_name"), 256), 1, 24)).alias(tables.LOAD_ID)
 
 
-def _file_loads(lines: DataFrame) -> set[str]:
-    """The loads of the files that ``lines`` come from: one id per file, made once per file."""
-    return {row[0] for row in lines.select("file_name").distinct().select(history_load_id()).collect()}
+def _file_loads(files: DataFrame) -> set[str]:
+    """The loads of the files that ``files`` names: one id per file, made once per file."""
+    return {row[0] for row in files.select("file_name").distinct().select(history_load_id()).collect()}
+
+
+def _load_lines(lines: DataFrame, wh: Warehouse, loads: set[str]) -> None:
+    """Put the accepted lines of whole files into history and the others into quarantine.
+
+    Both come from the same checked lines, so the files' headers are looked up once.
+    """
+    checked = hist.checked_lines(lines)
+    tables.replace_loads(line_quarantine(checked).select("*", history_load_id()), wh.rejects("history_lines"), loads)
+    rows = hist.accepted(checked, keep_position=True).select(*HISTORY.fieldNames(), history_load_id())
+    tables.replace_loads(rows, wh.history, loads)
 
 
 def _replace_in_main(aligned: DataFrame, wh: Warehouse, loads: set[str]) -> None:
@@ -167,9 +178,7 @@ def _history_to_main(spark: SparkSession, lines: DataFrame, wh: Warehouse,
     the incomplete ones are quarantined.
     """
     loads = _file_loads(lines)
-    tables.replace_loads(line_quarantine(lines).select("*", history_load_id()), wh.rejects("history_lines"), loads)
-    rows = hist.history_rows(lines, keep_position=True).select(*HISTORY.fieldNames(), history_load_id())
-    tables.replace_loads(rows, wh.history, loads)
+    _load_lines(lines, wh, loads)
     # Widening: rows written with five columns read NULL in the four new ones.
     wide = tables.read_table(spark, wh.history, HISTORY_WIDE, load_ids=sorted(loads), keep_load_id=True)
     _replace_in_main(attributed(wide), wh, loads)
@@ -257,10 +266,8 @@ def history_files_load(spark: SparkSession, path: str, wh: Warehouse) -> DataFra
     Rejected lines are quarantined with their file, line number and reason.
     """
     create_tables(spark, wh)
-    lines = hist.read_history_files(spark, path)
-    loads = _file_loads(lines)
-    tables.replace_loads(line_quarantine(lines).select("*", history_load_id()), wh.rejects("history_lines"), loads)
-    tables.replace_loads(hist.history_rows(lines, keep_position=True).select(*HISTORY.fieldNames(), history_load_id()), wh.history, loads)
+    loads = _file_loads(hist.history_file_names(spark, path))
+    _load_lines(hist.read_history_files(spark, path), wh, loads)
     return tables.read_table(spark, wh.history, HISTORY, load_ids=sorted(loads))
 
 

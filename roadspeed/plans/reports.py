@@ -206,7 +206,7 @@ def history_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = backfill.Warehouse(new_work_dir(spark, "history"))
     backfill.create_tables(spark, wh)
     lines = I.history_lines(spark, folder)
-    tables.write_load(backfill.line_quarantine(lines), wh.rejects("history_lines"),
+    tables.write_load(backfill.line_quarantine(hist.checked_lines(lines)), wh.rejects("history_lines"),
                       backfill.BACKFILL_LOAD)
     tables.write_load(hist.history_rows(lines), wh.history, backfill.BACKFILL_LOAD)
     return tables.read_table(spark, wh.history, HISTORY)

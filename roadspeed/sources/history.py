@@ -94,13 +94,23 @@ def history_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
     Repeated lines stay repeated.  ``keep_position`` also keeps ``file_name``
     and ``line_no``, which identify a line for sampling and lineage.
     """
+    return accepted(checked_lines(lines), keep_position)
+
+
+def accepted(checked: DataFrame, keep_position: bool = False) -> DataFrame:
+    """The history rows of ``checked_lines``."""
     pos = ["file_name", "line_no"] if keep_position else []
-    return checked_lines(lines).where(F.col("ok")).select(*pos, *HISTORY_COLUMNS)
+    return checked.where(F.col("ok")).select(*pos, *HISTORY_COLUMNS)
 
 
 def history_rejects(lines: DataFrame) -> DataFrame:
     """Rejected data lines: file, line number, field count, fields at fault, raw text."""
-    return (checked_lines(lines).where(~F.col("ok"))
+    return rejected(checked_lines(lines))
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rejects of ``checked_lines``."""
+    return (checked.where(~F.col("ok"))
             .select("file_name", "line_no", "n_fields", "bad_fields",
                     F.col("line").alias("raw")))
 
@@ -116,6 +126,11 @@ def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
             .where("left_rows <> right_rows"))
 
 
+def history_file_names(spark, paths) -> DataFrame:
+    """The ``file_name`` of each file that ``read_history_files`` reads; no file is opened."""
+    return spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("file_name"))
+
+
 def read_history_files(spark, paths, max_block_rows: int = 2_000_000) -> DataFrame:
     """Raw delimited files to ``(file_name, line_no, line)``, lines numbered from 0.
 

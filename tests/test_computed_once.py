@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import functions as F
 
 from roadspeed.operators.joins import bounded_broadcast
-from roadspeed.plans import inputs, reports
+from roadspeed.plans import backfill, inputs, reports
 from roadspeed.schemas import HISTORY, MAIN, MAIN_COLUMNS
 from roadspeed.sinks import export, tables
+from roadspeed.sources import history as hist
 
 
 def counted(spark, rows, schema):
@@ -64,3 +65,15 @@ def test_rows_of_catalog_tables_are_computed_once(spark, workdir, monkeypatch):
     assert found["history", "TIME"] == (6, 0, 6) and found["history", "region"] == (6, 3, 1)
     assert found["main", "_last_updt"] == (3, 0, 3) and found["staging", "current_speed"] == (4, 0, 4)
     assert (parsed_lines.value, parsed_records.value) == (6, 4)
+
+
+def test_headers_of_history_files_are_looked_up_once(spark, workdir, monkeypatch):
+    with open(f"{workdir}/a.csv", "w") as file:
+        file.write("TIME;REGION_ID;BUS COUNT;NUMBER OF READS;SPEED\n01/01/2018 01:00:00 AM;7;1;2;20.5\nx;7\n")
+    looked_up, headers = [], hist.file_headers
+    monkeypatch.setattr(hist, "file_headers", lambda lines: looked_up.append(1) or headers(lines))
+    wh = backfill.Warehouse(f"{workdir}/tables")
+    assert [r.SPEED for r in backfill.history_files_load(spark, f"{workdir}/a.csv", wh).collect()] == [20.5]
+    rejects = tables.read_table(spark, wh.rejects("history_lines"), backfill.HISTORY_REJECTS)
+    assert [(r.line_no, r.reason) for r in rejects.collect()] == [(2, "field_count")]
+    assert len(looked_up) == 1
