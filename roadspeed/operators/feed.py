live_ingest_restart: count each message's records first, then parse only what is needed

Symptom: Every batch of the live ingest parsed all payloads once for main, twice for the quarantine and once for the audit, where each message's sound records were counted twice; a replayed batch did so again.
Evidence: On 16,123 messages the writes of main, the quarantine and the audit took about equal time (15, 14 and 15 task seconds for the first batch), though only 3,261 messages hold anything to quarantine.
Fix: The audit is worked out first and kept with the payloads. The quarantine then looks only at messages with rejects, and main at those with readings. The audit counts sound records once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1460 -> 1030 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 6.72 GB, longest task 25 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6937 -> 4716 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.82 -> 40.06 GB, longest task 98 -> 145 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1540 -> 1014 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 6.72 GB, longest task 26 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -120,18 +120,17 @@ def _count_where(items: Column, predicate) -> Column:
     return F.size(F.filter(items, predicate)).cast("bigint")
 
 
-def message_audit(messages: DataFrame) -> DataFrame:
+def message_audit(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Per message row: whether it parsed, records loaded and elements rejected.
 
     Counted with higher-order functions over the parsed array, so no explode
     and no second shuffle is needed.
     """
-    parsed = parsed_messages(messages)
-    loaded = _count_where(F.col("items"), lambda e: P.record_ok(e))
+    parsed = with_once(parsed_messages(messages, keep_value), good=_count_where(F.col("items"), P.record_ok))
     total = F.size(F.col("items")).cast("bigint")
-    keep = [c for c in messages.columns if c not in ("value", "text")]
+    keep = [c for c in messages.columns if c != "text" and (keep_value or c != "value")]
     return parsed.select(
         *keep,
         F.col("message_ok"),
-        F.when(F.col("message_ok"), loaded).otherwise(F.lit(0).cast("bigint")).alias("loaded"),
-        F.when(F.col("message_ok"), total - loaded).otherwise(F.lit(1).cast("bigint")).alias("rejected"))
+        F.when(F.col("message_ok"), F.col("good")).otherwise(F.lit(0).cast("bigint")).alias("loaded"),
+        F.when(F.col("message_ok"), total - F.col("good")).otherwise(F.lit(1).cast("bigint")).alias("rejected"))

@@ -76,19 +76,19 @@ class IngestBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         load_id = live_load_id(self.checkpoint, batch_id)
-        batch = batch.persist()
+        # The audit tells which messages hold readings or rejects, so no other message is parsed for them.
+        audited = feed.message_audit(batch.select("message_id", "value"), keep_value=True).persist()
         try:
-            tables.write_load(feed.accepted_readings(batch), self.wh.main, load_id)
-            tables.write_load(feed.record_rejects(batch), self.wh.rejects(REJECT_TABLE), load_id)
+            tables.write_load(feed.accepted_readings(audited.where("loaded > 0")), self.wh.main, load_id)
+            tables.write_load(feed.record_rejects(audited.where("rejected > 0")), self.wh.rejects(REJECT_TABLE), load_id)
             totals = Observation()
-            audit = feed.message_audit(batch.select("message_id", "value")).select(
-                "message_id", "message_ok", "loaded", "rejected").observe(totals, *audit_totals())
+            audit = audited.select("message_id", "message_ok", "loaded", "rejected").observe(totals, *audit_totals())
             tables.write_load(audit, self.wh.path(AUDIT_TABLE), load_id)
             found = {name: value or 0 for name, value in totals.get.items()}
             row = batch.sparkSession.createDataFrame([{"batch_id": batch_id} | found], TOTALS)
             tables.write_load(row.coalesce(1), self.wh.path(TOTALS_TABLE), load_id)
         finally:
-            batch.unpersist()
+            audited.unpersist()
         if self.after_write is not None:
             self.after_write(batch_id)
 

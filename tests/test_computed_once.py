@@ -1,14 +1,17 @@
 """Rows that are costly to make are made once, whatever is done with them afterwards."""
 
 import datetime
+import json
 
 from pyspark.sql import functions as F
 
+from roadspeed.operators import feed
 from roadspeed.operators.joins import bounded_broadcast
 from roadspeed.plans import backfill, inputs, reports
-from roadspeed.schemas import HISTORY, MAIN, MAIN_COLUMNS
+from roadspeed.schemas import AUDIT, HISTORY, MAIN, MAIN_COLUMNS, REJECTS
 from roadspeed.sinks import export, tables
 from roadspeed.sources import history as hist
+from roadspeed.streaming import ingest
 
 
 def counted(spark, rows, schema):
@@ -77,3 +80,22 @@ def test_headers_of_history_files_are_looked_up_once(spark, workdir, monkeypatch
     rejects = tables.read_table(spark, wh.rejects("history_lines"), backfill.HISTORY_REJECTS)
     assert [(r.line_no, r.reason) for r in rejects.collect()] == [(2, "field_count")]
     assert len(looked_up) == 1
+
+
+def test_only_messages_with_rejects_are_parsed_for_the_quarantine(spark, workdir, monkeypatch):
+    # Made-up messages: sound, delivered twice, partly sound, missing, empty, broken, and one id with two payloads.
+    sound = {"region": "A", "_region_id": "7", "_description": "d", "current_speed": "20", "_last_updt": "t",
+             "_west": "1", "_east": "2", "_south": "3", "_north": "4"}
+    payloads = [(1, [sound]), (2, [sound, sound]), (2, [sound, sound]), (3, [sound, sound | {"_west": None}, 5]), (5, []), (7, [sound]), (7, [{}])]
+    rows = [(i, bytearray(json.dumps(value).encode())) for i, value in payloads] + [(4, None), (6, bytearray(b"[{"))]
+    batch = spark.createDataFrame([(i, datetime.datetime(2019, 7, 1), value) for i, value in rows], "message_id long, publish_time timestamp, value binary")
+    expected = [feed.accepted_readings(batch), feed.record_rejects(batch), feed.message_audit(batch).select(*AUDIT.fieldNames())]
+    expected = [sorted(map(str, df.collect())) for df in expected]
+
+    searched, rejects = [], feed.record_rejects
+    monkeypatch.setattr(feed, "record_rejects", lambda messages: searched.extend(r.message_id for r in messages.collect()) or rejects(messages))
+    wh = backfill.Warehouse(f"{workdir}/tables")
+    ingest.IngestBatchWriter(wh, f"{workdir}/checkpoint")(batch, 0)
+    written = [(wh.main, MAIN), (wh.rejects(ingest.REJECT_TABLE), REJECTS), (wh.path(ingest.AUDIT_TABLE), AUDIT)]
+    assert [sorted(map(str, tables.read_table(spark, path, schema).collect())) for path, schema in written] == expected
+    assert sorted(searched) == [3, 4, 6, 7]
