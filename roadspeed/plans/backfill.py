@@ -18,7 +18,8 @@ loads skip those.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,29 +171,42 @@ def _replace_in_main(aligned: DataFrame, wh: Warehouse, loads: set[str]) -> None
     tables.replace_loads(regions.main_ready(aligned).select(*MAIN_COLUMNS, tables.LOAD_ID), wh.main, loads)
 
 
-def _history_to_main(spark: SparkSession, lines: DataFrame, wh: Warehouse,
-                     attributed: Callable[[DataFrame], DataFrame]) -> set[str]:
+@contextmanager
+def _kept(small: DataFrame) -> Iterator[DataFrame]:
+    """A small table made from a large one, computed once while the block runs."""
+    kept = small.cache()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _file_names(lines: DataFrame) -> DataFrame:
+    """The names of the files that ``lines`` come from, one row each."""
+    return lines.select("file_name").distinct()
+
+
+def _history_to_main(spark: SparkSession, lines: DataFrame, names: DataFrame, wh: Warehouse,
+                     attributed: Callable[[DataFrame, set[str]], DataFrame]) -> set[str]:
     """Load whole history files into history and main, each line once; returns their loads.
 
-    ``attributed`` turns history rows into rows of main that may lack region attributes;
-    the incomplete ones are quarantined.
+    ``names`` are the files' names.  ``attributed`` turns the history rows of these loads into
+    rows of main that may lack region attributes; the incomplete ones are quarantined.
     """
-    loads = _file_loads(lines)
+    loads = _file_loads(names)
     _load_lines(lines, wh, loads)
     # Widening: rows written with five columns read NULL in the four new ones.
     wide = tables.read_table(spark, wh.history, HISTORY_WIDE, load_ids=sorted(loads), keep_load_id=True)
-    _replace_in_main(attributed(wide), wh, loads)
+    _replace_in_main(attributed(wide, loads), wh, loads)
     # Commit: from here on the files count as loaded.
-    (lines.select("file_name").distinct().select("file_name", history_load_id().alias("history_load"))
-     .write.mode("append").parquet(wh.manifest))
+    names.select("file_name", history_load_id().alias("history_load")).write.mode("append").parquet(wh.manifest)
     return loads
 
 
-def _from_lookup(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> Callable[[DataFrame], DataFrame]:
+def _from_lookup(spark: SparkSession, lookup: DataFrame, wh: Warehouse) -> Callable[[DataFrame, set[str]], DataFrame]:
     """Enrich history rows from the lookup, through the table of enriched history."""
 
-    def attributed(wide: DataFrame) -> DataFrame:
-        loads = {row[0] for row in wide.select(tables.LOAD_ID).distinct().collect()}
+    def attributed(wide: DataFrame, loads: set[str]) -> DataFrame:
         tables.replace_loads(regions.enrich_history(wide, lookup, check=None), wh.history_enriched, loads)
         enriched = tables.read_table(spark, wh.history_enriched, HISTORY_WIDE, load_ids=sorted(loads), keep_load_id=True)
         return regions.align_history(enriched, keep=[tables.LOAD_ID])
@@ -214,7 +228,8 @@ def traffic_backfill(spark: SparkSession, files: DataFrame, lines: DataFrame,
 
     staging = staging_load(spark, files, wh, BACKFILL_LOAD)
     lookup = build_lookup(spark, staging, wh)
-    loads = _history_to_main(spark, lines, wh, _from_lookup(spark, lookup, wh))
+    with _kept(_file_names(lines)) as names:
+        loads = _history_to_main(spark, lines, names, wh, _from_lookup(spark, lookup, wh))
     return tables.read_table(spark, wh.main, MAIN, load_ids=sorted(loads))
 
 
@@ -227,7 +242,8 @@ def dated_backfill(spark: SparkSession, register: DataFrame, lines: DataFrame, w
     create_tables(spark, wh)
     tables.replace_table(versions.lookup_versions(register), wh.lookup_versions)
     valid = tables.read_table(spark, wh.lookup_versions, versions.LOOKUP_VERSIONS, partitioned=False)
-    loads = _history_to_main(spark, lines, wh, lambda wide: _dated(wide, valid))
+    with _kept(_file_names(lines)) as names:
+        loads = _history_to_main(spark, lines, names, wh, lambda wide, _: _dated(wide, valid))
     return tables.read_table(spark, wh.main, MAIN, load_ids=sorted(loads))
 
 
@@ -287,12 +303,13 @@ def history_incremental_load(spark: SparkSession, files: DataFrame, lines: DataF
     manifest = committed_history_loads(spark, wh)
     new_lines = lines.join(bounded_broadcast(manifest.select("file_name").distinct()),
                            "file_name", "left_anti")
-    if new_lines.isEmpty():
-        return None
-    staging = snapshots.staging_rows(files)
-    regions.assert_no_used_duplicates(regions.region_lookup(staging), hist.history_rows(new_lines))
-    lookup = build_lookup(spark, staging, wh)
-    return _history_to_main(spark, new_lines, wh, _from_lookup(spark, lookup, wh))
+    with _kept(_file_names(new_lines)) as names:
+        if names.isEmpty():
+            return None
+        with _kept(regions.region_lookup(snapshots.staging_rows(files))) as known:
+            regions.assert_no_used_duplicates(known, hist.history_rows(new_lines))
+            lookup = build_lookup(spark, known, wh)
+        return _history_to_main(spark, new_lines, names, wh, _from_lookup(spark, lookup, wh))
 
 
 def backfilled_main(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -99,3 +99,21 @@ def test_only_messages_with_rejects_are_parsed_for_the_quarantine(spark, workdir
     written = [(wh.main, MAIN), (wh.rejects(ingest.REJECT_TABLE), REJECTS), (wh.path(ingest.AUDIT_TABLE), AUDIT)]
     assert [sorted(map(str, tables.read_table(spark, path, schema).collect())) for path, schema in written] == expected
     assert sorted(searched) == [3, 4, 6, 7]
+
+
+def test_an_incremental_load_parses_snapshots_once_and_reads_lines_once_for_their_files(spark, workdir):
+    # Made-up snapshot and lines: region 8 is unknown, c.csv holds no sound line, and a line comes twice.
+    region = {"region": "A", "_region_id": "7", "_description": "d", "current_speed": "20", "_last_updt": "t",
+              "_west": "1", "_east": "2", "_south": "3", "_north": "4"}
+    files, parsed = counted(spark, [("s.json", json.dumps([region])), ("t.json", "{")], "file_name string, content string")
+    header = "TIME;REGION_ID;BUS COUNT;NUMBER OF READS;SPEED"
+    texts = {"a.csv": [header, "x;7;1;2;20.5", "x;7;1;2;20.5", "x;8;1;2;1.5"], "b.csv": [header, "y;7;1;2;21.5"], "c.csv": [header, "z"]}
+    lines, read = counted(spark, [(f, i, t) for f, rows in texts.items() for i, t in enumerate(rows)], "file_name string, line_no long, line string")
+    wh = backfill.Warehouse(f"{workdir}/tables")
+    assert len(backfill.history_incremental_load(spark, files, lines, wh)) == 3
+    assert sorted((r._last_updt, r.current_speed) for r in backfill.backfilled_main(spark, wh).collect()) == [("x", 20.5), ("x", 20.5), ("y", 21.5)]
+    assert parsed.value == 2
+    # Read for the files' names, their headers, the rejects and the accepted rows.
+    assert read.value == 4 * 8
+    assert backfill.history_incremental_load(spark, files, lines, wh) is None
+    assert parsed.value == 2 and read.value == 5 * 8
